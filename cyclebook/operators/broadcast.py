@@ -1,0 +1,18 @@
+"""Broadcast a join side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to
+    a shuffle join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large input;
+    it is meant for catalog tables (products, price bands) whose size does not grow
+    with the data.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
