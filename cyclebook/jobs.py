@@ -269,3 +269,44 @@ def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return analytics.receivable_aging(m.plan_ledger, m.usage_metrics, m.fct_payment, m.params)
+
+
+# stored results and streams; outputs go below the session's checkpoint folder
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    from cyclebook.plans.build import full_build as build
+    from cyclebook.session import scratch_path
+
+    return build(spark, read_raw_tables(spark, folder), scratch_path(spark, "full-build"))
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from cyclebook.session import scratch_path
+
+    root = scratch_path(spark, name)
+    return f"{root}/totals", f"{root}/checkpoint"
+
+
+def usage_stream_cycle_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from cyclebook.streaming import run_to_completion, usage_cycle_totals_stream
+
+    out, ckpt = _stream_paths(spark, "usage-cycle-totals")
+    m = _model(spark, folder)
+    run_to_completion(usage_cycle_totals_stream(spark, f"{folder}/usage_records*.parquet", m.stg_subscription,
+                                                out, ckpt))
+    return spark.read.parquet(out)
+
+
+def usage_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from cyclebook.streaming import run_to_completion, usage_daily_totals_stream
+
+    out, ckpt = _stream_paths(spark, "usage-daily-totals")
+    run_to_completion(usage_daily_totals_stream(spark, f"{folder}/usage_records*.parquet", out, ckpt))
+    return spark.read.parquet(out)
+
+
+def payment_stream_paid_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from cyclebook.streaming import payment_paid_totals_stream, run_to_completion
+
+    out, ckpt = _stream_paths(spark, "payment-paid-totals")
+    run_to_completion(payment_paid_totals_stream(spark, f"{folder}/payments*.parquet", out, ckpt))
+    return spark.read.parquet(out)

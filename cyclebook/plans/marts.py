@@ -79,13 +79,19 @@ def usage_cycles(stg_usage: DataFrame, stg_subscription: DataFrame) -> DataFrame
     )
 
 
-def usage_by_day(stg_usage: DataFrame, stg_subscription: DataFrame) -> DataFrame:
-    """One row per known item and usage day with owner, start date, billing cycle and
-    the day's units (NULL when every event of the day has a NULL quantity)."""
-    days = (stg_usage
+def usage_day_totals(stg_usage: DataFrame) -> DataFrame:
+    """Usage events reduced to one row per item id and usage day: the day's units and
+    how many of its events carry a quantity. The partial aggregation runs before the
+    shuffle, so a hot item sends at most one row per day from each task."""
+    return (stg_usage
             .groupBy("subscription_item_id", F.to_date("product_used_at").alias("product_used_at"))
-            .agg(F.sum("quantity").alias("quantity")))
-    joined = days.join(stg_subscription, "subscription_item_id", "inner")
+            .agg(F.sum("quantity").cast("long").alias("quantity"),
+                 F.count("quantity").cast("long").alias("quantity_rows")))
+
+
+def attach_items(day_totals: DataFrame, stg_subscription: DataFrame) -> DataFrame:
+    """Item-days of known items with owner, start date and billing cycle."""
+    joined = day_totals.join(stg_subscription, "subscription_item_id", "inner")
     cyc = billing_cycle_date(F.col("product_used_at"), F.col("subscription_start_date"))
     return joined.select(
         "subscription_item_id", "product_used_at", "subscription_id", "customer_id", "product_id",
@@ -96,6 +102,12 @@ def usage_by_day(stg_usage: DataFrame, stg_subscription: DataFrame) -> DataFrame
     )
 
 
+def usage_by_day(stg_usage: DataFrame, stg_subscription: DataFrame) -> DataFrame:
+    """One row per known item and usage day with owner, start date, billing cycle and
+    the day's units (NULL when every event of the day has a NULL quantity)."""
+    return attach_items(usage_day_totals(stg_usage), stg_subscription)
+
+
 def fct_usage_monthly(usage_by_day: DataFrame) -> DataFrame:
     """Units per item and billing cycle, labelled ``M/YYYY``."""
     return (usage_by_day

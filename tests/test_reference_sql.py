@@ -55,3 +55,33 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_bag(getattr(jobs, name)(spark, odd), duck(odd), CASES[name])
+
+
+from cyclebook.plans import analytics_sql  # noqa: E402
+
+ANALYSES = {
+    "billing_cycle_bounds": analytics_sql.BILLING_CYCLE_BOUNDS_SQL,
+    "overage_by_cycle": analytics_sql.OVERAGE_BY_CYCLE_SQL,
+    "tier_bands": analytics_sql.TIER_BANDS_SQL,
+    "graduated_usage_charges": analytics_sql.GRADUATED_USAGE_CHARGES_SQL,
+    "usage_before_start": analytics_sql.USAGE_BEFORE_START_SQL,
+    "usage_duplicates": analytics_sql.USAGE_DUPLICATES_SQL,
+    "top_usage_items": analytics_sql.TOP_USAGE_ITEMS_SQL,
+    "customer_usage_monthly": analytics_sql.CUSTOMER_USAGE_MONTHLY_SQL,
+    "billable_usage_by_product": analytics_sql.BILLABLE_USAGE_BY_PRODUCT_SQL,
+    "plan_revenue_by_product": analytics_sql.PLAN_REVENUE_BY_PRODUCT_SQL,
+    "consolidated_ledger": analytics_sql.CONSOLIDATED_LEDGER_SQL,
+    "monthly_revenue_summary": analytics_sql.MONTHLY_REVENUE_SUMMARY_SQL,
+    "ledger_reconciliation": analytics_sql.LEDGER_RECONCILIATION_SQL,
+    "key_orphan_checks": analytics_sql.KEY_ORPHAN_CHECKS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ANALYSES))
+def test_analysis_matches_reference_sql(spark, sf001, name):
+    assert_same_bag(getattr(jobs, name)(spark, sf001), duck(sf001), ANALYSES[name])
+
+
+@pytest.mark.parametrize("name", sorted(ANALYSES))
+def test_analysis_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same_bag(getattr(jobs, name)(spark, odd), duck(odd), ANALYSES[name])
