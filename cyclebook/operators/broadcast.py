@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Outcome of earlier checks, by the semantic hash of the checked plan, so that a catalog
+# table used by several joins of one job is counted once.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to
@@ -14,5 +18,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     it is meant for catalog tables (products, price bands) whose size does not grow
     with the data.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
