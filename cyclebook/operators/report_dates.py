@@ -27,6 +27,11 @@ class ReportCalendar:
     def __len__(self) -> int:
         return len(self.dates)
 
+    def last(self):
+        """The last report date; facts on or after it count at no report date. With no
+        report dates, nothing counts."""
+        return self.dates[-1] if self.dates else dt.date.min
+
     def _array(self) -> Column:
         return F.array(*[F.lit(d) for d in self.dates])
 

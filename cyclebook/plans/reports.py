@@ -49,8 +49,8 @@ def _usage_groups(ledger: DataFrame, cal: ReportCalendar, extra_keys=()) -> Data
     """Ledger rows reduced to (customer, bucket, same-month flag, usage month, extras)."""
     money = F.col("billable_quantity") * F.col("unit_cost_dollars")
     return (ledger
+            .where(F.col("product_used_at") < F.lit(cal.last()))
             .withColumn("_b", cal.bucket(F.col("product_used_at")))
-            .where(F.col("_b") <= len(cal))
             .groupBy(CUST, "_b", "same_month_ind", F.month("product_used_at").alias("_m"), *extra_keys)
             .agg(F.count(F.lit(1)).alias("_rows"),
                  F.sum("billable_quantity").alias("_billable"),
@@ -115,8 +115,8 @@ def _sum_before_dates(facts: DataFrame, date_col: str, value_col: str, out_col:
     the sum of ``value_col`` (NULLs skipped, NULL when all are NULL)."""
     cal = report_calendar(params)
     groups = (facts
+              .where(F.col(date_col) < F.lit(cal.last()))
               .withColumn("_b", cal.bucket(F.col(date_col)))
-              .where(F.col("_b") <= len(cal))
               .groupBy(CUST, "_b").agg(F.sum(value_col).alias("_v")))
     return (cal.expand(groups, "_b")
             .groupBy(RDATE, CUST).agg(F.sum("_v").cast(MONEY_SUM).alias(out_col)))
