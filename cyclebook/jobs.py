@@ -100,7 +100,8 @@ def asof_join_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).usage_ledger
+    """The daily usage ledger, ordered by item and day."""
+    return _model(spark, folder).usage_ledger.orderBy("subscription_item_id", "product_used_at")
 
 
 def usage_ledger_year_aware(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +167,10 @@ def paid_to_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).balance_report
+    """The balance report, also published as the temporary view ``balance_report``."""
+    report = _model(spark, folder).balance_report
+    report.createOrReplaceTempView("balance_report")
+    return report
 
 
 def balance_report_cycle_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +262,14 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.key_orphan_checks(quality.quarantine_rows(read_raw_tables(spark, folder)))
+    """Violations per check; the failing rows are stored as a quarantine table below the
+    checkpoint folder, and the counts are read from it."""
+    from cyclebook.session import scratch_path
+    from cyclebook.sources.store import VersionedTable
+
+    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
+    quarantine.commit(quality.quarantine_rows(read_raw_tables(spark, folder)))
+    return quality.key_orphan_checks(quarantine.read())
 
 
 def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,3 @@ def key_orphan_checks(quarantine: DataFrame) -> DataFrame:
         "check_name", F.coalesce(F.col("violating_rows"), F.lit(0)).cast("long").alias("violating_rows"))
 
 
-def write_quarantine(quarantine: DataFrame, path: str) -> None:
-    """Store the failing rows, one folder per check name."""
-    quarantine.write.mode("overwrite").partitionBy("check_name").parquet(path)
