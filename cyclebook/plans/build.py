@@ -17,8 +17,8 @@ from cyclebook.plans import analytics, ledgers, marts, reports, staging
 from cyclebook.sources.store import VersionedTable
 from cyclebook.sources.tables import RawTables
 
-STORED_TABLES = ["dim_customer", "dim_product", "fct_payment", "fct_subscription", "fct_usage_monthly",
-                 "plan_ledger", "usage_ledger"]
+STORED_TABLES = ["dim_customer", "dim_product", "fct_payment", "fct_subscription", "usage_day_totals",
+                 "fct_usage_monthly", "plan_ledger", "usage_ledger"]
 STAGING_VIEWS = ["stg_customer", "stg_payment", "stg_product", "stg_subscription", "stg_tier", "stg_usage"]
 
 
@@ -53,7 +53,10 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
     dim_product = store("dim_product", marts.dim_product(stg["stg_product"], stg["stg_tier"], params))
     fct_payment = store("fct_payment", marts.fct_payment(stg["stg_payment"]))
     fct_subscription = store("fct_subscription", marts.fct_subscription(stg["stg_subscription"]))
-    by_day = marts.usage_by_day(stg["stg_usage"], fct_subscription)
+    # Usage events are read once: their item-day totals are stored, and the monthly fact
+    # and the ledger both start from that much smaller table.
+    day_totals = store("usage_day_totals", marts.usage_day_totals(stg["stg_usage"]))
+    by_day = marts.attach_items(day_totals, fct_subscription)
     fct_usage_monthly = store("fct_usage_monthly", marts.fct_usage_monthly(by_day))
 
     plan_ledger = store("plan_ledger", ledgers.plan_ledger(
@@ -65,6 +68,8 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
         sort_within=["subscription_item_id", "product_used_at"])
 
     if check_reconciliation:
+        # Reads the raw events again on purpose: the stored day totals are checked
+        # against an independent pass.
         metrics = ledgers.usage_day_metrics(by_day, dim_product, params=params)
         analytics.assert_reconciled(analytics.ledger_reconciliation(
             stg["stg_usage"], fct_subscription, fct_usage_monthly, metrics))

@@ -38,9 +38,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one export stored as Parquet (``<folder>/<name>.parquet``)."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return conform(df, name)
+    """Read one export stored as Parquet (``<folder>/<name>.parquet``) with its declared
+    schema, so no file footer is opened while the plan is built."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:
