@@ -277,6 +277,11 @@ def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.usage_forecast(m.usage_by_day, m.dim_product, params=m.params)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.forecast_backtest(m.usage_by_day, m.dim_product, params=m.params)
+
+
 def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return analytics.receivable_aging(m.plan_ledger, m.usage_metrics, m.fct_payment, m.params)
