@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclebook.config import ALL_MONTHS, BillingParams
 from cyclebook.plans import analytics, ledgers, quality, reports
 from cyclebook.plans.model import BillingModel
+from cyclebook.sources.store import VersionedTable
 from cyclebook.sources.tables import read_raw_tables
 
 
@@ -265,7 +266,6 @@ def key_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per check; the failing rows are stored as a quarantine table below the
     checkpoint folder, and the counts are read from it."""
     from cyclebook.session import scratch_path
-    from cyclebook.sources.store import VersionedTable
 
     quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
     quarantine.commit(quality.quarantine_rows(read_raw_tables(spark, folder)))
@@ -309,7 +309,7 @@ def usage_stream_cycle_totals(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     run_to_completion(usage_cycle_totals_stream(spark, f"{folder}/usage_records*.parquet", m.stg_subscription,
                                                 out, ckpt))
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).read()
 
 
 def usage_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +317,7 @@ def usage_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
     out, ckpt = _stream_paths(spark, "usage-daily-totals")
     run_to_completion(usage_daily_totals_stream(spark, f"{folder}/usage_records*.parquet", out, ckpt))
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).read()
 
 
 def payment_stream_paid_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,4 +325,4 @@ def payment_stream_paid_totals(spark: SparkSession, folder: str) -> DataFrame:
 
     out, ckpt = _stream_paths(spark, "payment-paid-totals")
     run_to_completion(payment_paid_totals_stream(spark, f"{folder}/payments*.parquet", out, ckpt))
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).read()

@@ -1,12 +1,13 @@
 """Running totals over usage and payment streams.
 
 Rows arrive as files; each micro-batch updates the aggregation state kept in the
-checkpoint, and the complete totals are written to the output table after every batch.
+checkpoint, and the complete totals are committed as a new version of the output table
+(``VersionedTable``) after every batch; readers see the latest committed totals.
 No watermark is set: an event that arrives late still counts in its own day or cycle,
 so state holds one row per key (item-cycle, item-day or account), which is the size of
 the result itself. The checkpoint records which files each batch consumed, so after a
-stop and restart every row is counted exactly once, and rewriting the whole table for a
-replayed batch gives the same table.
+stop and restart every row is counted exactly once; a replayed batch whose totals were
+already committed is not written again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cyclebook.functions.dates import billing_cycle_date, month_label
 from cyclebook.functions.money import MONEY_SUM, cents_to_dollars
 from cyclebook.plans.staging import stg_usage
 from cyclebook.sources.schemas import RAW_SCHEMAS
+from cyclebook.sources.store import VersionedTable
 
 
 def _source(spark: SparkSession, name: str, path: str, files_per_batch: int | None) -> DataFrame:
@@ -30,7 +32,10 @@ def _source(spark: SparkSession, name: str, path: str, files_per_batch: int | No
 
 def _sink(totals: DataFrame, output_path: str, checkpoint_path: str, name: str) -> StreamingQuery:
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        table = VersionedTable(batch.sparkSession, output_path)
+        epoch = f"epoch-{batch_id}"
+        if epoch not in table.batches():
+            table.commit(batch, {epoch})
 
     return (totals.writeStream.outputMode("complete").queryName(name)
             .option("checkpointLocation", checkpoint_path)

@@ -94,8 +94,8 @@ def test_stream_totals_survive_restart(spark, sf001):
         run_to_completion(usage_cycle_totals_stream(spark, os.path.join(src, "part*"), m.stg_subscription, out,
                                                     ckpt, files_per_batch=1))
         run_to_completion(usage_daily_totals_stream(spark, os.path.join(src, "part*"), dout, dckpt))
-    assert same_bag(spark.read.parquet(out), m.fct_usage_monthly)
-    daily = spark.read.parquet(dout)
+    assert same_bag(VersionedTable(spark, out).read(), m.fct_usage_monthly)
+    daily = VersionedTable(spark, dout).read()
     want = raw.usage_records.groupBy("subscription_item_id", F.to_date("timestamp").alias("usage_date")).agg(
         F.sum("quantity").cast("long").alias("quantity"), F.count(F.lit(1)).cast("long").alias("event_count"))
     assert same_bag(daily, want)
