@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the analyses and checks."""
 
 from cyclebook.plans.ledgers_sql import with_ledgers
+from cyclebook.plans.reports_sql import with_reports
 from cyclebook.plans.staging_sql import with_staging
 
 BILLING_CYCLE_BOUNDS_SQL = with_ledgers("""
@@ -195,3 +196,67 @@ union all select 'id_bad_format',
         where not coalesce(regexp_full_match(payment_id, 'pay_[0-9]+'), false)
            or not coalesce(regexp_full_match(subscription_id, 'sub_[0-9]+'), false)
            or not coalesce(regexp_full_match(customer_id, 'cus_[0-9]+'), false))""")
+
+_METERED_CYCLES = """
+metered_cycles as (
+    select d.subscription_item_id, d.customer_id, d.product_id, d.billing_year, d.billing_month,
+           cast(coalesce(sum(d.quantity), 0) as bigint) as units,
+           d.billing_year * 12 + d.billing_month - 1 as x,
+           row_number() over (partition by d.subscription_item_id
+                              order by d.billing_year * 12 + d.billing_month - 1 desc) as r
+    from daily_usage d inner join dim_product p on d.product_id = p.product_id
+    where lower(trim(p.product_type)) = 'reports'
+    group by 1, 2, 3, 4, 5
+)"""
+
+USAGE_FORECAST_SQL = with_ledgers("""
+select subscription_item_id, customer_id, product_id,
+       cast(floor((max(x) + 1) / 12) as integer) as next_billing_year,
+       cast((max(x) + 1) % 12 + 1 as integer) as next_billing_month,
+       count(*) as history_cycles, arg_max(units, x) as last_units, avg(units) as mean_units,
+       coalesce(case when count(*) > 1 then regr_slope(units, x) end, 0) as trend_per_cycle,
+       cast(median(units) as double) as forecast_units
+from metered_cycles where r <= 6
+group by 1, 2, 3""", more_ctes=_METERED_CYCLES)
+
+FORECAST_BACKTEST_SQL = with_ledgers("""
+select subscription_item_id, history_cycles, actual_units, forecast_units, last_value_units,
+       abs(forecast_units - actual_units) as forecast_error,
+       cast(abs(last_value_units - actual_units) as double) as last_value_error
+from (select subscription_item_id,
+             count(*) filter (where r >= 2) as history_cycles,
+             max(units) filter (where r = 1) as actual_units,
+             cast(median(units) filter (where r >= 2) as double) as forecast_units,
+             max(units) filter (where r = 2) as last_value_units
+      from metered_cycles where r <= 7 group by 1)
+where history_cycles >= 1""", more_ctes=_METERED_CYCLES)
+
+RECEIVABLE_AGING_SQL = with_reports("""
+select report_date, customer_id,
+       cast(sum(case when age <= 30 then unpaid else 0 end) as decimal(38,2)) as current_0_30,
+       cast(sum(case when age between 31 and 60 then unpaid else 0 end) as decimal(38,2)) as days_31_60,
+       cast(sum(case when age between 61 and 90 then unpaid else 0 end) as decimal(38,2)) as days_61_90,
+       cast(sum(case when age >= 91 then unpaid else 0 end) as decimal(38,2)) as over_90,
+       cast(sum(unpaid) as decimal(38,2)) as total_unpaid,
+       cast(greatest(max(paid) - arg_max(cum, d), 0) as decimal(38,2)) as credit
+from aging_rows group by 1, 2""", more_ctes="""
+aging_charges as (
+    select customer_id, d, cast(sum(c) as decimal(38,2)) as c
+    from (select customer_id, billing_date as d, coalesce(unit_cost_dollars, 0) as c from plan_ledger
+          union all
+          select customer_id, product_used_at, billable_quantity * unit_cost_dollars from usage_metrics
+          where unit_cost_dollars is not null)
+    group by 1, 2
+),
+aging_running as (
+    select *, sum(c) over (partition by customer_id order by d rows between unbounded preceding and current row)
+                  as cum
+    from aging_charges
+),
+aging_rows as (
+    select r.report_date, c.customer_id, c.d, c.c, c.cum, coalesce(p.total_payment_completed, 0) as paid,
+           greatest(c.cum - greatest(coalesce(p.total_payment_completed, 0), c.cum - c.c), 0) as unpaid,
+           r.report_date - c.d as age
+    from aging_running c inner join report_dates r on c.d < r.report_date
+    left join paid_to_date p on p.customer_id = c.customer_id and p.report_date = r.report_date
+)""")

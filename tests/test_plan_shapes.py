@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "graduated_usage_charges", "usage_before_start", "usage_duplicates", "customer_usage_monthly",
     "billable_usage_by_product", "plan_revenue_by_product", "consolidated_ledger", "monthly_revenue_summary",
     "ledger_reconciliation", "key_orphan_checks", "approx_active_items_by_month", "approx_cycle_usage_quantiles",
-    "usage_forecast", "receivable_aging",
+    "usage_forecast", "forecast_backtest", "receivable_aging",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",

@@ -74,6 +74,9 @@ ANALYSES = {
     "monthly_revenue_summary": analytics_sql.MONTHLY_REVENUE_SUMMARY_SQL,
     "ledger_reconciliation": analytics_sql.LEDGER_RECONCILIATION_SQL,
     "key_orphan_checks": analytics_sql.KEY_ORPHAN_CHECKS_SQL,
+    "usage_forecast": analytics_sql.USAGE_FORECAST_SQL,
+    "forecast_backtest": analytics_sql.FORECAST_BACKTEST_SQL,
+    "receivable_aging": analytics_sql.RECEIVABLE_AGING_SQL,
 }
 
 
