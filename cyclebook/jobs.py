@@ -101,8 +101,9 @@ def asof_join_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily usage ledger, ordered by item and day."""
-    return _model(spark, folder).usage_ledger.orderBy("subscription_item_id", "product_used_at")
+    """The daily usage ledger. The stored copy written by the full build is sorted by
+    item and day; this lazy form leaves the order to the consumer."""
+    return _model(spark, folder).usage_ledger
 
 
 def usage_ledger_year_aware(spark: SparkSession, folder: str) -> DataFrame:
