@@ -12,11 +12,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
     session = build_session("local[4]", shuffle_partitions=8, app="cyclebook-tests")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cyclebook-ckpt-"))
-    del extra
     yield session
     session.stop()
 

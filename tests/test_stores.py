@@ -34,6 +34,17 @@ def test_versioned_table_commits_and_records_batches(spark):
     assert t.read().count() == 5 and t.batches() == {"a", "b"}
 
 
+def test_uncommitted_version_is_ignored(spark):
+    root = os.path.join(fresh_dir(), "t")
+    t = VersionedTable(spark, root)
+    t.commit(spark.range(3), {"a"})
+    # A version whose data was written but whose commit marker never was, as after a stop.
+    spark.range(100).write.parquet(os.path.join(root, "v=2-0123456789ab", "data"))
+    assert t.read().count() == 3 and t.batches() == {"a"}
+    t.commit(spark.range(4), {"a", "b"})
+    assert t.read().count() == 4
+
+
 def test_payment_upsert_is_idempotent(spark, sf001):
     raw = read_raw_tables(spark, sf001)
     store = incremental.PaymentFactStore(spark, os.path.join(fresh_dir(), "fct_payment"))
