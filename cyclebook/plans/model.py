@@ -13,17 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclebook.config import BillingParams
 from cyclebook.plans import ledgers, marts, reports, staging
+from cyclebook.session import scratch_path
+from cyclebook.sources.store import VersionedTable
 from cyclebook.sources.tables import RawTables, read_raw_tables
 
 
 class BillingModel:
-    def __init__(self, raw: RawTables, params: BillingParams = BillingParams()):
+    """All jobs over one set of raw exports.
+
+    With ``store_day_totals`` set, usage events are reduced to item-day totals once and
+    stored below the session's checkpoint folder before any job uses them. Jobs that
+    read usage in two branches (the balance reports, the consolidated ledger) then scan
+    the events once instead of twice; on small inputs the write costs more than it saves.
+    """
+
+    def __init__(self, raw: RawTables, params: BillingParams = BillingParams(), store_day_totals: bool = False):
         self.raw = raw
         self.params = params
+        self.store_day_totals = store_day_totals
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, params: BillingParams = BillingParams()) -> "BillingModel":
-        return cls(read_raw_tables(spark, folder), params)
+    def from_folder(cls, spark: SparkSession, folder: str, params: BillingParams = BillingParams(),
+                    store_day_totals: bool = False) -> "BillingModel":
+        return cls(read_raw_tables(spark, folder), params, store_day_totals)
 
     # staging
     @cached_property
@@ -67,9 +79,18 @@ class BillingModel:
     def fct_subscription(self) -> DataFrame:
         return marts.fct_subscription(self.stg_subscription)
 
+    @cached_property
+    def usage_day_totals(self) -> DataFrame:
+        totals = marts.usage_day_totals(self.stg_usage)
+        if not self.store_day_totals:
+            return totals
+        table = VersionedTable(totals.sparkSession, scratch_path(totals.sparkSession, "usage-day-totals"))
+        table.commit(totals)
+        return table.read()
+
     @cached_property
     def usage_by_day(self) -> DataFrame:
-        return marts.usage_by_day(self.stg_usage, self.stg_subscription)
+        return marts.attach_items(self.usage_day_totals, self.stg_subscription)
 
     @cached_property
     def usage_cycles(self) -> DataFrame:
