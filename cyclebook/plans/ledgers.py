@@ -169,15 +169,19 @@ def plan_items(fct_subscription: DataFrame, dim_product: DataFrame,
         "interval_type", "interval_count", "product_type", "max_billing_amount", "unit_cost_dollars")
 
 
+def usage_cycle_counts(fct_usage_monthly: DataFrame) -> DataFrame:
+    """Number of billing cycles with usage per item."""
+    return fct_usage_monthly.groupBy(ITEM).agg(F.count(F.lit(1)).alias("usage_cycles"))
+
+
 def plan_usage_fanout(plan_items_df: DataFrame, fct_usage_monthly: DataFrame) -> DataFrame:
     """How many copies of each plan item the charge schedule makes: its number of
     billing cycles with usage, at least 1 (the item is joined to its monthly usage
     without reading a column from it, so each cycle copies every month)."""
-    cycles = fct_usage_monthly.groupBy(ITEM).agg(F.count(F.lit(1)).alias("usage_cycles"))
-    return plan_items_df.join(cycles, ITEM, "left").select(
-        ITEM, "customer_id",
-        F.coalesce(F.col("usage_cycles"), F.lit(0)).cast("long").alias("usage_cycles"),
-        F.greatest(F.coalesce(F.col("usage_cycles"), F.lit(0)), F.lit(1)).cast("long").alias("copies"))
+    cycles = F.coalesce(F.col("usage_cycles"), F.lit(0))
+    return plan_items_df.join(usage_cycle_counts(fct_usage_monthly), ITEM, "left").select(
+        ITEM, "customer_id", cycles.cast("long").alias("usage_cycles"),
+        F.greatest(cycles, F.lit(1)).cast("long").alias("copies"))
 
 
 def monthly_schedule(plan_items_df: DataFrame, params: BillingParams = BillingParams()) -> DataFrame:
@@ -199,10 +203,9 @@ def plan_ledger(plan_items_df: DataFrame, fct_usage_monthly: DataFrame,
     count. For month offset k the copies hold rows k*n+1 .. k*n+n, so the number kept
     follows from arithmetic and the copies are never built only to be filtered.
     """
-    fan = plan_usage_fanout(plan_items_df, fct_usage_monthly).select(ITEM, "copies")
-    items = plan_items_df.join(fan, ITEM, "left")
+    items = plan_items_df.join(usage_cycle_counts(fct_usage_monthly), ITEM, "left")
     sched = month_schedule(items, "subscription_start_date", params.plan_horizon)
-    n = F.col("copies")
+    n = F.greatest(F.coalesce(F.col("usage_cycles"), F.lit(0)), F.lit(1))
     c = F.col("interval_count")
     first_row = (F.col("month_number") - 1) * n          # zero-based number of the month's first copy
     offset = F.pmod(-first_row, F.when(c > 1, c).otherwise(F.lit(1)))
