@@ -110,3 +110,24 @@ def test_stream_totals_survive_restart(spark, sf001):
     want = raw.usage_records.groupBy("subscription_item_id", F.to_date("timestamp").alias("usage_date")).agg(
         F.sum("quantity").cast("long").alias("quantity"), F.count(F.lit(1)).cast("long").alias("event_count"))
     assert same_bag(daily, want)
+
+
+def test_full_build_stores_the_jobs_and_reruns_the_same(spark, sf001):
+    from cyclebook import jobs
+    from cyclebook.plans.build import STORED_TABLES, full_build, stored_table
+
+    raw = read_raw_tables(spark, sf001)
+    out = os.path.join(fresh_dir(), "warehouse")
+    first = full_build(spark, raw, out)
+    report = bag([tuple(r) for r in first.collect()])
+    firsts = {name: bag([tuple(r) for r in stored_table(spark, out, name).read().collect()])
+              for name in STORED_TABLES}
+    second = full_build(spark, raw, out)
+    assert bag([tuple(r) for r in second.collect()]) == report
+    for name in STORED_TABLES:
+        assert bag([tuple(r) for r in stored_table(spark, out, name).read().collect()]) == firsts[name], name
+    for name in ["dim_customer", "dim_product", "fct_payment", "fct_subscription", "fct_usage_monthly",
+                 "plan_ledger", "usage_ledger"]:
+        assert firsts[name] == bag([tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]), name
+    assert report == bag([tuple(r) for r in jobs.balance_report(spark, sf001).collect()])
+    assert spark.table("balance_report").count() == len(list(report.elements()))
