@@ -131,3 +131,11 @@ def test_full_build_stores_the_jobs_and_reruns_the_same(spark, sf001):
         assert firsts[name] == bag([tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]), name
     assert report == bag([tuple(r) for r in jobs.balance_report(spark, sf001).collect()])
     assert spark.table("balance_report").count() == len(list(report.elements()))
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    from cyclebook.__main__ import main
+
+    out = os.path.join(fresh_dir(), "tiers")
+    assert main(["run", "tier_bands", sf001, out]) == 0
+    assert VersionedTable(spark, out).read().count() == read_raw_tables(spark, sf001).price_tiers.distinct().count()
