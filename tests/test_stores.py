@@ -139,3 +139,21 @@ def test_command_line_runs_a_job(spark, sf001):
     out = os.path.join(fresh_dir(), "tiers")
     assert main(["run", "tier_bands", sf001, out]) == 0
     assert VersionedTable(spark, out).read().count() == read_raw_tables(spark, sf001).price_tiers.distinct().count()
+
+
+def test_payment_stream_survives_restart(spark, sf001):
+    from cyclebook.streaming import payment_paid_totals_stream
+    from cyclebook.functions.money import MONEY_SUM, cents_to_dollars
+
+    raw = read_raw_tables(spark, sf001)
+    root = fresh_dir()
+    pays = raw.payments.withColumn("_h", F.abs(F.hash("payment_id")) % 2)
+    out, ckpt = os.path.join(root, "totals"), os.path.join(root, "ckpt")
+    for i in range(2):
+        pays.where(F.col("_h") == i).drop("_h").coalesce(1).write.parquet(os.path.join(root, "in", f"part{i}"))
+        run_to_completion(payment_paid_totals_stream(spark, os.path.join(root, "in", "part*"), out, ckpt))
+    want = raw.payments.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("long").alias("payment_count"),
+        F.sum(cents_to_dollars("amount")).cast(MONEY_SUM).alias("total_paid"),
+        F.max("date").alias("last_payment_date"))
+    assert same_bag(VersionedTable(spark, out).read(), want)
