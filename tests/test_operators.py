@@ -64,3 +64,37 @@ def test_bounded_broadcast_respects_limit(spark):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     unhinted = bounded_broadcast(big, 100)
     assert unhinted is big
+
+
+def test_kept_copies_match_row_numbering(spark):
+    import datetime as dt
+
+    from cyclebook.plans.ledgers import plan_ledger
+
+    # One plan item per (copies, interval count); copies come from cycles with usage.
+    items, usage = [], []
+    idx = 0
+    for n in (1, 2, 3, 5):
+        for c in (None, 0, 1, 2, 3, 4, 6, 12):
+            idx += 1
+            items.append((f"{idx}a", idx, 101, 1, dt.date(2022, 1, 1), "month", c, "plan", None, None))
+            usage += [(f"{idx}a", m) for m in range(1, n + 1)]
+    schema = ("subscription_item_id string, subscription_id int, product_id int, customer_id int, "
+              "subscription_start_date date, interval_type string, interval_count int, product_type string, "
+              "max_billing_amount int, unit_cost_dollars decimal(18,2)")
+    plan_items = spark.createDataFrame(items, schema)
+    monthly = spark.createDataFrame([(i, f"{m}/2022", 1) for i, m in usage],
+                                    "subscription_item_id string, billing_month_year string, usage_quantity long")
+    got = {}
+    for r in plan_ledger(plan_items, monthly).collect():
+        got[(r.subscription_item_id, r.billing_date)] = got.get((r.subscription_item_id, r.billing_date), 0) + 1
+    want = {}
+    for item, sub, *_rest in items:
+        n = sum(1 for i, _ in usage if i == item)
+        c = _rest[4]
+        months = [dt.date(2022 + (m // 12), m % 12 + 1, 1) for m in range(0, 29)]  # 2022-01 .. 2024-05
+        rows = [d for d in months for _ in range(max(n, 1))]
+        for r, d in enumerate(rows, start=1):
+            if c is None or c <= 1 or (r - 1) % c == 0:
+                want[(item, d)] = want.get((item, d), 0) + 1
+    assert got == want
