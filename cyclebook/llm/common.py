@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -34,17 +35,26 @@ def text_slices(texts: pa.Array) -> Iterator[list[str]]:
         yield [t or "" for t in texts.slice(start, SLICE_ROWS).to_pylist()]
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder the session names in ``spark.checkpoint.dir``, which all machines share;
+    where none is named (a local session), one in the warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder."""
+    return f"{_shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """The same rows written once to the shared checkpoint folder.
+    """The same rows written once to the shared folder.
 
-    Cuts the lineage: what follows reads the files, also after an executor is lost. The
-    folder is the one the session names in ``spark.checkpoint.dir``; where none is named
-    (a local session), the warehouse folder holds it.
+    Cuts the lineage: what follows reads the files, also after an executor is lost.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(shared or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
@@ -52,3 +62,11 @@ def remainder(id_col: str | Column, parts: int) -> Column:
     """crc32 of the id written as text, modulo ``parts``: a fixed split of the rows."""
     col = F.col(id_col) if isinstance(id_col, str) else id_col
     return F.crc32(F.coalesce(col.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def bounded_sample(df: DataFrame, id_col: str, max_rows: int) -> DataFrame:
+    """All rows, or about ``max_rows`` of them chosen by a hash of their id if there are more."""
+    rows, steps = df.count(), 1 << 30
+    if rows <= max_rows:
+        return df
+    return df.filter(F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(steps)) < steps * max_rows // rows)

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, packing, sentencepiece_codec
-from .common import table, tokenizer_file
+from . import exact_dedup, inner_product, language, near_dedup, packing, quality, sentencepiece_codec, toxicity
+from .common import remainder, table, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+# Score from which a document counts as good, or as toxic.
+DECISION = 0.3
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +29,35 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
                     F.sha2(sentencepiece_codec.decode("ids", model).cast("binary"), 256).alias("decoded_sha256")))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good; a fifth of the documents is never learned from."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = quality.learn_quality(docs, labels.filter(remainder("doc_id", 5) != 0))
+    return (docs.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), model.score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= DECISION).cast("int")))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a third of the documents is never learned from."""
+    docs = table(spark, folder, "documents")
+    model = language.learn_languages(docs.filter(remainder("doc_id", 3) != 1))
+    return (docs.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), model.predict("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic; a quarter of the documents is never learned from."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.learn_toxicity(docs, labels.filter(remainder("doc_id", 4) != 2))
+    return (docs.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), model.score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= DECISION).cast("int")))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates: at least 85 % of 3-word shingles in common."""
+    return near_dedup.near_duplicate_groups(table(spark, folder, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of those equal to it, white space aside."""
     return exact_dedup.exact_groups(table(spark, folder, "documents"))
@@ -35,3 +66,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack(table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector the five others with the largest inner product, on a grid of 1/256."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", inner_product.whole_numbers("embedding", 256).alias("vector"))
+    return inner_product.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
