@@ -21,9 +21,6 @@ class BillingParams:
     calendar_from: dt.date = dt.date(2016, 1, 1)
     calendar_to: dt.date = dt.date(2030, 12, 31)
     open_interval_end: dt.date = dt.date(2099, 1, 1)
-    # Largest number of rows a small table may have before it is joined without a
-    # broadcast hint; catalog tables and report dates stay far below it.
-    broadcast_row_limit: int = 100_000
 
     def with_(self, **changes) -> "BillingParams":
         return replace(self, **changes)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclebook.config import ALL_MONTHS, BillingParams
 from cyclebook.plans import analytics, ledgers, quality, reports
 from cyclebook.plans.model import BillingModel
+from cyclebook.session import scratch_path, table_path
 from cyclebook.sources.store import VersionedTable
 from cyclebook.sources.tables import read_raw_tables
 
@@ -21,6 +22,15 @@ def _model(spark: SparkSession, folder: str, params: BillingParams = BillingPara
     return BillingModel.from_folder(spark, folder, params)
 
 
+def _stored(name: str, result: DataFrame, order: tuple[str, ...] = ()) -> DataFrame:
+    """Store a result as the current version of its table and return the stored rows."""
+    spark = result.sparkSession
+    rows = result.repartitionByRange(*order) if order else result
+    folder = VersionedTable(spark, table_path(spark, name)).commit(rows, sort_within=list(order))
+    stored = spark.read.parquet(f"{folder}/data")
+    return stored.orderBy(*order) if order else stored
+
+
 # staging and marts
 def stg_customer(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).stg_customer
@@ -47,23 +57,23 @@ def stg_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_customer
+    return _stored("dim_customer", _model(spark, folder).dim_customer)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_product
+    return _stored("dim_product", _model(spark, folder).dim_product)
 
 
 def fct_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fct_payment
+    return _stored("fct_payment", _model(spark, folder).fct_payment)
 
 
 def fct_subscription(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fct_subscription
+    return _stored("fct_subscription", _model(spark, folder).fct_subscription)
 
 
 def fct_usage_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fct_usage_monthly
+    return _stored("fct_usage_monthly", _model(spark, folder).fct_usage_monthly)
 
 
 def usage_cycles(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,21 +111,20 @@ def asof_join_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily usage ledger. The stored copy written by the full build is sorted by
-    item and day; this lazy form leaves the order to the consumer."""
-    return _model(spark, folder).usage_ledger
+    """The daily usage ledger, stored and returned in order of item and day."""
+    return _stored("usage_ledger", _model(spark, folder).usage_ledger, ("subscription_item_id", "product_used_at"))
 
 
 def usage_ledger_year_aware(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return analytics.usage_ledger_year_aware(
-        ledgers.usage_day_metrics(m.usage_by_day, m.dim_product, year_aware=True, params=m.params))
+        ledgers.usage_day_metrics(m.usage_by_day, m.dim_product, year_aware=True))
 
 
 def usage_ledger_bill_first_day(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return analytics.usage_ledger_bill_first_day(
-        ledgers.usage_day_metrics(m.usage_by_day, m.dim_product, bill_first_day=True, params=m.params))
+        ledgers.usage_day_metrics(m.usage_by_day, m.dim_product, bill_first_day=True))
 
 
 # plan ledger and its parts
@@ -134,7 +143,7 @@ def plan_usage_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).plan_ledger
+    return _stored("plan_ledger", _model(spark, folder).plan_ledger)
 
 
 def plan_ledger_anchored(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,17 +154,17 @@ def plan_ledger_anchored(spark: SparkSession, folder: str) -> DataFrame:
 # report parts and reports
 def usage_due_pairs(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return reports.usage_due_pairs(m.usage_metrics, m.params)
+    return reports.usage_due_pairs(m.report_metrics, m.params)
 
 
 def usage_due_to_date(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return reports.usage_due_to_date(m.usage_metrics, m.params)
+    return reports.usage_due_to_date(m.report_metrics, m.params)
 
 
 def billable_share_to_date(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return reports.billable_share_to_date(m.usage_metrics, m.params)
+    return reports.billable_share_to_date(m.report_metrics, m.params)
 
 
 def plan_due_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,18 +186,18 @@ def balance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_report_cycle_close(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return reports.balance_report_by_customer(m.usage_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
+    return reports.balance_report_by_customer(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
                                               m.params, due_rule="cycle_close")
 
 
 def balance_report_complete(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return reports.balance_report_complete(m.usage_metrics, m.plan_ledger, m.fct_payment, m.dim_customer, m.params)
+    return reports.balance_report_complete(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer, m.params)
 
 
 def balance_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder, ALL_MONTHS)
-    return reports.balance_report_by_customer(m.usage_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
+    return reports.balance_report_by_customer(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
                                               m.params)
 
 
@@ -199,7 +208,7 @@ def billing_cycle_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def overage_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.overage_by_cycle(m.usage_by_day, m.dim_product, m.params)
+    return analytics.overage_by_cycle(m.usage_by_day, m.dim_product)
 
 
 def tier_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +217,7 @@ def tier_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def graduated_usage_charges(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.graduated_usage_charges(m.usage_by_day, m.stg_product, m.dim_product, m.raw.price_tiers,
-                                             m.params)
+    return analytics.graduated_usage_charges(m.usage_by_day, m.stg_product, m.dim_product, m.raw.price_tiers)
 
 
 def usage_before_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,45 +268,44 @@ def monthly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.ledger_reconciliation(m.stg_usage, m.stg_subscription, m.fct_usage_monthly, m.usage_metrics)
+    return analytics.ledger_reconciliation(m.stg_usage, m.stg_subscription, m.fct_usage_monthly, m.usage_ledger)
 
 
 def key_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per check; the failing rows are stored as a quarantine table below the
     checkpoint folder, and the counts are read from it."""
-    from cyclebook.session import scratch_path
-
     quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
     quarantine.commit(quality.quarantine_rows(read_raw_tables(spark, folder)))
     return quality.key_orphan_checks(quarantine.read())
 
 
+def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that fail a key, reference or format check, with the check."""
+    return quality.quarantine_rows(read_raw_tables(spark, folder))
+
+
 def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.usage_forecast(m.usage_by_day, m.dim_product, params=m.params)
+    return analytics.usage_forecast(m.usage_by_day, m.dim_product)
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.forecast_backtest(m.usage_by_day, m.dim_product, params=m.params)
+    return analytics.forecast_backtest(m.usage_by_day, m.dim_product)
 
 
 def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.receivable_aging(m.plan_ledger, m.usage_metrics, m.fct_payment, m.params)
+    return analytics.receivable_aging(m.plan_ledger, m.report_metrics, m.fct_payment, m.params)
 
 
 # stored results and streams; outputs go below the session's checkpoint folder
 def full_build(spark: SparkSession, folder: str) -> DataFrame:
     from cyclebook.plans.build import full_build as build
-    from cyclebook.session import scratch_path
-
     return build(spark, read_raw_tables(spark, folder), scratch_path(spark, "full-build"))
 
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from cyclebook.session import scratch_path
-
     root = scratch_path(spark, name)
     return f"{root}/totals", f"{root}/checkpoint"
 

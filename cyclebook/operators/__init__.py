@@ -1,8 +1,7 @@
 """Reusable DataFrame operators behind the billing jobs."""
 
-from cyclebook.operators.broadcast import bounded_broadcast
 from cyclebook.operators.asof import asof_carry_forward
 from cyclebook.operators.schedule import month_schedule
 from cyclebook.operators.report_dates import ReportCalendar
 
-__all__ = ["bounded_broadcast", "asof_carry_forward", "month_schedule", "ReportCalendar"]
+__all__ = ["asof_carry_forward", "month_schedule", "ReportCalendar"]

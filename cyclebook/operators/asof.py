@@ -1,11 +1,10 @@
 """As-of join by carrying the latest state forward in time.
 
 Joining every fact with every earlier state row of its key grows with the product of
-the two. Instead, state rows and the distinct (key, date) probes are unioned and
-ordered by date with state rows first on a tie; each probe takes the last non-NULL
-state seen so far. The state travels as one struct, so its fields always come from the
-same row. The window is partitioned by key and holds one row per key and date, so a
-hot key costs at most the number of its dates.
+the two. Instead, state rows and facts are unioned and ordered by date with state rows
+first on a tie; each fact takes the last state seen so far. State and fact travel as one
+struct each, so fields always come from the same row. The window is partitioned by key
+and passes over its rows once.
 """
 
 from __future__ import annotations
@@ -14,26 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def asof_carry_forward(probes: DataFrame, states: DataFrame, key: str, date: str,
+def asof_carry_forward(facts: DataFrame, states: DataFrame, key: str, date: str,
                        state_cols: list[str]) -> DataFrame:
-    """For each distinct (key, date) of ``probes``, the ``state_cols`` of the latest
-    ``states`` row of the same key dated on or before it (NULLs when there is none).
+    """Each row of ``facts`` with the ``state_cols`` of the latest ``states`` row of the
+    same key dated on or before it (NULLs when there is none).
 
     ``states`` must hold at most one row per (key, date) and no NULL dates.
-    Returns columns ``key, date, *state_cols``.
     """
-    st = states.select(
-        F.col(key), F.col(date),
-        F.struct(*[F.col(c) for c in state_cols]).alias("_state"),
-        F.lit(0).alias("_kind"),
-    )
-    pr = probes.select(key, date).distinct().select(
-        F.col(key), F.col(date),
-        F.lit(None).cast(st.schema["_state"].dataType).alias("_state"),
-        F.lit(1).alias("_kind"),
-    )
-    w = (Window.partitionBy(key).orderBy(F.col(date), F.col("_kind"))
+    st = states.select(F.col(key).alias("_key"), F.col(date).alias("_date"), F.lit(0).alias("_kind"),
+                       F.struct(*state_cols).alias("_state"))
+    fa = facts.select(F.col(key).alias("_key"), F.col(date).alias("_date"), F.lit(1).alias("_kind"),
+                      F.struct(*facts.columns).alias("_fact"))
+    w = (Window.partitionBy("_key").orderBy("_date", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = st.unionByName(pr).withColumn("_carried", F.last("_state", ignorenulls=True).over(w))
-    return carried.where(F.col("_kind") == 1).select(
-        key, date, *[F.col(f"_carried.{c}").alias(c) for c in state_cols])
+    carried = (fa.unionByName(st, allowMissingColumns=True)
+               .withColumn("_carried", F.last("_state", ignorenulls=True).over(w)))
+    return carried.where(F.col("_kind") == 1).select("_fact.*", *[F.col(f"_carried.{c}").alias(c) for c in state_cols])

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
-from cyclebook.functions.dates import cycle_bounds
+from cyclebook.functions.dates import billing_cycle_date, cycle_bounds, overage_quantity
 from cyclebook.functions.ids import PRODUCT, id_to_int
 from cyclebook.functions.money import MONEY, MONEY_SUM, cents_to_dollars
-from cyclebook.operators.broadcast import bounded_broadcast
-from cyclebook.plans.reports import paid_to_date, report_calendar
+from cyclebook.plans.reports import report_calendar
 
 ITEM = "subscription_item_id"
 DAY = "product_used_at"
 CYCLE = [ITEM, "billing_year", "billing_month"]
+# Weight of a billing cycle in a forecast, relative to the one after it.
+FORECAST_MEMORY = 0.85
 
 
 def _units(col: str = "quantity") -> F.Column:
@@ -34,13 +35,11 @@ def billing_cycle_bounds(usage_by_day: DataFrame) -> DataFrame:
                       F.col("usage_days").cast("long"))
 
 
-def overage_by_cycle(usage_by_day: DataFrame, dim_product: DataFrame,
-                     params: BillingParams = BillingParams()) -> DataFrame:
+def overage_by_cycle(usage_by_day: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per item and calendar-true billing cycle: units, free allowance, units over it
     and their charge at the product's unit price. Each cycle's allowance is fresh."""
     cyc = usage_by_day.groupBy(*CYCLE, "customer_id", "product_id").agg(_units().alias("units"))
-    prod = bounded_broadcast(dim_product.select("product_id", F.col("max_billing_amount").alias("allowance"),
-                                                "unit_cost_dollars"), params.broadcast_row_limit)
+    prod = dim_product.select("product_id", F.col("max_billing_amount").alias("allowance"), "unit_cost_dollars")
     df = cyc.join(prod, "product_id", "left")
     billable = F.when(F.col("units") > F.col("allowance"), F.col("units") - F.col("allowance")).otherwise(0)
     df = df.withColumn("billable_units", billable.cast("long"))
@@ -65,7 +64,7 @@ def tier_bands(price_tiers: DataFrame) -> DataFrame:
 
 
 def graduated_usage_charges(usage_by_day: DataFrame, stg_product: DataFrame, dim_product: DataFrame,
-                            price_tiers: DataFrame, params: BillingParams = BillingParams()) -> DataFrame:
+                            price_tiers: DataFrame) -> DataFrame:
     """Charge each metered item per calendar-true cycle by graduated price bands.
 
     A product with its own unit price charges every unit at it. Otherwise each band
@@ -79,7 +78,6 @@ def graduated_usage_charges(usage_by_day: DataFrame, stg_product: DataFrame, dim
     prod = (dim_product.where(F.col("product_type") != "plan").select("product_id")
             .join(stg_product.select("product_id", F.col("unit_cost_dollars").alias("_own_price")), "product_id")
             .join(bands, "product_id", "left"))
-    prod = bounded_broadcast(prod, params.broadcast_row_limit)
     cyc = usage_by_day.groupBy(*CYCLE, "customer_id", "product_id").agg(_units().alias("units"))
     df = cyc.join(prod, "product_id", "inner")
     u = F.greatest(F.col("units"), F.lit(0))
@@ -245,7 +243,7 @@ def monthly_revenue_summary(entries: DataFrame) -> DataFrame:
 
 
 def ledger_reconciliation(stg_usage: DataFrame, stg_subscription: DataFrame, fct_usage_monthly: DataFrame,
-                          metrics: DataFrame) -> DataFrame:
+                          usage_ledger: DataFrame) -> DataFrame:
     """Per item with usage: units from events, the monthly fact and the daily ledger,
     and the gap between billed units and the growth of cumulative overage in each
     billing period. ``consistent`` is true when all agree."""
@@ -253,7 +251,8 @@ def ledger_reconciliation(stg_usage: DataFrame, stg_subscription: DataFrame, fct
               .join(stg_subscription.select(ITEM), ITEM, "inner")
               .groupBy(ITEM).agg(_units("_q").alias("event_units")))
     monthly = fct_usage_monthly.groupBy(ITEM).agg(_units("usage_quantity").alias("monthly_units"))
-    periods = metrics.groupBy(ITEM, "billing_month").agg(
+    overage = overage_quantity(F.col("rolling_sum_quantity_in_billing_period"), F.col("free_reports"))
+    periods = usage_ledger.withColumn("cumulative_overage", overage).groupBy(ITEM, "billing_month").agg(
         F.sum("quantity").alias("_q"),
         F.sum("billable_quantity").alias("_b"),
         F.max_by("cumulative_overage", DAY).alias("_last"),
@@ -281,65 +280,68 @@ def assert_reconciled(reconciliation: DataFrame) -> None:
 
 # ---------------------------------------------------------------- forecasting and aging
 
-def metered_cycles(usage_by_day: DataFrame, dim_product: DataFrame,
-                   params: BillingParams = BillingParams()) -> DataFrame:
-    """Units per metered item and calendar-true billing cycle, with a month index
-    ``_x`` (year * 12 + month - 1) and the cycle's recency rank ``_r`` (1 = latest)."""
-    metered = bounded_broadcast(
-        dim_product.where(F.lower(F.trim("product_type")) == "reports").select("product_id"),
-        params.broadcast_row_limit)
-    cyc = (usage_by_day.join(metered, "product_id", "inner")
-           .groupBy(ITEM, "customer_id", "product_id", "billing_year", "billing_month")
-           .agg(_units().alias("units"))
-           .withColumn("_x", F.col("billing_year") * 12 + F.col("billing_month") - 1))
-    return cyc.withColumn("_r", F.row_number().over(Window.partitionBy(ITEM).orderBy(F.col("_x").desc())))
-
-
-def usage_forecast(usage_by_day: DataFrame, dim_product: DataFrame, history: int = 6,
-                   params: BillingParams = BillingParams()) -> DataFrame:
-    """Forecast each metered item's units in the cycle after its latest cycle with usage.
-
-    The forecast is the median of the item's last ``history`` cycles with usage. Usage
-    is spiky, and on held-out cycles the median beats the mean, the last value and a
-    linear trend (see ``forecast_backtest``). The trend per cycle (least-squares slope
-    over the same cycles) is reported alongside for review.
+def _cycle_index(day, start):
+    """Number of the billing cycle that holds a day, counted in months."""
+    cycle = billing_cycle_date(day, start)
+    return F.year(cycle) * 12 + F.month(cycle) - 1
+
+
+def metered_cycles(usage_by_day: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units per metered item and complete billing cycle with usage, as cycle number ``_x``,
+    with the first cycle ``_open`` that isn't complete when the data ends and the first
+    one ``_next`` that begins after that."""
+    metered = dim_product.where(F.lower(F.trim("product_type")) == "reports").select("product_id")
+    end = usage_by_day.agg(F.max(DAY)).first()[0]
+    start = F.col("subscription_start_date")
+    open_cycle = _cycle_index(F.date_add(F.lit(end).cast("date"), 1), start)
+    return (usage_by_day.join(metered, "product_id", "inner")
+            .withColumns({"_x": F.col("billing_year") * 12 + F.col("billing_month") - 1, "_open": open_cycle,
+                          "_next": _cycle_index(F.lit(end).cast("date"), start) + 1})
+            .groupBy(ITEM, "customer_id", "product_id", "_x", "_open", "_next")
+            .agg(_units().alias("units")).where(F.col("_x") < F.col("_open")))
+
+
+def _weighted_mean(before, memory: float):
+    """Mean units of all cycles from an item's first to the one before ``before``; a cycle
+    weighs ``memory`` times the one after it, and cycles without usage count as 0."""
+    weights = (1 - F.pow(F.lit(memory), before - F.min("_x"))) / (1 - memory)
+    age = F.col("_age")
+    return F.sum(F.when(age >= 0, F.col("units") * F.pow(F.lit(memory), age))) / weights
+
+
+def usage_forecast(usage_by_day: DataFrame, dim_product: DataFrame, memory: float = FORECAST_MEMORY) -> DataFrame:
+    """Forecast each metered item's units in the first billing cycle that begins after the
+    data's end.
+
+    The forecast is the mean over all complete cycles since the item's first usage, recent
+    ones weighing more; cycles without usage count as 0. Items whose usage began in the
+    cycle still open have no row. ``forecast_backtest`` measures the error.
     """
-    recent = metered_cycles(usage_by_day, dim_product, params).where(F.col("_r") <= history)
-    agg = recent.groupBy(ITEM, "customer_id", "product_id").agg(
-        F.count(F.lit(1)).cast("long").alias("history_cycles"),
-        F.max("_x").alias("_last_x"),
-        F.max_by("units", "_x").cast("long").alias("last_units"),
-        F.avg("units").alias("mean_units"),
-        F.median("units").alias("_median"),
-        F.regr_slope(F.col("units").cast("double"), F.col("_x").cast("double")).alias("_slope"))
-    nxt = F.col("_last_x") + 1
-    return agg.select(
-        ITEM, "customer_id", "product_id",
-        F.floor(nxt / 12).cast("int").alias("next_billing_year"),
-        (F.pmod(nxt, F.lit(12)) + 1).cast("int").alias("next_billing_month"),
-        "history_cycles", "last_units", F.col("mean_units").cast("double"),
-        F.coalesce(F.col("_slope"), F.lit(0.0)).cast("double").alias("trend_per_cycle"),
-        F.col("_median").cast("double").alias("forecast_units"))
-
-
-def forecast_backtest(usage_by_day: DataFrame, dim_product: DataFrame, history: int = 6,
-                      params: BillingParams = BillingParams()) -> DataFrame:
-    """Held-out check of ``usage_forecast``: each metered item's latest cycle is hidden
-    and forecast from the ``history`` cycles before it, next to the last-value
-    baseline. One row per item with at least two cycles."""
-    cyc = metered_cycles(usage_by_day, dim_product, params).where(F.col("_r") <= history + 1)
-    past = (F.col("_r") >= 2)
-    agg = cyc.groupBy(ITEM).agg(
-        F.max(F.when(F.col("_r") == 1, F.col("units"))).alias("actual_units"),
-        F.median(F.when(past, F.col("units"))).alias("forecast_units"),
-        F.max(F.when(F.col("_r") == 2, F.col("units"))).alias("last_value_units"),
-        F.count(F.when(past, F.lit(1))).alias("history_cycles"))
-    agg = agg.where(F.col("history_cycles") >= 1)
-    return agg.select(
-        ITEM, "history_cycles", F.col("actual_units").cast("long"), F.col("forecast_units").cast("double"),
-        F.col("last_value_units").cast("long"),
-        F.abs(F.col("forecast_units") - F.col("actual_units")).cast("double").alias("forecast_error"),
-        F.abs(F.col("last_value_units") - F.col("actual_units")).cast("double").alias("last_value_error"))
+    cycles = metered_cycles(usage_by_day, dim_product).withColumn("_age", F.col("_open") - 1 - F.col("_x"))
+    first_open = F.max("_open")
+    found = cycles.groupBy(ITEM, "customer_id", "product_id").agg(
+        F.max("_next").alias("_next"), (first_open - F.min("_x")).cast("long").alias("history_cycles"),
+        F.coalesce(F.max(F.when(F.col("_age") == 0, F.col("units"))), F.lit(0)).cast("long").alias("last_units"),
+        (F.sum("units") / (first_open - F.min("_x"))).cast("double").alias("mean_units"),
+        _weighted_mean(first_open, memory).cast("double").alias("forecast_units"))
+    return found.select(ITEM, "customer_id", "product_id", F.floor(F.col("_next") / 12).cast("int").alias("next_billing_year"),
+                        (F.pmod("_next", F.lit(12)) + 1).cast("int").alias("next_billing_month"),
+                        "history_cycles", "last_units", "mean_units", "forecast_units")
+
+
+def forecast_backtest(usage_by_day: DataFrame, dim_product: DataFrame, memory: float = FORECAST_MEMORY) -> DataFrame:
+    """Held-out check of ``usage_forecast``: each metered item's last complete cycle is
+    hidden and forecast from those before it, next to the last-value baseline. One row per
+    item with at least two complete cycles."""
+    cycles = metered_cycles(usage_by_day, dim_product).withColumn("_age", F.col("_open") - 2 - F.col("_x"))
+    hidden = F.max("_open") - 1
+    units_at = lambda age: F.coalesce(F.max(F.when(F.col("_age") == age, F.col("units"))), F.lit(0)).cast("long")
+    found = cycles.groupBy(ITEM).agg(
+        (hidden - F.min("_x")).cast("long").alias("history_cycles"), units_at(-1).alias("actual_units"),
+        F.coalesce(_weighted_mean(hidden, memory), F.lit(0)).cast("double").alias("forecast_units"),
+        units_at(0).alias("last_value_units")).where(F.col("history_cycles") >= 1)
+    error = lambda c: F.abs(F.col(c) - F.col("actual_units")).cast("double")
+    return found.withColumns({"forecast_error": error("forecast_units"), "last_value_error": error("last_value_units")})
 
 
 AGE_BUCKETS = [("current_0_30", 0, 30), ("days_31_60", 31, 60), ("days_61_90", 61, 90), ("over_90", 91, None)]
@@ -349,37 +351,31 @@ def receivable_aging(plan_ledger_df: DataFrame, metrics: DataFrame, fct_payment:
                      params: BillingParams = BillingParams()) -> DataFrame:
     """Split each customer's unpaid charges at each report date into age buckets.
 
-    Charges are plan charges and priced usage charges dated before the report date;
-    payments dated before it settle the oldest charges first. A day's charges that
-    remain unpaid are aged by the days from the charge to the report date. ``credit``
-    is what was paid beyond all charges.
+    What a customer owes are plan charges, priced usage charges and payment reversals
+    dated before the report date; payments and negative usage charges settle the oldest of
+    them first. What stays unpaid is aged by the days from its date to the report date.
+    ``credit`` is what was paid beyond all that, so ``total_unpaid`` less ``credit`` is the
+    customer's balance.
     """
     cal = report_calendar(params)
     zero = F.lit(0).cast(MONEY_SUM)
-    charges = (plan_ledger_df.select("customer_id", F.col("billing_date").alias("_d"),
-                                     F.coalesce(F.col("unit_cost_dollars").cast(MONEY_SUM), zero).alias("_c"))
-               .unionByName(metrics.where(F.col("unit_cost_dollars").isNotNull()).select(
-                   "customer_id", F.col(DAY).alias("_d"),
-                   (F.col("billable_quantity") * F.col("unit_cost_dollars")).cast(MONEY_SUM).alias("_c")))
-               .groupBy("customer_id", "_d").agg(F.sum("_c").cast(MONEY_SUM).alias("_c")))
+    entries = ledger_entries(plan_ledger_df, metrics, fct_payment)
+    amount = (F.col("plan_charges") + F.col("usage_charges") - F.col("payments")).cast(MONEY_SUM)
+    days = (entries.where(F.col("entry_date") < F.lit(cal.last())).groupBy("customer_id", F.col("entry_date").alias("_d"))
+            .agg(F.sum(F.greatest(amount, zero)).cast(MONEY_SUM).alias("_owed"),
+                 F.sum(F.greatest(-amount, zero)).cast(MONEY_SUM).alias("_settled")))
     w = Window.partitionBy("customer_id").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    charges = charges.withColumn("_cum", F.sum("_c").over(w).cast(MONEY_SUM))
-    charges = charges.withColumn("_b", cal.bucket(F.col("_d")))
-    at = cal.expand(charges, "_b")
-    paid = paid_to_date(fct_payment, params)
-    df = at.join(paid, ["report_date", "customer_id"], "left")
-    p = F.coalesce(F.col("total_payment_completed"), zero)
-    covered_before = F.greatest(p, F.col("_cum") - F.col("_c"))
-    unpaid = F.greatest(F.col("_cum") - covered_before, zero)
+    days = days.withColumn("_cum", F.sum("_owed").over(w).cast(MONEY_SUM)).withColumn("_b", cal.bucket(F.col("_d")))
+    at = cal.expand(days, "_b")
+    settled = F.sum("_settled").over(Window.partitionBy("report_date", "customer_id")).cast(MONEY_SUM)
+    at = at.withColumn("_paid", settled)
+    unpaid = F.greatest(F.col("_cum") - F.greatest(F.col("_paid"), F.col("_cum") - F.col("_owed")), zero)
     age = F.datediff(F.col("report_date"), F.col("_d"))
     aggs = []
     for name, lo, hi in AGE_BUCKETS:
         cond = (age >= lo) if hi is None else ((age >= lo) & (age <= hi))
         aggs.append(F.sum(F.when(cond, unpaid).otherwise(zero)).cast(MONEY_SUM).alias(name))
-    out = df.groupBy("report_date", "customer_id").agg(
-        *aggs,
-        F.sum(unpaid).cast(MONEY_SUM).alias("total_unpaid"),
-        F.max_by("_cum", "_d").alias("_charged"),
-        F.max(p).alias("_paid"))
+    out = at.groupBy("report_date", "customer_id").agg(
+        *aggs, F.sum(unpaid).cast(MONEY_SUM).alias("total_unpaid"), F.max("_cum").alias("_charged"), F.max("_paid").alias("_paid"))
     return out.select("report_date", "customer_id", *[n for n, _, _ in AGE_BUCKETS], "total_unpaid",
                       F.greatest(F.col("_paid") - F.col("_charged"), zero).cast(MONEY_SUM).alias("credit"))

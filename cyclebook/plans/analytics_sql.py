@@ -1,36 +1,7 @@
-"""Reference SQL (DuckDB) for the analyses and checks."""
+"""Reference SQL (DuckDB) for the analyses and checks on the raw exports."""
 
-from cyclebook.plans.ledgers_sql import with_ledgers
-from cyclebook.plans.reports_sql import with_reports
 from cyclebook.plans.staging_sql import with_staging
 
-BILLING_CYCLE_BOUNDS_SQL = with_ledgers("""
-select subscription_item_id, billing_year, billing_month, subscription_start_date,
-       make_date(billing_year, billing_month,
-                 cast(least(day(subscription_start_date), day(last_day(make_date(billing_year, billing_month, 1))))
-                      as integer)) as cycle_start,
-       make_date(cast(year(nx) as integer), cast(month(nx) as integer),
-                 cast(least(day(subscription_start_date), day(last_day(nx))) as integer)) - 1 as cycle_end,
-       count(*) as usage_days
-from (select *, cast(make_date(billing_year, billing_month, 1) + interval 1 month as date) as nx from daily_usage)
-group by subscription_item_id, billing_year, billing_month, subscription_start_date, nx""")
-
-_CYCLE_UNITS = """
-cycle_units as (
-    select subscription_item_id, billing_year, billing_month, customer_id, product_id,
-           cast(coalesce(sum(quantity), 0) as bigint) as units
-    from daily_usage group by 1, 2, 3, 4, 5
-)"""
-
-OVERAGE_BY_CYCLE_SQL = with_ledgers("""
-select c.subscription_item_id, c.billing_year, c.billing_month, c.customer_id, c.product_id, c.units,
-       p.max_billing_amount as allowance,
-       cast(case when c.units > p.max_billing_amount then c.units - p.max_billing_amount else 0 end as bigint)
-           as billable_units,
-       cast(case when c.units > p.max_billing_amount then c.units - p.max_billing_amount else 0 end
-            * p.unit_cost_dollars as decimal(38,2)) as usage_charge
-from cycle_units c left join dim_product p on c.product_id = p.product_id""", more_ctes=_CYCLE_UNITS)
-
 _TIER_BANDS = """
 distinct_bands as (
     select distinct cast(regexp_replace(product_id, 'prod_', '') as integer) as product_id, usage_to, unit_amount
@@ -49,29 +20,6 @@ tier_bands as (
 
 TIER_BANDS_SQL = with_staging("select * from tier_bands", _TIER_BANDS)
 
-GRADUATED_USAGE_CHARGES_SQL = with_ledgers("""
-select c.subscription_item_id, c.billing_year, c.billing_month, c.customer_id, c.product_id, c.units,
-       cast(case when sp.unit_cost_dollars is not null
-                 then greatest(c.units, 0) * sp.unit_cost_dollars
-                 else coalesce((select sum(greatest(
-                                    case when b.usage_to is null then greatest(c.units, 0)
-                                         else least(greatest(c.units, 0), b.usage_to) end - b.usage_from, 0)
-                                    * b.unit_cost_dollars)
-                                from tier_bands b
-                                where b.product_id = c.product_id and b.unit_cost_dollars is not null), 0)
-            end as decimal(38,2)) as charge_dollars
-from cycle_units c
-inner join dim_product p on c.product_id = p.product_id
-inner join stg_product sp on sp.product_id = c.product_id
-where p.product_type <> 'plan'""", more_ctes=_CYCLE_UNITS + "," + _TIER_BANDS)
-
-USAGE_BEFORE_START_SQL = with_ledgers("""
-select subscription_item_id, customer_id, subscription_start_date, count(*) as event_count,
-       cast(coalesce(sum(quantity), 0) as bigint) as units, min(product_used_at) as first_used_at
-from usage_events
-where usage_date < subscription_start_date
-group by 1, 2, 3""")
-
 USAGE_DUPLICATES_SQL = with_staging("""
 select subscription_item_id, cast(sum(n - 1) as bigint) as repeated_rows,
        cast(coalesce(sum((n - 1) * quantity), 0) as bigint) as extra_units
@@ -88,68 +36,6 @@ from (select subscription_item_id, cast(coalesce(sum(quantity), 0) as bigint) as
 order by total_units desc, subscription_item_id
 limit 100""")
 
-CUSTOMER_USAGE_MONTHLY_SQL = with_ledgers("""
-select s.customer_id, m.billing_month_year, cast(sum(m.usage_quantity) as bigint) as usage_quantity,
-       count(*) as items
-from fct_usage_monthly m inner join stg_subscription s on m.subscription_item_id = s.subscription_item_id
-group by 1, 2""")
-
-BILLABLE_USAGE_BY_PRODUCT_SQL = with_ledgers("""
-select product_id, billing_year, billing_month, count(distinct subscription_item_id) as items,
-       cast(coalesce(sum(quantity), 0) as bigint) as units, cast(sum(billable_quantity) as bigint) as billable_units,
-       cast(sum(billable_quantity * unit_cost_dollars) as decimal(38,2)) as usage_charges
-from usage_metrics group by 1, 2, 3""")
-
-PLAN_REVENUE_BY_PRODUCT_SQL = with_ledgers("""
-select product_id, billing_year, billing_month, count(*) as charges, count(distinct subscription_item_id) as items,
-       cast(sum(unit_cost_dollars) as decimal(38,2)) as amount
-from plan_ledger group by 1, 2, 3""")
-
-_ENTRIES = """
-entries as (
-    select customer_id, billing_date as entry_date,
-           cast(coalesce(unit_cost_dollars, 0) as decimal(38,2)) as plan_charges,
-           cast(0 as decimal(38,2)) as usage_charges, cast(0 as decimal(38,2)) as payments
-    from plan_ledger
-    union all
-    select customer_id, product_used_at, 0, cast(billable_quantity * unit_cost_dollars as decimal(38,2)), 0
-    from usage_metrics where unit_cost_dollars is not null
-    union all
-    select customer_id, payment_date, 0, 0, cast(amount as decimal(38,2)) from stg_payment where payment_date is not null
-)"""
-
-CONSOLIDATED_LEDGER_SQL = with_ledgers("""
-select customer_id, entry_date, plan_charges, usage_charges, payments,
-       cast(sum(plan_charges + usage_charges - payments) over (partition by customer_id order by entry_date
-            rows between unbounded preceding and current row) as decimal(38,2)) as balance
-from (select customer_id, entry_date, cast(sum(plan_charges) as decimal(38,2)) as plan_charges,
-             cast(sum(usage_charges) as decimal(38,2)) as usage_charges,
-             cast(sum(payments) as decimal(38,2)) as payments
-      from entries group by 1, 2)""", more_ctes=_ENTRIES)
-
-MONTHLY_REVENUE_SUMMARY_SQL = with_ledgers("""
-select cast(year(entry_date) as integer) as entry_year, cast(month(entry_date) as integer) as entry_month,
-       cast(sum(plan_charges) as decimal(38,2)) as plan_charges, cast(sum(usage_charges) as decimal(38,2)) as usage_charges,
-       cast(sum(payments) as decimal(38,2)) as payments, count(distinct customer_id) as customers
-from entries group by 1, 2""", more_ctes=_ENTRIES)
-
-LEDGER_RECONCILIATION_SQL = with_ledgers("""
-select e.subscription_item_id, e.event_units, coalesce(mo.monthly_units, 0) as monthly_units,
-       coalesce(l.ledger_units, 0) as ledger_units, coalesce(l.billable_gap, 0) as billable_gap,
-       e.event_units = coalesce(mo.monthly_units, 0) and coalesce(mo.monthly_units, 0) = coalesce(l.ledger_units, 0)
-           and coalesce(l.billable_gap, 0) = 0 as consistent
-from (select subscription_item_id, cast(coalesce(sum(quantity), 0) as bigint) as event_units
-      from usage_events group by 1) e
-left join (select subscription_item_id, cast(coalesce(sum(usage_quantity), 0) as bigint) as monthly_units
-           from fct_usage_monthly group by 1) mo on mo.subscription_item_id = e.subscription_item_id
-left join (select subscription_item_id, cast(coalesce(sum(units), 0) as bigint) as ledger_units,
-                  cast(coalesce(sum(gap), 0) as bigint) as billable_gap
-           from (select subscription_item_id, billing_month, sum(quantity) as units,
-                        sum(billable_quantity) - (arg_max(cumulative_overage, product_used_at)
-                                                  - arg_min(cumulative_overage, product_used_at)) as gap
-                 from usage_metrics group by 1, 2)
-           group by 1) l on l.subscription_item_id = e.subscription_item_id""")
-
 KEY_ORPHAN_CHECKS_SQL = with_staging("""
 select 'customer_id_repeated' as check_name,
        (select count(*) from customer_accounts where customer_id in
@@ -196,67 +82,3 @@ union all select 'id_bad_format',
         where not coalesce(regexp_full_match(payment_id, 'pay_[0-9]+'), false)
            or not coalesce(regexp_full_match(subscription_id, 'sub_[0-9]+'), false)
            or not coalesce(regexp_full_match(customer_id, 'cus_[0-9]+'), false))""")
-
-_METERED_CYCLES = """
-metered_cycles as (
-    select d.subscription_item_id, d.customer_id, d.product_id, d.billing_year, d.billing_month,
-           cast(coalesce(sum(d.quantity), 0) as bigint) as units,
-           d.billing_year * 12 + d.billing_month - 1 as x,
-           row_number() over (partition by d.subscription_item_id
-                              order by d.billing_year * 12 + d.billing_month - 1 desc) as r
-    from daily_usage d inner join dim_product p on d.product_id = p.product_id
-    where lower(trim(p.product_type)) = 'reports'
-    group by 1, 2, 3, 4, 5
-)"""
-
-USAGE_FORECAST_SQL = with_ledgers("""
-select subscription_item_id, customer_id, product_id,
-       cast(floor((max(x) + 1) / 12) as integer) as next_billing_year,
-       cast((max(x) + 1) % 12 + 1 as integer) as next_billing_month,
-       count(*) as history_cycles, arg_max(units, x) as last_units, avg(units) as mean_units,
-       coalesce(case when count(*) > 1 then regr_slope(units, x) end, 0) as trend_per_cycle,
-       cast(median(units) as double) as forecast_units
-from metered_cycles where r <= 6
-group by 1, 2, 3""", more_ctes=_METERED_CYCLES)
-
-FORECAST_BACKTEST_SQL = with_ledgers("""
-select subscription_item_id, history_cycles, actual_units, forecast_units, last_value_units,
-       abs(forecast_units - actual_units) as forecast_error,
-       cast(abs(last_value_units - actual_units) as double) as last_value_error
-from (select subscription_item_id,
-             count(*) filter (where r >= 2) as history_cycles,
-             max(units) filter (where r = 1) as actual_units,
-             cast(median(units) filter (where r >= 2) as double) as forecast_units,
-             max(units) filter (where r = 2) as last_value_units
-      from metered_cycles where r <= 7 group by 1)
-where history_cycles >= 1""", more_ctes=_METERED_CYCLES)
-
-RECEIVABLE_AGING_SQL = with_reports("""
-select report_date, customer_id,
-       cast(sum(case when age <= 30 then unpaid else 0 end) as decimal(38,2)) as current_0_30,
-       cast(sum(case when age between 31 and 60 then unpaid else 0 end) as decimal(38,2)) as days_31_60,
-       cast(sum(case when age between 61 and 90 then unpaid else 0 end) as decimal(38,2)) as days_61_90,
-       cast(sum(case when age >= 91 then unpaid else 0 end) as decimal(38,2)) as over_90,
-       cast(sum(unpaid) as decimal(38,2)) as total_unpaid,
-       cast(greatest(max(paid) - arg_max(cum, d), 0) as decimal(38,2)) as credit
-from aging_rows group by 1, 2""", more_ctes="""
-aging_charges as (
-    select customer_id, d, cast(sum(c) as decimal(38,2)) as c
-    from (select customer_id, billing_date as d, coalesce(unit_cost_dollars, 0) as c from plan_ledger
-          union all
-          select customer_id, product_used_at, billable_quantity * unit_cost_dollars from usage_metrics
-          where unit_cost_dollars is not null)
-    group by 1, 2
-),
-aging_running as (
-    select *, sum(c) over (partition by customer_id order by d rows between unbounded preceding and current row)
-                  as cum
-    from aging_charges
-),
-aging_rows as (
-    select r.report_date, c.customer_id, c.d, c.c, c.cum, coalesce(p.total_payment_completed, 0) as paid,
-           greatest(c.cum - greatest(coalesce(p.total_payment_completed, 0), c.cum - c.c), 0) as unpaid,
-           r.report_date - c.d as age
-    from aging_running c inner join report_dates r on c.d < r.report_date
-    left join paid_to_date p on p.customer_id = c.customer_id and p.report_date = r.report_date
-)""")

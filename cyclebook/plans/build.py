@@ -4,8 +4,10 @@ seven raw exports, in dependency order.
 Marts and ledgers are stored as versioned tables (see ``VersionedTable``) and every
 later step reads the stored tables back, so each step's lineage starts at its inputs
 on shared storage and a lost executor only recomputes the current step. Staging results
-and the report are published as temporary views. A rerun commits new versions of all
-tables; a run that stopped part way leaves the previous versions current.
+and the report are published as temporary views. A rerun writes new versions of all
+tables. They become current one after the other once all are written and the stored
+ledger reconciles with the raw events; a run that stops or fails before that leaves the
+previous versions of all tables in force.
 """
 
 from __future__ import annotations
@@ -30,12 +32,11 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
                check_reconciliation: bool = True) -> DataFrame:
     """Build everything and return the balance report (also published as a view)."""
 
+    written: dict[str, str] = {}
+
     def store(name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
-        t = stored_table(spark, out_folder, name)
-        t.commit(df, sort_within=sort_within)
-        stored = t.read()
-        stored.createOrReplaceTempView(name)
-        return stored
+        written[name] = stored_table(spark, out_folder, name).write(df, sort_within)
+        return spark.read.parquet(f"{written[name]}/data")
 
     stg = {
         "stg_customer": staging.stg_customer(raw.customer_accounts),
@@ -50,7 +51,7 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
     marts.dim_calendar(spark, params.calendar_from, params.calendar_to).createOrReplaceTempView("dim_calendar")
 
     dim_customer = store("dim_customer", marts.dim_customer(stg["stg_customer"]))
-    dim_product = store("dim_product", marts.dim_product(stg["stg_product"], stg["stg_tier"], params))
+    dim_product = store("dim_product", marts.dim_product(stg["stg_product"], stg["stg_tier"]))
     fct_payment = store("fct_payment", marts.fct_payment(stg["stg_payment"]))
     fct_subscription = store("fct_subscription", marts.fct_subscription(stg["stg_subscription"]))
     # Usage events are read once: their item-day totals are stored, and the monthly fact
@@ -60,7 +61,7 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
     fct_usage_monthly = store("fct_usage_monthly", marts.fct_usage_monthly(by_day))
 
     plan_ledger = store("plan_ledger", ledgers.plan_ledger(
-        ledgers.plan_items(fct_subscription, dim_product, params), fct_usage_monthly, params))
+        ledgers.plan_items(fct_subscription, dim_product), fct_usage_monthly, params))
     usage_ledger = store(
         "usage_ledger",
         ledgers.usage_ledger(by_day, dim_product, fct_payment, params)
@@ -68,11 +69,13 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
         sort_within=["subscription_item_id", "product_used_at"])
 
     if check_reconciliation:
-        # Reads the raw events again on purpose: the stored day totals are checked
-        # against an independent pass.
-        metrics = ledgers.usage_day_metrics(by_day, dim_product, params=params)
+        # Reads the raw events again on purpose: what is stored is checked against an
+        # independent pass.
         analytics.assert_reconciled(analytics.ledger_reconciliation(
-            stg["stg_usage"], fct_subscription, fct_usage_monthly, metrics))
+            stg["stg_usage"], fct_subscription, fct_usage_monthly, usage_ledger))
+    for name, folder in written.items():
+        stored_table(spark, out_folder, name).publish(folder)
+        spark.read.parquet(f"{folder}/data").createOrReplaceTempView(name)
 
     report = reports.balance_report(usage_ledger, plan_ledger, fct_payment, dim_customer, params)
     report.createOrReplaceTempView("balance_report")

@@ -15,7 +15,6 @@ from cyclebook.config import BillingParams
 from cyclebook.functions.dates import overage_quantity
 from cyclebook.functions.money import MONEY_SUM
 from cyclebook.operators.asof import asof_carry_forward
-from cyclebook.operators.broadcast import bounded_broadcast
 from cyclebook.operators.schedule import month_schedule
 
 ITEM = "subscription_item_id"
@@ -39,7 +38,7 @@ PLAN_LEDGER_COLUMNS = [
 # ---------------------------------------------------------------- usage metrics
 
 def usage_day_metrics(usage_by_day: DataFrame, dim_product: DataFrame, *, year_aware: bool = False,
-                      bill_first_day: bool = False, params: BillingParams = BillingParams()) -> DataFrame:
+                      bill_first_day: bool = False) -> DataFrame:
     """Running units, period number, allowance and billable units per item-day.
 
     By default a billing period is the billing month without its year: January 2025
@@ -54,9 +53,7 @@ def usage_day_metrics(usage_by_day: DataFrame, dim_product: DataFrame, *, year_a
     running = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_period = Window.partitionBy(*period).orderBy(DAY)
     w_item = Window.partitionBy(ITEM).orderBy(DAY)
-    products = bounded_broadcast(
-        dim_product.select("product_id", F.col("max_billing_amount").alias("free_reports"), "unit_cost_dollars"),
-        params.broadcast_row_limit)
+    products = dim_product.select("product_id", F.col("max_billing_amount").alias("free_reports"), "unit_cost_dollars")
     df = usage_by_day.join(products, "product_id", "left")
     df = df.withColumns({
         "rolling_sum_quantity_in_billing_period":
@@ -118,52 +115,44 @@ def payment_intervals(fct_payment: DataFrame) -> DataFrame:
     )
 
 
-def usage_payment_state(usage_days: DataFrame, fct_payment: DataFrame,
-                        params: BillingParams = BillingParams()) -> DataFrame:
-    """Per distinct (customer_id, product_used_at) of ``usage_days``: the customer's
-    latest payment on or before that day with the running total through it and the
-    next payment date. Payments are matched by customer only; of same-day payments only
-    the day's last matches, carrying the day's full total. A last payment stays current
-    until the open interval end."""
+def with_payment_state(usage_days: DataFrame, fct_payment: DataFrame,
+                       params: BillingParams = BillingParams()) -> DataFrame:
+    """``usage_days`` with the customer's payment state on each day: their latest payment
+    on or before it, the running total through it and the next payment date. Payments are
+    matched by customer only; of same-day payments only the day's last matches, carrying
+    the day's full total. A last payment stays current until the open interval end."""
+    values = ["last_payment_date", "next_payment_date", "rolling_sum_payment"]
     days = payment_day_state(fct_payment).where(F.col("payment_date").isNotNull()).select(
         "customer_id", F.col("payment_date").alias(DAY),
         F.col("payment_date").alias("last_payment_date"),
         F.col("_next_day").alias("next_payment_date"),
         F.col("_through_day").cast(MONEY_SUM).alias("rolling_sum_payment"))
-    state = asof_carry_forward(usage_days, days, "customer_id", DAY,
-                               ["last_payment_date", "next_payment_date", "rolling_sum_payment"])
-    open_end = F.lit(params.open_interval_end)
+    state = asof_carry_forward(usage_days, days, "customer_id", DAY, values)
     in_force = F.col("last_payment_date").isNotNull() & (
-        F.col(DAY) <= F.coalesce(F.date_sub("next_payment_date", 1), open_end))
-    return state.select(
-        "customer_id", DAY,
-        *[F.when(in_force, F.col(c)).alias(c) for c in ["last_payment_date", "next_payment_date",
-                                                         "rolling_sum_payment"]])
+        F.col(DAY) <= F.coalesce(F.date_sub("next_payment_date", 1), F.lit(params.open_interval_end)))
+    return state.select(*usage_days.columns, *[F.when(in_force, F.col(c)).alias(c) for c in values])
 
 
 def asof_join_payments(usage_by_day: DataFrame, fct_payment: DataFrame,
                        params: BillingParams = BillingParams()) -> DataFrame:
     """Each usage item-day with its customer's payment state on that day."""
-    state = usage_payment_state(usage_by_day, fct_payment, params)
-    return usage_by_day.select(ITEM, DAY, "customer_id").join(state, ["customer_id", DAY], "inner").select(
-        ITEM, DAY, "customer_id", "last_payment_date", "next_payment_date", "rolling_sum_payment")
+    return with_payment_state(usage_by_day.select(ITEM, DAY, "customer_id"), fct_payment, params)
 
 
 def usage_ledger(usage_by_day: DataFrame, dim_product: DataFrame, fct_payment: DataFrame,
                  params: BillingParams = BillingParams()) -> DataFrame:
     """The daily usage ledger: one row per item and usage day with cycle, running
-    totals, period number, billable units, price and payment state."""
-    metrics = usage_day_metrics(usage_by_day, dim_product, params=params)
-    state = usage_payment_state(usage_by_day, fct_payment, params)
-    return metrics.join(state, ["customer_id", DAY], "inner").select(*USAGE_LEDGER_COLUMNS)
+    totals, period number, billable units, price and payment state. The payment state is
+    carried along the rows themselves, so usage is read once."""
+    metrics = usage_day_metrics(usage_by_day, dim_product)
+    return with_payment_state(metrics, fct_payment, params).select(*USAGE_LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------- plans
 
-def plan_items(fct_subscription: DataFrame, dim_product: DataFrame,
-               params: BillingParams = BillingParams()) -> DataFrame:
+def plan_items(fct_subscription: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Subscription items whose product type is exactly 'plan', with product terms."""
-    products = bounded_broadcast(dim_product.where(F.col("product_type") == "plan"), params.broadcast_row_limit)
+    products = dim_product.where(F.col("product_type") == "plan")
     return fct_subscription.join(products, "product_id", "inner").select(
         "subscription_item_id", "subscription_id", "product_id", "customer_id", "subscription_start_date",
         "interval_type", "interval_count", "product_type", "max_billing_amount", "unit_cost_dollars")

@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
 from cyclebook.functions.dates import billing_cycle_date, month_label
-from cyclebook.operators.broadcast import bounded_broadcast
 
 
 def dim_customer(stg_customer: DataFrame) -> DataFrame:
     return stg_customer.select("customer_id", "customer_name")
 
 
-def dim_product(stg_product: DataFrame, stg_tier: DataFrame, params: BillingParams = BillingParams()) -> DataFrame:
+def dim_product(stg_product: DataFrame, stg_tier: DataFrame) -> DataFrame:
     """Each catalog product with its free allowance and effective price: its own price
     when set, else its band price. Bands of unknown products are ignored."""
-    tiers = bounded_broadcast(stg_tier, params.broadcast_row_limit)
+    tiers = stg_tier
     return stg_product.join(tiers.withColumnRenamed("unit_cost_dollars", "_tier_price"),
                             "product_id", "left").select(
         "product_id", "interval_type", "interval_count",

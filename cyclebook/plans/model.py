@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
 from cyclebook.plans import ledgers, marts, reports, staging
@@ -69,7 +70,7 @@ class BillingModel:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return marts.dim_product(self.stg_product, self.stg_tier, self.params)
+        return marts.dim_product(self.stg_product, self.stg_tier)
 
     @cached_property
     def fct_payment(self) -> DataFrame:
@@ -106,7 +107,7 @@ class BillingModel:
     # ledgers
     @cached_property
     def usage_metrics(self) -> DataFrame:
-        return ledgers.usage_day_metrics(self.usage_by_day, self.dim_product, params=self.params)
+        return ledgers.usage_day_metrics(self.usage_by_day, self.dim_product)
 
     @cached_property
     def usage_ledger(self) -> DataFrame:
@@ -114,18 +115,29 @@ class BillingModel:
 
     @cached_property
     def plan_items(self) -> DataFrame:
-        return ledgers.plan_items(self.fct_subscription, self.dim_product, self.params)
+        return ledgers.plan_items(self.fct_subscription, self.dim_product)
 
     @cached_property
     def plan_ledger(self) -> DataFrame:
         return ledgers.plan_ledger(self.plan_items, self.fct_usage_monthly, self.params)
 
     # reports (built from the ledger's usage columns; payment state is not needed)
+    @cached_property
+    def report_metrics(self) -> DataFrame:
+        """Usage metrics up to the last report date. No value of a day depends on later
+        days, so later events are left out at the scan."""
+        last = F.lit(max(self.params.report_dates()))
+        if self.store_day_totals:
+            totals = self.usage_day_totals.where(F.col("product_used_at") < last)
+        else:
+            totals = marts.usage_day_totals(self.stg_usage.where(F.col("product_used_at") < last))
+        return ledgers.usage_day_metrics(marts.attach_items(totals, self.stg_subscription), self.dim_product)
+
     @cached_property
     def report_usage_parts(self) -> DataFrame:
-        return reports.usage_report_parts(self.usage_metrics, self.params)
+        return reports.usage_report_parts(self.report_metrics, self.params)
 
     @cached_property
     def balance_report(self) -> DataFrame:
-        return reports.balance_report(self.usage_metrics, self.plan_ledger, self.fct_payment,
+        return reports.balance_report(self.report_metrics, self.plan_ledger, self.fct_payment,
                                       self.dim_customer, self.params)

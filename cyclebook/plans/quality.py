@@ -14,18 +14,18 @@ from cyclebook.sources.tables import RawTables
 
 # Expected id formats: a prefix and a decimal number; item ids end in one lower-case letter.
 ID_FORMATS = {
-    ("customer_accounts", "customer_id"): r"^cus_[0-9]+$",
-    ("subscriptions", "subscription_id"): r"^sub_[0-9]+$",
-    ("subscriptions", "customer_id"): r"^cus_[0-9]+$",
-    ("subscription_items", "subscription_item_id"): r"^si_[0-9]+[a-z]$",
-    ("subscription_items", "subscription_id"): r"^sub_[0-9]+$",
-    ("subscription_items", "product_id"): r"^prod_[0-9]+$",
-    ("products", "product_id"): r"^prod_[0-9]+$",
-    ("price_tiers", "product_id"): r"^prod_[0-9]+$",
-    ("usage_records", "subscription_item_id"): r"^si_[0-9]+[a-z]$",
-    ("payments", "payment_id"): r"^pay_[0-9]+$",
-    ("payments", "subscription_id"): r"^sub_[0-9]+$",
-    ("payments", "customer_id"): r"^cus_[0-9]+$",
+    ("customer_accounts", "customer_id"): r"^cus_[0-9]+\z",
+    ("subscriptions", "subscription_id"): r"^sub_[0-9]+\z",
+    ("subscriptions", "customer_id"): r"^cus_[0-9]+\z",
+    ("subscription_items", "subscription_item_id"): r"^si_[0-9]+[a-z]\z",
+    ("subscription_items", "subscription_id"): r"^sub_[0-9]+\z",
+    ("subscription_items", "product_id"): r"^prod_[0-9]+\z",
+    ("products", "product_id"): r"^prod_[0-9]+\z",
+    ("price_tiers", "product_id"): r"^prod_[0-9]+\z",
+    ("usage_records", "subscription_item_id"): r"^si_[0-9]+[a-z]\z",
+    ("payments", "payment_id"): r"^pay_[0-9]+\z",
+    ("payments", "subscription_id"): r"^sub_[0-9]+\z",
+    ("payments", "customer_id"): r"^cus_[0-9]+\z",
 }
 
 CHECKS = [
@@ -35,14 +35,21 @@ CHECKS = [
 ]
 
 
+# Rows as JSON keep all their columns, and times all their decimals.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
 def _tag(df: DataFrame, check: str, table: str) -> DataFrame:
     return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("row_json"))
 
 
 def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose ``key`` has no match in ``parent`` (a NULL key has none)."""
-    keys = parent.select(F.col(parent_key).alias("_k")).distinct()
+    # The parent's keys stay as they are: grouping them first would tie the join to that
+    # grouping, and adaptive execution could no longer split a key with very many rows.
+    keys = parent.select(F.col(parent_key).alias("_k"))
     return child.join(keys, child[key] == keys["_k"], "left_anti")
 
 
@@ -93,5 +100,3 @@ def key_orphan_checks(quarantine: DataFrame) -> DataFrame:
     counts = quarantine.groupBy("check_name").agg(F.count(F.lit(1)).alias("violating_rows"))
     return names.join(counts, "check_name", "left").select(
         "check_name", F.coalesce(F.col("violating_rows"), F.lit(0)).cast("long").alias("violating_rows"))
-
-

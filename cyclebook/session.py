@@ -38,16 +38,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder); the jobs never pick a machine-local folder on their own.
+    folder). A session that names none, such as a local one, uses its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/cyclebook/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    """The folder of a named result table, the same for every run."""
+    return f"{checkpoint_root(spark)}/cyclebook/tables/{name}"

@@ -18,7 +18,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -27,16 +26,24 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for a quoted empty field while a file is read, which tells it from a missing one.
+EMPTY = "\u0000empty\u0000"
+# Only names are free text that may hold line breaks; files of the other tables can be split.
+FREE_TEXT_TABLES = {"customer_accounts"}
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write one export as CSV files under ``path``."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one export written as CSV, with the declared schema of table ``name``."""
-    return (spark.read.schema(RAW_SCHEMAS[name]).options(**CSV_OPTIONS)
-            .option("mode", "FAILFAST").option("multiLine", "true")
+    rows = (spark.read.schema(RAW_SCHEMAS[name]).options(**CSV_OPTIONS, emptyValue=EMPTY)
+            .option("mode", "FAILFAST").option("multiLine", str(name in FREE_TEXT_TABLES).lower())
             .option("enforceSchema", "false").csv(path))
+    return rows.select(*[F.when(F.col(c) != EMPTY, F.col(c)).when(F.col(c) == EMPTY, "").alias(c) if t == "string" else F.col(c)
+                         for c, t in rows.dtypes])
 
 
 def read_csv_tables(spark: SparkSession, folder: str) -> RawTables:

@@ -63,10 +63,9 @@ class VersionedTable:
         rows = self.spark.read.json(f"{cur}/_commit").collect()
         return {b for r in rows for b in (r["batches"] or [])}
 
-    def commit(self, df: DataFrame, batches: set[str] | None = None, sort_within: list[str] | None = None,
-               extras: dict[str, DataFrame] | None = None) -> str:
+    def write(self, df: DataFrame, sort_within: list[str] | None = None, extras: dict[str, DataFrame] | None = None) -> str:
         """Write ``df`` (and any ``extras``, each under its own name) as the next version
-        and mark it committed with ``batches``; all parts become current together."""
+        without making it current; returns its folder."""
         versions = self._committed()
         n = versions[-1][0] + 1 if versions else 1
         folder = f"{self.root}/v={n}-{uuid.uuid4().hex[:12]}"
@@ -74,6 +73,16 @@ class VersionedTable:
         out.write.mode("errorifexists").parquet(f"{folder}/data")
         for part, extra in (extras or {}).items():
             extra.write.mode("errorifexists").parquet(f"{folder}/{part}")
+        return folder
+
+    def publish(self, folder: str, batches: set[str] | None = None) -> None:
+        """Make a written version current, recording ``batches`` as merged into it."""
         marker = self.spark.createDataFrame([(sorted(batches or []),)], "batches array<string>")
         marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/_commit")
+
+    def commit(self, df: DataFrame, batches: set[str] | None = None, sort_within: list[str] | None = None,
+               extras: dict[str, DataFrame] | None = None) -> str:
+        """Write the next version and make it current; all its parts become so together."""
+        folder = self.write(df, sort_within, extras)
+        self.publish(folder, batches)
         return folder

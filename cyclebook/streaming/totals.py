@@ -4,20 +4,24 @@ Rows arrive as files; each micro-batch updates the aggregation state kept in the
 checkpoint, and the complete totals are committed as a new version of the output table
 (``VersionedTable``) after every batch; readers see the latest committed totals.
 No watermark is set: an event that arrives late still counts in its own day or cycle,
-so state holds one row per key (item-cycle, item-day or account), which is the size of
-the result itself. The checkpoint records which files each batch consumed, so after a
-stop and restart every row is counted exactly once; a replayed batch whose totals were
-already committed is not written again.
+so state holds one row per key (item-day or account).
+
+The checkpoint records which files each batch consumed, and each batch writes totals over
+everything consumed so far. A batch that is repeated after a stop therefore writes the
+same totals again, and a stream started anew over an existing output replaces them with
+its own, so every row counts exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cyclebook.functions.dates import billing_cycle_date, month_label
 from cyclebook.functions.money import MONEY_SUM, cents_to_dollars
+from cyclebook.plans.marts import attach_items, fct_usage_monthly, usage_day_totals
 from cyclebook.plans.staging import stg_usage
 from cyclebook.sources.schemas import RAW_SCHEMAS
 from cyclebook.sources.store import VersionedTable
@@ -30,12 +34,10 @@ def _source(spark: SparkSession, name: str, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def _sink(totals: DataFrame, output_path: str, checkpoint_path: str, name: str) -> StreamingQuery:
+def _sink(totals: DataFrame, output_path: str, checkpoint_path: str, name: str,
+          finish: Callable[[DataFrame], DataFrame] = lambda totals: totals) -> StreamingQuery:
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, output_path)
-        epoch = f"epoch-{batch_id}"
-        if epoch not in table.batches():
-            table.commit(batch, {epoch})
+        VersionedTable(batch.sparkSession, output_path).commit(finish(batch))
 
     return (totals.writeStream.outputMode("complete").queryName(name)
             .option("checkpointLocation", checkpoint_path)
@@ -47,15 +49,12 @@ def _sink(totals: DataFrame, output_path: str, checkpoint_path: str, name: str)
 def usage_cycle_totals_stream(spark: SparkSession, usage_path: str, stg_subscription: DataFrame,
                               output_path: str, checkpoint_path: str,
                               files_per_batch: int | None = None) -> StreamingQuery:
-    """Units per known item and billing cycle (``M/YYYY``) as usage files arrive; the
-    item table is static and joined to every micro-batch."""
+    """Units per known item and billing cycle (``M/YYYY``) as usage files arrive. The stream
+    keeps totals per item and day, so events of a busy item are added up before they meet
+    the item table."""
     events = stg_usage(_source(spark, "usage_records", usage_path, files_per_batch))
-    items = stg_subscription.select("subscription_item_id", "subscription_start_date")
-    joined = events.join(items, "subscription_item_id", "inner")
-    cyc = billing_cycle_date(F.col("product_used_at"), F.col("subscription_start_date"))
-    totals = (joined.groupBy("subscription_item_id", month_label(F.month(cyc), F.year(cyc)).alias("billing_month_year"))
-              .agg(F.sum("quantity").cast("long").alias("usage_quantity")))
-    return _sink(totals, output_path, checkpoint_path, "usage_cycle_totals")
+    return _sink(usage_day_totals(events), output_path, checkpoint_path, "usage_cycle_totals",
+                 lambda days: fct_usage_monthly(attach_items(days, stg_subscription)))
 
 
 def usage_daily_totals_stream(spark: SparkSession, usage_path: str, output_path: str, checkpoint_path: str,

@@ -38,7 +38,9 @@ def test_asof_matches_interval_lookup(spark):
     probes = [(k, base + dt.timedelta(days=rng.randrange(-5, 70))) for k in range(6) for _ in range(30)]
     sdf = spark.createDataFrame([(k, d, f"{k}-{d}") for k, d in states], "k int, d date, tag string")
     pdf = spark.createDataFrame(probes, "k int, d date")
-    got = {(r.k, r.d): r.tag for r in asof_carry_forward(pdf, sdf, "k", "d", ["tag"]).collect()}
+    rows = asof_carry_forward(pdf, sdf, "k", "d", ["tag"]).collect()
+    got = {(r.k, r.d): r.tag for r in rows}
+    assert len(rows) == len(probes)
     for k, d in set(probes):
         earlier = [s for (kk, s) in states if kk == k and s <= d]
         assert got[(k, d)] == (f"{k}-{max(earlier)}" if earlier else None)
@@ -55,17 +57,6 @@ def test_report_buckets_and_expansion(spark):
                    (dt.date(2024, 2, 15), dt.date(2024, 3, 15))]
 
 
-def test_bounded_broadcast_respects_limit(spark):
-    from cyclebook.operators.broadcast import bounded_broadcast
-
-    small = spark.range(10)
-    big = spark.range(1000)
-    joined = big.join(bounded_broadcast(small, 100), "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    unhinted = bounded_broadcast(big, 100)
-    assert unhinted is big
-
-
 def test_kept_copies_match_row_numbering(spark):
     import datetime as dt
 

@@ -5,6 +5,7 @@ columns a job needs."""
 import pytest
 
 from cyclebook import jobs
+from cyclebook.plans.model import BillingModel
 
 BATCH_JOBS = [
     "stg_customer", "stg_payment", "stg_product", "stg_subscription", "stg_tier", "stg_usage", "dim_customer",
@@ -47,3 +48,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert len(scans) == 1
     assert "[customer_id" in scans[0] and "payment_id" not in scans[0] and "subscription_id" not in scans[0]
     assert "LessThan(date" in text
+
+
+def usage_scans(df) -> list[str]:
+    return [line for line in plan_text(df).split("\n") if "FileScan parquet" in line and "timestamp#" in line]
+
+
+def test_usage_ledger_reads_usage_once(spark, sf001):
+    assert len(usage_scans(BillingModel.from_folder(spark, sf001).usage_ledger)) == 1
+
+
+def test_balance_report_reads_usage_up_to_the_last_report_date(spark, sf001):
+    scans = usage_scans(BillingModel.from_folder(spark, sf001).report_metrics)
+    assert len(scans) == 1 and "2024-05-15" in scans[0]

@@ -1,18 +1,20 @@
-"""Every job against its reference SQL on randomly generated raw exports with awkward
-values: start days at month ends, NULL, zero and negative quantities, repeated events,
-orphan references, same-day and undated payments, several price bands and NULL prices.
-All ids, names and amounts are made up for the test."""
+"""The ledgers, reports and analyses against the same rules in plain Python, on randomly
+generated raw exports with awkward values: start days at month ends, NULL, zero and
+negative quantities, repeated events, orphan references, same-day and undated payments,
+several price bands and NULL prices. All ids, names and amounts are made up for the test."""
 
 import datetime as dt
 import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cyclebook import jobs
 from cyclebook.sources.schemas import RAW_SCHEMAS
-from tests.compare import assert_same_bag, duck
-from tests.test_reference_sql import ANALYSES, CASES
+from tests.books import Books, total
+from tests.compare import assert_same_bag, bag, duck
+from tests.test_reference_sql import CASES
 
 
 def generate(seed: int) -> dict[str, list[tuple]]:
@@ -54,14 +56,92 @@ def generate(seed: int) -> dict[str, list[tuple]]:
 
 
 @pytest.fixture(scope="module", params=[3, 17])
-def random_dir(request, spark):
+def case(request, spark):
     folder = tempfile.mkdtemp(prefix="cyclebook-random-")
-    for name, rows in generate(request.param).items():
+    raw = generate(request.param)
+    for name, rows in raw.items():
         spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder
+    return folder, Books(raw)
 
 
-@pytest.mark.parametrize("name", sorted({**CASES, **ANALYSES}))
-def test_matches_reference_sql_on_random_tables(spark, random_dir, name):
-    sql = {**CASES, **ANALYSES}[name]
-    assert_same_bag(getattr(jobs, name)(spark, random_dir), duck(random_dir), sql)
+def same(found, expected, *columns):
+    rows = [tuple(r) for r in (found.select(*columns) if columns else found).collect()]
+    got, want = bag(rows), bag(expected)
+    assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_random_tables(spark, case, name):
+    assert_same_bag(getattr(jobs, name)(spark, case[0]), duck(case[0]), CASES[name])
+
+
+LEDGER_PARTS = ["usage_ledger", "usage_by_day", "running_usage_in_cycle", "running_usage_total", "billing_period_rank",
+                "asof_join_payments"]
+
+
+@pytest.mark.parametrize("name", LEDGER_PARTS)
+def test_usage_ledger_and_its_parts(spark, case, name):
+    found = getattr(jobs, name)(spark, case[0])
+    same(found, [tuple(r[c] for c in found.columns) for r in case[1].usage])
+
+
+def test_daily_billable_delta(spark, case):
+    columns = ["subscription_item_id", "product_used_at", "free_reports", "billable_quantity"]
+    same(jobs.daily_billable_delta(spark, case[0]), [tuple(r[c] for c in columns) for r in case[1].usage], *columns)
+
+
+def test_monthly_usage(spark, case):
+    books = case[1]
+    cycles = {}
+    for r in books.usage:
+        cycles.setdefault((r["subscription_item_id"], f"{r['billing_month']}/{r['billing_year']}"), []).append(r["quantity"])
+    expected = [(*key, total(units)) for key, units in cycles.items()]
+    same(jobs.fct_usage_monthly(spark, case[0]), expected)
+    customers = {}
+    for item, label, units in expected:
+        customers.setdefault((books.items[item][1], label), []).append(units)
+    same(jobs.customer_usage_monthly(spark, case[0]), [(*key, total(u), len(u)) for key, u in customers.items()])
+
+
+def test_plan_ledger(spark, case):
+    same(jobs.plan_ledger(spark, case[0]), case[1].plans,
+         "subscription_item_id", "customer_id", "product_id", "billing_date", "unit_cost_dollars")
+
+
+REPORTS = [dt.date(2024, m, 15) for m in (2, 3, 4, 5)]
+
+
+def test_due_usage(spark, case):
+    same(jobs.usage_due_pairs(spark, case[0]),
+         [(d, r["subscription_item_id"], r["product_used_at"]) for d in REPORTS for r in case[1].usage
+          if r["product_used_at"] < d and case[1].is_due(r, d)],
+         "report_date", "subscription_item_id", "product_used_at")
+
+
+def test_balance_report(spark, case):
+    expected = [(d, name, balance, share) for report in REPORTS for d, _, name, balance, share in case[1].balances(report)]
+    same(jobs.balance_report(spark, case[0]), expected)
+
+
+def test_balance_report_of_all_months(spark, case):
+    books = Books(generate_again(case[0], spark), horizon=dt.date(2025, 1, 1))
+    expected = [row for year in (2023, 2024) for month in range(1, 13) for row in books.balances(dt.date(year, month, 15))]
+    same(jobs.balance_report_all_months(spark, case[0]), expected)
+
+
+def generate_again(folder: str, spark) -> dict[str, list[tuple]]:
+    return {name: [tuple(r) for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()] for name in RAW_SCHEMAS}
+
+
+def test_consolidated_ledger_and_aging_agree_with_the_entries(spark, case):
+    days = case[1].entries()
+    found = jobs.consolidated_ledger(spark, case[0])
+    same(found, [(c, d, sum(v for (cc, dd), v in days.items() if cc == c and dd <= d)) for c, d in days],
+         "customer_id", "entry_date", "balance")
+    aging = jobs.receivable_aging(spark, case[0]).withColumn("balance", F.col("total_unpaid") - F.col("credit"))
+    same(aging, [(d, c, sum(v for (cc, dd), v in days.items() if cc == c and dd < d)) for d in REPORTS
+                 for c in {c for c, day in days if day < d}], "report_date", "customer_id", "balance")
+
+
+def test_reconciliation_holds(spark, case):
+    assert jobs.ledger_reconciliation(spark, case[0]).where("not consistent").count() == 0

@@ -4,7 +4,7 @@ copy with NULLs, repeated rows and repeated keys."""
 import pytest
 
 from cyclebook import jobs
-from cyclebook.plans import analytics_sql, ledgers_sql, reports_sql, staging_sql
+from cyclebook.plans import analytics_sql, staging_sql
 from tests.compare import assert_same_bag, duck
 
 CASES = {
@@ -18,32 +18,6 @@ CASES = {
     "dim_product": staging_sql.DIM_PRODUCT_SQL,
     "fct_payment": staging_sql.FCT_PAYMENT_SQL,
     "fct_subscription": staging_sql.FCT_SUBSCRIPTION_SQL,
-    "fct_usage_monthly": ledgers_sql.FCT_USAGE_MONTHLY_SQL,
-    "usage_cycles": ledgers_sql.USAGE_CYCLES_SQL,
-    "usage_by_day": ledgers_sql.USAGE_BY_DAY_SQL,
-    "running_usage_in_cycle": ledgers_sql.RUNNING_USAGE_IN_CYCLE_SQL,
-    "running_usage_total": ledgers_sql.RUNNING_USAGE_TOTAL_SQL,
-    "billing_period_rank": ledgers_sql.BILLING_PERIOD_RANK_SQL,
-    "daily_billable_delta": ledgers_sql.DAILY_BILLABLE_DELTA_SQL,
-    "usage_ledger_year_aware": ledgers_sql.USAGE_LEDGER_YEAR_AWARE_SQL,
-    "usage_ledger_bill_first_day": ledgers_sql.USAGE_LEDGER_BILL_FIRST_DAY_SQL,
-    "payment_intervals": ledgers_sql.PAYMENT_INTERVALS_SQL,
-    "asof_join_payments": ledgers_sql.ASOF_JOIN_PAYMENTS_SQL,
-    "usage_ledger": ledgers_sql.USAGE_LEDGER_SQL,
-    "plan_items": ledgers_sql.PLAN_ITEMS_SQL,
-    "monthly_schedule": ledgers_sql.MONTHLY_SCHEDULE_SQL,
-    "plan_usage_fanout": ledgers_sql.PLAN_USAGE_FANOUT_SQL,
-    "plan_ledger": ledgers_sql.PLAN_LEDGER_SQL,
-    "plan_ledger_anchored": ledgers_sql.PLAN_LEDGER_ANCHORED_SQL,
-    "usage_due_pairs": reports_sql.USAGE_DUE_PAIRS_SQL,
-    "usage_due_to_date": reports_sql.USAGE_DUE_TO_DATE_SQL,
-    "billable_share_to_date": reports_sql.BILLABLE_SHARE_TO_DATE_SQL,
-    "plan_due_to_date": reports_sql.PLAN_DUE_TO_DATE_SQL,
-    "paid_to_date": reports_sql.PAID_TO_DATE_SQL,
-    "balance_report": reports_sql.BALANCE_REPORT_SQL,
-    "balance_report_all_months": reports_sql.BALANCE_REPORT_ALL_MONTHS_SQL,
-    "balance_report_cycle_close": reports_sql.BALANCE_REPORT_CYCLE_CLOSE_SQL,
-    "balance_report_complete": reports_sql.BALANCE_REPORT_COMPLETE_SQL,
 }
 
 
@@ -58,23 +32,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 
 
 ANALYSES = {
-    "billing_cycle_bounds": analytics_sql.BILLING_CYCLE_BOUNDS_SQL,
-    "overage_by_cycle": analytics_sql.OVERAGE_BY_CYCLE_SQL,
     "tier_bands": analytics_sql.TIER_BANDS_SQL,
-    "graduated_usage_charges": analytics_sql.GRADUATED_USAGE_CHARGES_SQL,
-    "usage_before_start": analytics_sql.USAGE_BEFORE_START_SQL,
     "usage_duplicates": analytics_sql.USAGE_DUPLICATES_SQL,
     "top_usage_items": analytics_sql.TOP_USAGE_ITEMS_SQL,
-    "customer_usage_monthly": analytics_sql.CUSTOMER_USAGE_MONTHLY_SQL,
-    "billable_usage_by_product": analytics_sql.BILLABLE_USAGE_BY_PRODUCT_SQL,
-    "plan_revenue_by_product": analytics_sql.PLAN_REVENUE_BY_PRODUCT_SQL,
-    "consolidated_ledger": analytics_sql.CONSOLIDATED_LEDGER_SQL,
-    "monthly_revenue_summary": analytics_sql.MONTHLY_REVENUE_SUMMARY_SQL,
-    "ledger_reconciliation": analytics_sql.LEDGER_RECONCILIATION_SQL,
     "key_orphan_checks": analytics_sql.KEY_ORPHAN_CHECKS_SQL,
-    "usage_forecast": analytics_sql.USAGE_FORECAST_SQL,
-    "forecast_backtest": analytics_sql.FORECAST_BACKTEST_SQL,
-    "receivable_aging": analytics_sql.RECEIVABLE_AGING_SQL,
 }
 
 

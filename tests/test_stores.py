@@ -1,6 +1,7 @@
 """Stored tables: versioned commits, idempotent merges, incremental ledger upkeep,
 CSV round trips and streaming totals across a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -81,6 +82,14 @@ def test_csv_round_trip_keeps_rows_and_nulls(spark, odd):
         assert same_bag(getattr(loaded, name), df), name
 
 
+def test_csv_keeps_empty_text_apart_from_null(spark):
+    names = ["", None, '"', '""', "a,b", "two\nlines", "\r\n", " x ", "NULL", "\\", 'a"b\\"c', "é中"]
+    rows = [(f"cus_{i}", name) for i, name in enumerate(names)]
+    path = os.path.join(fresh_dir(), "customer_accounts")
+    csv_io.write_csv_table(spark.createDataFrame(rows, "customer_id string, customer_name string"), path)
+    assert sorted(map(tuple, csv_io.read_csv_table(spark, path, "customer_accounts").collect())) == sorted(rows, key=lambda r: r[0])
+
+
 def test_csv_row_that_does_not_parse_fails(spark):
     root = fresh_dir()
     os.makedirs(os.path.join(root, "products"))
@@ -112,6 +121,72 @@ def test_stream_totals_survive_restart(spark, sf001):
     assert same_bag(daily, want)
 
 
+@pytest.mark.parametrize("lost", ["commit", "checkpoint"])
+def test_stream_counts_once_after_an_ill_timed_stop(spark, lost):
+    from cyclebook.sources.schemas import RAW_SCHEMAS
+
+    root = fresh_dir()
+    src, out, ckpt = (os.path.join(root, d) for d in ("in", "totals", "ckpt"))
+    day = dt.datetime(2024, 1, 5)
+
+    def run():
+        run_to_completion(usage_daily_totals_stream(spark, f"{src}/part*", out, ckpt))
+        return {(r.subscription_item_id, r.quantity, r.event_count) for r in VersionedTable(spark, out).read().collect()}
+
+    def deliver(n, rows):
+        spark.createDataFrame(rows, RAW_SCHEMAS["usage_records"]).coalesce(1).write.parquet(f"{src}/part{n}")
+
+    # A busy item next to a quiet one.
+    deliver(0, [("si_7b", day, 1)] * 500 + [("si_8b", day, 2)])
+    assert run() == {("si_7b", 500, 500), ("si_8b", 2, 1)}
+    if lost == "commit":
+        # The totals are stored, but the stream stopped before it noted the batch as done.
+        for name in ("0", ".0.crc"):
+            os.remove(f"{ckpt}/commits/{name}")
+        assert run() == {("si_7b", 500, 500), ("si_8b", 2, 1)}
+    else:
+        ckpt = os.path.join(root, "new")
+    deliver(1, [("si_7b", day, 3)])
+    assert run() == {("si_7b", 503, 501), ("si_8b", 2, 1)}
+
+
+def test_build_that_loses_a_row_changes_nothing(spark, sf001, monkeypatch):
+    from cyclebook.plans import build, ledgers
+
+    raw, out = read_raw_tables(spark, sf001), os.path.join(fresh_dir(), "warehouse")
+    build.full_build(spark, raw, out)
+    before = {name: build.stored_table(spark, out, name).current() for name in build.STORED_TABLES}
+    complete = ledgers.usage_ledger
+
+    def incomplete(*args):
+        rows = complete(*args)
+        lost = rows.where("quantity > 0").select("subscription_item_id", "product_used_at").orderBy("subscription_item_id", "product_used_at").limit(1)
+        return rows.join(lost, ["subscription_item_id", "product_used_at"], "left_anti").select(*rows.columns)
+
+    monkeypatch.setattr(ledgers, "usage_ledger", incomplete)
+    with pytest.raises(AssertionError, match="reconcile"):
+        build.full_build(spark, raw, out)
+    assert before == {name: build.stored_table(spark, out, name).current() for name in build.STORED_TABLES}
+
+
+def test_ledger_job_stores_its_table_in_order(spark, sf001):
+    from cyclebook import jobs
+    from cyclebook.session import table_path
+
+    rows = [tuple(r) for r in jobs.usage_ledger(spark, sf001).select("subscription_item_id", "product_used_at").collect()]
+    assert rows == sorted(rows) and len(rows) > 100
+    assert VersionedTable(spark, table_path(spark, "usage_ledger")).read().count() == len(rows)
+
+
+def test_repeated_delivery_inside_a_batch_counts_once(spark):
+    from cyclebook.sources.schemas import RAW_SCHEMAS
+
+    row = ("pay_1", "sub_1", "cus_1", dt.date(2024, 1, 5), 100)
+    store = incremental.PaymentFactStore(spark, os.path.join(fresh_dir(), "payments"))
+    store.merge("one", spark.createDataFrame([row, row], RAW_SCHEMAS["payments"]))
+    assert store.read().count() == 1
+
+
 def test_full_build_stores_the_jobs_and_reruns_the_same(spark, sf001):
     from cyclebook import jobs
     from cyclebook.plans.build import STORED_TABLES, full_build, stored_table
