@@ -5,10 +5,10 @@ over a ring of positions, and one second permutation, turned by k positions, giv
 k-th coordinate as the smallest value it has there. Bands of coordinates select candidate
 pairs; every link is then confirmed on the full shingle sets.
 
-Documents with the same set are one candidate. Within a band's bucket, documents are first
-compared with one hub. Only documents that are still in different components afterwards
-are compared with each other, so a large group of near copies needs about one comparison
-for each copy, and no link between components is missed.
+Documents with the same set are one candidate. Each document is first compared with one
+hub in the middle of its surroundings, which settles most copies. Buckets whose documents
+then still belong to several groups are compared in full, block by block, so that no link
+between groups is missed and no table of pairs arises.
 
 Null and empty texts have no shingles and no links. Texts shorter than one shingle count
 as a single one. An empty table gives no rows.
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ from .common import stored, text_slices
 from .components import connected_components
 
 RING = 1 << 16
-# Rounds in which every document of a bucket is compared with one other only.
-HUB_ROUNDS = 2
+# Most shingles and documents of a block whose documents are all compared, and columns of
+# shingles looked at together.
+BLOCK_SHINGLES = 400_000
+BLOCK_ROWS = 1_024
+COLUMNS = 2_048
 
 
 @dataclass(frozen=True)
@@ -128,44 +132,74 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * union).select("a", "b")
 
 
+def _links_between_groups(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """One link (a, b) for every two groups of a block that have one.
+
+    Columns stand for shingles, taken a few thousand at a time; the product of the matrix
+    with itself counts what any two documents share.
+    """
+    ids, groups = rows["id"].to_numpy(), rows["group"].to_numpy()
+    sizes = rows["shingles"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(rows)), sizes)
+    _, column, seen = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+    common = seen > 1
+    keep = common[column]
+    owner, column = owner[keep], (np.cumsum(common) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(rows), len(rows)), np.float32)
+    for start in range(0, int(common.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        part = np.zeros((len(rows), COLUMNS), np.float32)
+        part[owner[low:high], column[low:high] - start] = 1
+        shared += part @ part.T
+    union = sizes[:, None] + sizes[None, :] - shared
+    a, b = np.nonzero((100 * shared >= percent * union) & (groups[:, None] < groups[None, :]))
+    found = pd.DataFrame({"a": ids[a], "b": ids[b], "x": groups[a], "y": groups[b]})
+    return found.drop_duplicates(["x", "y"])[["a", "b"]]
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           params: NearDuplicates | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     that links lead to) and ``kept`` (whether that is the document itself)."""
     params = params or NearDuplicates()
+    id_type = docs.schema[id_col].dataType.simpleString()
     rows = stored(docs.select(F.col(id_col).alias("id"), sketch(text_col, params).alias("s")).select("id", "s.*"))
     classes = (rows.filter("n_shingles > 0").groupBy("digest")
                .agg(F.min("id").alias("class"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
 
     keys = classes.select(F.col("class").alias("id"), "size", F.explode("bands").alias("band"))
-    crowded = keys.groupBy("band").count().filter("count > 1").select("band")
+    crowded = keys.groupBy("band").count().filter("count > 1")
     buckets = stored(keys.join(crowded, "band"))
+    # Documents with the most neighbours lie in the middle of their group.
+    middle = buckets.groupBy("id").agg(F.sum("count").alias("near"))
+    buckets = stored(buckets.drop("count").join(middle, "id"))
     members = buckets.select("id").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(members, "id", "left_semi")
     sets = stored(texts.select("id", shingle_set("text", params.words).alias("shingles")))
 
-    groups = None
-    for turn in range(HUB_ROUNDS + 1):
-        placed = buckets.withColumn("group", F.col("id"))
-        if groups is not None:
-            placed = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                      .select("id", "size", "band", F.coalesce("component", "id").alias("group")))
-        if turn < HUB_ROUNDS:
-            rank = F.struct(F.xxhash64("id", F.lit(turn)), F.col("id"), F.col("group"), F.col("size"))
-            hubs = placed.groupBy("band").agg(F.min(rank).alias("hub"), F.min("group").alias("low"), F.max("group").alias("high"))
-            others = hubs.filter("low <> high").select("band", F.col("hub.id").alias("other"), F.col("hub.group").alias("other_group"),
-                                                       F.col("hub.size").alias("other_size"))
-        else:
-            mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
-            placed = placed.join(mixed.select("band"), "band")
-            others = placed.select("band", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("size").alias("other_size"))
-        close = 100 * F.least("size", "other_size") >= params.percent * F.greatest("size", "other_size")
-        pairs = (placed.join(others, "band").filter((F.col("group") != F.col("other_group")) & close)
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        links = _linked(pairs, sets, params.percent)
-        if groups is not None:
-            links = links.unionByName(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))
-        groups = connected_components(links)
+    # First, each document meets one hub: of the most central documents of its buckets, the
+    # one that most of its bands agree on.
+    hubs = buckets.groupBy("band").agg(F.max(F.struct("near", "id", "size")).alias("hub")).select("band", "hub.id", "hub.size")
+    close = 100 * F.least("size", "hub_size") >= params.percent * F.greatest("size", "hub_size")
+    pairs = (buckets.join(hubs.toDF("band", "hub", "hub_size"), "band").filter((F.col("id") != F.col("hub")) & close)
+             .groupBy("id", "hub").count().groupBy("id").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub")))
+    groups = connected_components(_linked(pairs.toDF("a", "b"), sets, params.percent))
+
+    # Then all documents of buckets that still hold several groups meet each other, in blocks.
+    placed = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", "size", "band", F.coalesce("component", "id").alias("group")))
+    blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_ROWS)).cast("int")
+    mixed = (placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), blocks.alias("blocks"))
+             .filter("low <> high").select("band", "blocks"))
+    met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (placed.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("met", met)
+             .select("id", "group", "band", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j")))
+    links = (cells.join(sets, "id").groupBy("band", "i", "j")
+             .applyInPandas(lambda rows: _links_between_groups(rows, params.percent), f"a {id_type}, b {id_type}"))
+    tied = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(links.unionByName(tied))
 
     by_class = classes.select("digest", "class")
     return (rows.select("id", "n_shingles", "digest").join(by_class, "digest", "left")

@@ -42,9 +42,10 @@ def edited(rng, words, n):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("hub_rounds", [0, 2])
-def test_groups_equal_brute_force(spark, monkeypatch, hub_rounds):
-    monkeypatch.setattr(near_dedup, "HUB_ROUNDS", hub_rounds)
+@pytest.mark.parametrize("block_rows", [5, 1024])
+def test_groups_equal_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(near_dedup, "COLUMNS", 100)
     rng = random.Random(3)
     texts = ["", None, " \n", "One two", "one  two", "one two three", "ONE two three", "É two three", "é two three", "one"]
     for _ in range(12):
