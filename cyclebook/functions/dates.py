@@ -32,6 +32,13 @@ def anchored_day(year: Column, month: Column, start_day: Column) -> Column:
     return F.make_date(year, month, F.least(start_day, F.dayofmonth(F.last_day(first))))
 
 
+def billing_cycle_start(year: Column, month: Column, started_on: Column | str) -> Column:
+    """First day of the billing cycle that ``billing_cycle_date`` labels ``month/year``: the
+    start day, or the first of the following month where the month is too short for it."""
+    first = F.make_date(year, month, F.lit(1))
+    return F.least(F.date_add(first, F.dayofmonth(_c(started_on)) - 1), F.add_months(first, 1))
+
+
 def cycle_bounds(year: Column, month: Column, started_on: Column | str) -> tuple[Column, Column]:
     """First and last calendar day of billing cycle ``month/year`` of a subscription.
 

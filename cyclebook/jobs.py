@@ -9,9 +9,11 @@ incremental merges) live in ``cyclebook.plans.build``, ``cyclebook.sources.csv``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclebook.config import ALL_MONTHS, BillingParams
-from cyclebook.plans import analytics, ledgers, quality, reports
+from cyclebook.functions.ids import CUSTOMER, id_to_int
+from cyclebook.plans import analytics, invoices, ledgers, quality, reports
 from cyclebook.plans.model import BillingModel
 from cyclebook.session import scratch_path, table_path
 from cyclebook.sources.store import VersionedTable
@@ -299,6 +301,46 @@ def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.receivable_aging(m.plan_ledger, m.report_metrics, m.fct_payment, m.params)
 
 
+# invoices, revenue and balances, with plan charges scheduled to the start of 2025
+def _invoice_lines(m: BillingModel) -> DataFrame:
+    return invoices.customer_invoices(ledgers.anchored_charges(m.plan_items, m.params),
+                                      analytics.cycle_charges(m.usage_by_day, m.dim_product), m.params)
+
+
+def customer_invoices(spark: SparkSession, folder: str, months: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Bill the given (year, month) pairs, or all, and return the stored invoice lines."""
+    table = VersionedTable(spark, table_path(spark, "customer_invoices"))
+    invoices.bill_months(table, _invoice_lines(_model(spark, folder, ALL_MONTHS)), months)
+    return table.read()
+
+
+def invoice_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder, ALL_MONTHS)
+    return invoices.invoice_settlement(_invoice_lines(m), m.fct_payment)
+
+
+def plan_revenue_recognition(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder, ALL_MONTHS)
+    return invoices.plan_revenue_recognition(ledgers.anchored_charges(m.plan_items, m.params))
+
+
+def customer_balance_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder, ALL_MONTHS)
+    return invoices.customer_balance_timeline(analytics.ledger_entries(m.plan_ledger, m.usage_metrics, m.fct_payment), m.params)
+
+
+def paying_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder, ALL_MONTHS)
+    first = m.raw.subscriptions.groupBy(id_to_int("customer_id", CUSTOMER).alias("customer_id")).agg(F.min("subscription_date").alias("started_on"))
+    return invoices.paying_customer_cohorts(first, m.fct_payment, m.params)
+
+
+def plan_overbilling_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    once = ledgers.plan_ledger(m.plan_items, m.fct_usage_monthly.limit(0), m.params)
+    return invoices.plan_overbilling_by_product(m.plan_ledger, once, ledgers.plan_ledger_anchored(m.plan_items, m.params))
+
+
 # stored results and streams; outputs go below the session's checkpoint folder
 def full_build(spark: SparkSession, folder: str) -> DataFrame:
     from cyclebook.plans.build import full_build as build

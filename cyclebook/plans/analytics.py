@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
-from cyclebook.functions.dates import billing_cycle_date, cycle_bounds, overage_quantity
+from cyclebook.functions.dates import billing_cycle_date, billing_cycle_start, overage_quantity
 from cyclebook.functions.ids import PRODUCT, id_to_int
 from cyclebook.functions.money import MONEY, MONEY_SUM, cents_to_dollars
 from cyclebook.plans.reports import report_calendar
@@ -30,21 +30,32 @@ def billing_cycle_bounds(usage_by_day: DataFrame) -> DataFrame:
     """First and last calendar day of every billing cycle with usage."""
     cyc = usage_by_day.groupBy(*CYCLE, "subscription_start_date").agg(
         F.count(F.lit(1)).alias("usage_days"))
-    start, end = cycle_bounds(F.col("billing_year"), F.col("billing_month"), F.col("subscription_start_date"))
+    year, month, started_on = F.col("billing_year"), F.col("billing_month"), F.col("subscription_start_date")
+    following = F.add_months(F.make_date(year, month, F.lit(1)), 1)
+    start = billing_cycle_start(year, month, started_on)
+    end = F.date_sub(billing_cycle_start(F.year(following), F.month(following), started_on), 1)
     return cyc.select(*CYCLE, "subscription_start_date", start.alias("cycle_start"), end.alias("cycle_end"),
                       F.col("usage_days").cast("long"))
 
 
-def overage_by_cycle(usage_by_day: DataFrame, dim_product: DataFrame) -> DataFrame:
+def cycle_charges(usage_by_day: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per item and calendar-true billing cycle: units, free allowance, units over it
-    and their charge at the product's unit price. Each cycle's allowance is fresh."""
-    cyc = usage_by_day.groupBy(*CYCLE, "customer_id", "product_id").agg(_units().alias("units"))
+    and their charge at the product's unit price, with the subscription's start date.
+    Each cycle's allowance is fresh."""
+    cyc = usage_by_day.groupBy(*CYCLE, "customer_id", "product_id").agg(
+        _units().alias("units"), F.min("subscription_start_date").alias("subscription_start_date"))
     prod = dim_product.select("product_id", F.col("max_billing_amount").alias("allowance"), "unit_cost_dollars")
     df = cyc.join(prod, "product_id", "left")
     billable = F.when(F.col("units") > F.col("allowance"), F.col("units") - F.col("allowance")).otherwise(0)
     df = df.withColumn("billable_units", billable.cast("long"))
     return df.select(*CYCLE, "customer_id", "product_id", "units", "allowance", "billable_units",
-                     (F.col("billable_units") * F.col("unit_cost_dollars")).cast(MONEY_SUM).alias("usage_charge"))
+                     (F.col("billable_units") * F.col("unit_cost_dollars")).cast(MONEY_SUM).alias("usage_charge"),
+                     "subscription_start_date")
+
+
+def overage_by_cycle(usage_by_day: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units, allowance, overage and charge per item and billing cycle."""
+    return cycle_charges(usage_by_day, dim_product).drop("subscription_start_date")
 
 
 def tier_bands(price_tiers: DataFrame) -> DataFrame:

@@ -207,11 +207,12 @@ def plan_ledger(plan_items_df: DataFrame, fct_usage_monthly: DataFrame,
         F.month("billing_date").alias("billing_month"), F.year("billing_date").alias("billing_year"))
 
 
-def plan_ledger_anchored(plan_items_df: DataFrame, params: BillingParams = BillingParams()) -> DataFrame:
+def anchored_charges(plan_items_df: DataFrame, params: BillingParams = BillingParams()) -> DataFrame:
     """Plan charges anchored on the start date: charge k falls k periods after the
     start (clamped to month end, computed from the start, not the previous charge).
     A period is interval_count months (1 when not above 1), times 12 for 'year'
-    plans. Each item is charged once per period, without usage duplication."""
+    plans. Each item is charged once per period, without usage duplication.
+    ``next_billing_date`` is the following charge's date, whatever the horizon."""
     c = F.col("interval_count")
     step = (F.when(c > 1, c).otherwise(F.lit(1))
             * F.when(F.col("interval_type") == "year", F.lit(12)).otherwise(F.lit(1))).cast("int")
@@ -222,4 +223,10 @@ def plan_ledger_anchored(plan_items_df: DataFrame, params: BillingParams = Billi
     out = out.withColumn("billing_date", F.add_months(start, F.col("_k") * F.col("_step")))
     out = out.where((F.col("_k") == 0) | (F.col("billing_date") < F.lit(params.plan_horizon)))
     return out.select(ITEM, "customer_id", "product_id", (F.col("_k") + 1).cast("int").alias("charge_number"),
-                      "billing_date", "unit_cost_dollars")
+                      "billing_date", "unit_cost_dollars",
+                      F.add_months(start, (F.col("_k") + 1) * F.col("_step")).alias("next_billing_date"))
+
+
+def plan_ledger_anchored(plan_items_df: DataFrame, params: BillingParams = BillingParams()) -> DataFrame:
+    """The anchored plan charges, one row each."""
+    return anchored_charges(plan_items_df, params).drop("next_billing_date")

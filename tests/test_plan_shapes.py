@@ -19,7 +19,8 @@ BATCH_JOBS = [
     "graduated_usage_charges", "usage_before_start", "usage_duplicates", "customer_usage_monthly",
     "billable_usage_by_product", "plan_revenue_by_product", "consolidated_ledger", "monthly_revenue_summary",
     "ledger_reconciliation", "key_orphan_checks", "approx_active_items_by_month", "approx_cycle_usage_quantiles",
-    "usage_forecast", "forecast_backtest", "receivable_aging",
+    "usage_forecast", "forecast_backtest", "receivable_aging", "invoice_settlement", "plan_revenue_recognition",
+    "customer_balance_timeline", "plan_overbilling_by_product", "paying_customer_cohorts",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
