@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -70,3 +70,26 @@ def bounded_sample(df: DataFrame, id_col: str, max_rows: int) -> DataFrame:
     if rows <= max_rows:
         return df
     return df.filter(F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(steps)) < steps * max_rows // rows)
+
+
+class Remembered(dict[str, bytes]):
+    """Encodings of strings by string, each made when it is first asked for.
+
+    When ``limit`` strings are kept, those not asked for since the last time are forgotten,
+    so memory stays bounded on any text.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int) -> None:
+        super().__init__()
+        self.encode, self.limit = encode, limit // 2
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.encode(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found

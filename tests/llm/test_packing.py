@@ -2,7 +2,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -17,9 +17,10 @@ PARTS = ["The", "the", " ", "\n", "\t", "'s", "'", "'RE", "İ", "Σ", "ΑΣ", "
 
 
 @settings(max_examples=400, deadline=None)
+@example("A\U00013460")
 @given(st.one_of(st.text(max_size=50), st.lists(st.sampled_from(PARTS), max_size=20).map("".join)))
 def test_ids_equal_the_library(text):
-    assert next(ENCODER.encode([text])).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert ENCODER.encode(text).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=100, deadline=None)
