@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import groupby, pairwise
 from math import inf
 
 import ahocorasick
@@ -31,11 +32,11 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .common import text_slices
+from .common import SLICE_ROWS, Remembered, text_slices
 
 SPACE = "▁"
-CACHED_STRETCHES = 400_000
-CACHED_PAIRS = 400_000
+CACHED_STRETCHES = 600_000
+CACHED_PAIRS = 200_000
 
 
 def _one_replacement_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -45,14 +46,14 @@ def _one_replacement_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("replace-each-byte", _one_replacement_per_byte)
 
 
-class PieceCodec:
-    """Encodes and decodes with the vocabulary of a SentencePiece BPE model."""
+class PieceDecoder:
+    """The vocabulary of a SentencePiece BPE model, and decoding with it."""
 
     def __init__(self, model: bytes) -> None:
         lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = lib.get_piece_size()
         self.score: dict[str, float] = {}
-        self.ids: dict[str, tuple[int, ...]] = {}
+        self.ids: dict[str, int] = {}
         self.byte_ids = [0] * 256
         self.spelling: list[bytes] = [b""] * size
         for i in range(size):
@@ -65,22 +66,38 @@ class PieceCodec:
                 self.spelling[i] = " ⁇ ".encode()
             elif not lib.is_control(i):
                 self.score[piece] = lib.get_score(i)
-                self.ids[piece] = (i,)
+                self.ids[piece] = i
                 self.spelling[i] = piece.replace(SPACE, " ").encode()
         self.control = frozenset(i for i in range(size) if lib.is_control(i))
+        self.word_starts = frozenset(i for p, i in self.ids.items() if p[0] == SPACE)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of a sequence of ids; the space put before the first word goes."""
+        runs = [ids.tolist()]
+        if not self.control.isdisjoint(runs[0]):
+            # A control id has no text, but ends a sequence of bytes.
+            runs = [list(run) for control, run in groupby(runs[0], self.control.__contains__) if not control]
+        text = "".join(b"".join(map(self.spelling.__getitem__, run)).decode("utf-8", "replace-each-byte") for run in runs)
+        return text[1:] if runs and runs[0] and runs[0][0] in self.word_starts else text
+
+
+class PieceCodec(PieceDecoder):
+    """Encodes and decodes with the vocabulary of a SentencePiece BPE model."""
+
+    def __init__(self, model: bytes) -> None:
+        super().__init__(model)
         self.automaton = ahocorasick.Automaton()
         for piece in self.score:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.stretch = self._stretch_pattern()
+        self.cut = self._stretch_pattern().findall
         self.pairs: dict[tuple[str, str], bool] = {}
         self.widest = max(map(len, self.score))
         # Pieces that merging their own characters gives; no other can be part of an encoding.
         self.reachable = {p for p in self.score if len(self._merged(p)) == 1}
         self.edges: tuple[dict, dict] = ({}, {})
         self.joined = {p[i:i + 2] for p in self.score for i in range(len(p) - 1)}
-        self.word_starts = frozenset(i[0] for p, i in self.ids.items() if p[0] == SPACE)
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.stretches = Remembered(self._stretch, CACHED_STRETCHES)
 
     def _stretch_pattern(self) -> re.Pattern[str]:
         """Cuts where no piece reaches across: before a space mark after other text, and
@@ -182,43 +199,30 @@ class PieceCodec:
                     length -= 1
         return tokens
 
-    def _stretch_ids(self, stretch: str) -> tuple[int, ...]:
+    def _stretch(self, stretch: str) -> bytes:
         """Ids of a stretch, cut further where two characters stand together in no piece."""
-        joined, cache = self.joined, self.cache
-        cuts = [i for i in range(1, len(stretch)) if stretch[i - 1:i + 1] not in joined]
-        ids: list[int] = []
-        for start, end in zip([0, *cuts], [*cuts, len(stretch)], strict=True):
-            part = stretch[start:end]
-            known = cache.get(part)
-            if known is None:
-                known = cache[part] = tuple(chain.from_iterable(
-                    self.ids.get(piece) or [self.byte_ids[b] for b in piece.encode()] for piece in self._pieces(part)))
-            ids.extend(known)
-        return tuple(ids)
+        cuts = [i for i in range(1, len(stretch)) if stretch[i - 1:i + 1] not in self.joined]
+        if cuts:
+            return b"".join(self.stretches[stretch[a:b]] for a, b in pairwise([0, *cuts, len(stretch)]))
+        ids = array("i")
+        for piece in self._pieces(stretch):
+            if piece in self.ids:
+                ids.append(self.ids[piece])
+            else:
+                ids.extend(self.byte_ids[b] for b in piece.encode())
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without begin or end ids."""
         if not text:
             return np.empty(0, np.int32)
-        stretches = self.stretch.findall(SPACE + text.replace(" ", SPACE))
-        cache = self.cache
-        try:
-            return np.fromiter(chain.from_iterable(map(cache.__getitem__, stretches)), np.int32)
-        except KeyError:
-            pass
-        if len(cache) >= CACHED_STRETCHES:
-            cache.clear()
-        for s in stretches:
-            if s not in cache:
-                cache[s] = self._stretch_ids(s)
-        return np.fromiter(chain.from_iterable(map(cache.__getitem__, stretches)), np.int32)
+        stretches = self.cut(SPACE + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join(map(self.stretches.__getitem__, stretches)), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of a sequence of ids; the space put before the first word goes."""
-        ids = ids.tolist()
-        text = b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace-each-byte")
-        first = next((i for i in ids if i not in self.control), None)
-        return text[1:] if first in self.word_starts else text
+
+@lru_cache(maxsize=2)
+def _decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
 
 
 @lru_cache(maxsize=2)
@@ -232,10 +236,10 @@ def encode(text: str | Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
-        for batch in batches:
-            encoded = [codec.encode(t) for texts in text_slices(batch) for t in texts]
+        for texts in (texts for batch in batches for texts in text_slices(batch)):
+            encoded = [codec.encode(t) for t in texts]
             ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(encoded) if encoded else np.empty(0, np.int32))
+            yield pa.ListArray.from_arrays(ends, np.concatenate(encoded))
 
     return ids_of(text)
 
@@ -245,9 +249,9 @@ def decode(ids: str | Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(model)
-        for batch in batches:
-            yield pa.array((codec.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in batch),
+        decoder = _decoder(model)
+        for some in (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS)):
+            yield pa.array((decoder.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in some),
                            pa.string())
 
     return text_of(ids)
