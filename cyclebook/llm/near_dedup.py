@@ -153,10 +153,15 @@ def _links_between_groups(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         part = np.zeros((len(rows), COLUMNS), np.float32)
         part[owner[low:high], column[low:high] - start] = 1
         shared += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - shared
-    a, b = np.nonzero((100 * shared >= percent * union) & (groups[:, None] < groups[None, :]))
-    found = pd.DataFrame({"a": ids[a], "b": ids[b], "x": groups[a], "y": groups[b]})
-    return found.drop_duplicates(["x", "y"])[["a", "b"]]
+    found = pd.DataFrame({"a": ids[:0], "b": ids[:0], "x": groups[:0], "y": groups[:0]})
+    for start in range(0, len(rows), 128):
+        some, shared_by_some = slice(start, start + 128), shared[start:start + 128]
+        union = sizes[some, None] + sizes[None, :] - shared_by_some
+        a, b = np.nonzero((100 * shared_by_some >= percent * union) & (groups[some, None] < groups[None, :]))
+        a += start
+        more = pd.DataFrame({"a": ids[a], "b": ids[b], "x": groups[a], "y": groups[b]})
+        found = pd.concat([found, more]).drop_duplicates(["x", "y"])
+    return found[["a", "b"]]
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
