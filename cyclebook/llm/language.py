@@ -6,6 +6,9 @@ over all runs of a text is its profile; the sum of the profiles of known texts o
 language, each scaled to length one, is the language's prototype. A text gets the language
 whose prototype has the largest cosine with its profile.
 
+A text in none of the known languages is still a little like one of them. What known texts
+of its length score at least tells it from a text that is in one.
+
 Null texts and texts without a letter have no language (``und``, score 0). Without any
 known text all texts are ``und``. Of equally close languages the first by name is taken.
 """
@@ -28,6 +31,8 @@ UNKNOWN = "und"
 SYMBOLS = 64
 # Trigram vectors made at a time; bounds the memory of texts with many scripts.
 BLOCK = 4096
+# Lengths of texts are told apart by powers of two.
+LENGTHS = 32
 
 
 @lru_cache(maxsize=1)
@@ -135,3 +140,25 @@ def learn_languages(known: DataFrame, id_col: str = "doc_id", text_col: str = "t
     prototypes = np.array([totals[lang] for lang in languages])
     prototypes /= np.linalg.norm(prototypes, axis=1, keepdims=True)
     return LanguageModel(languages, prototypes.astype(np.float32), seed)
+
+
+def _length_class(text: Column) -> Column:
+    return F.least(F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))), F.lit(LENGTHS - 1)).cast("int")
+
+
+def least_score(model: LanguageModel, known: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                max_texts: int = 20_000) -> Column:
+    """The score that a text of ``text_col`` needs to count as written in a known language.
+
+    It lies a tenth below the lowest score of known texts of about the same length; one in a
+    thousand of them may score less, so that a few wrongly labelled ones don't matter. A
+    length that no known text has takes the value of the next shorter one.
+    """
+    texts = bounded_sample(known.filter(F.col(lang_col).isNotNull()), id_col, max_texts)
+    scored = texts.select(_length_class(F.col(text_col)).alias("length"), model.predict(text_col).alias("found"))
+    lowest = F.expr("percentile_disc(0.001) WITHIN GROUP (ORDER BY found.score)").alias("score")
+    found = {r.length: r.score for r in scored.filter(F.col("found.lang") != UNKNOWN).groupBy("length").agg(lowest).collect()}
+    least = [0.0]
+    for length in range(LENGTHS):
+        least.append(0.9 * found[length] if length in found else least[-1])
+    return F.element_at(F.array(*map(F.lit, least[1:])), _length_class(F.col(text_col)) + 1)
