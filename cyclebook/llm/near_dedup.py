@@ -17,6 +17,7 @@ as a single one. An empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,22 +37,29 @@ RING = 1 << 16
 BLOCK_SHINGLES = 400_000
 BLOCK_ROWS = 1_024
 COLUMNS = 2_048
+# Probability that two documents at exactly the threshold share no band.
+MISSED = 2.5e-7
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """What counts as a link: ``percent`` of the union of two sets must be shared.
 
-    With the defaults, two documents at exactly the threshold share no band with a
-    probability below one in a million.
+    There are as many bands as it takes for two documents at exactly the threshold to share
+    none with a probability below one in a million. Fewer ``rows`` in a band need fewer bands,
+    but let more pairs below the threshold be compared.
     """
 
     words: int = 3
     percent: int = 85
-    bands: int = 48
     rows: int = 8
     seed: int = 7
 
+    @property
+    def bands(self) -> int:
+        agree = (self.percent / 100) ** self.rows
+        return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
 
 def shingles(text: str, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``words`` words, A-Z in lower case."""

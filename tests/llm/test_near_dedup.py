@@ -64,6 +64,12 @@ def test_groups_equal_brute_force(spark, monkeypatch, block_rows):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, _, stays) in brute_force(rows).items() if stays}
 
 
+@pytest.mark.parametrize(("percent", "rows"), [(85, 8), (80, 8), (80, 6), (50, 4), (100, 8)])
+def test_pairs_at_the_threshold_share_a_band(percent, rows):
+    params = NearDuplicates(percent=percent, rows=rows)
+    assert (1 - (percent / 100) ** rows) ** params.bands < 1e-6
+
+
 def test_signature_coordinates_agree_as_often_as_sets_overlap():
     first, turns = near_dedup._rings(NearDuplicates())
     a, b = (near_dedup.shingles(" ".join(f"w{i}" for i in range(s, s + 2_000)), 3) for s in (0, 500))
