@@ -64,6 +64,29 @@ def remainder(id_col: str | Column, parts: int) -> Column:
     return F.crc32(F.coalesce(col.cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def _told_apart(docs: DataFrame, id_col: str, text_col: str, row_col: str) -> DataFrame:
+    """One of the rows that agree in id and text, numbered in the order of the ids."""
+    digest = F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+    keys = docs.select(F.col(id_col).alias("_id"), digest.alias("_digest")).distinct().orderBy("_id", "_digest")
+    keys = stored(keys.withColumn(row_col, F.monotonically_increasing_id()))
+    same = docs[id_col].eqNullSafe(keys["_id"]) & (digest == keys["_digest"])
+    return stored(docs.join(keys, same).drop("_id", "_digest").dropDuplicates([row_col]))
+
+
+def drop_by_group(docs: DataFrame, id_col: str, text_col: str, groups: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows that ``groups`` keeps, with all their columns.
+
+    ``groups`` gets the documents and the name of their id column, and gives ``doc_id`` and
+    ``kept``. Where ids repeat it works on numbered rows instead: of rows that agree in id
+    and text one stays, and different texts with the same id are documents of their own.
+    """
+    columns = docs.columns
+    if not docs.groupBy(id_col).count().filter("count > 1").isEmpty():
+        docs, id_col = _told_apart(docs, id_col, text_col, "_row"), "_row"
+    gone = groups(docs, id_col).filter("not kept").select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti").select(*columns)
+
+
 def bounded_sample(df: DataFrame, id_col: str, max_rows: int) -> DataFrame:
     """All rows, or about ``max_rows`` of them chosen by a hash of their id if there are more."""
     rows, steps = df.count(), 1 << 30

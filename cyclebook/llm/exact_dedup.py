@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import drop_by_group, stored
 
 WHITE_SPACE = " \t\n\v\f\r"
 # Shares into which the texts of one hash are dealt for the comparison.
@@ -71,6 +71,5 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    gone = exact_groups(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    """The documents that stay, with all their columns; ids may repeat."""
+    return drop_by_group(docs, id_col, text_col, lambda rows, key: exact_groups(rows, key, text_col))

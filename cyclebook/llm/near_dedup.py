@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from .common import stored, text_slices
+from .common import drop_by_group, stored, text_slices
 from .components import connected_components
 
 RING = 1 << 16
@@ -223,6 +223,5 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          params: NearDuplicates | None = None) -> DataFrame:
-    """One document of each group, with all its columns."""
-    gone = near_duplicate_groups(docs, id_col, text_col, params).filter("not kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    """One document of each group, with all its columns; ids may repeat."""
+    return drop_by_group(docs, id_col, text_col, lambda rows, key: near_duplicate_groups(rows, key, text_col, params))
