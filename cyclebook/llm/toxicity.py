@@ -97,7 +97,7 @@ class ToxicityModel:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                   bits: int = 20, epochs: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0,
+                   bits: int = 20, epochs: int = 4, alpha: float = 2.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0,
                    max_labelled: int = 20_000) -> ToxicityModel:
     """A model from documents labelled 0 or 1.
 
