@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Texts turned into Python strings at a time, so that memory follows the length of a few
@@ -58,6 +58,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """The rows with their place in an order, from 1. Each task sorts and numbers a range of
+    rows; the rows of the ranges before it are added."""
+    placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    # The number holds the partition above its 33 lowest bits, and the row in it below.
+    part, at = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    before = F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    # One row a partition.
+    starts = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("n")).select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(starts), part == starts["_part"]).select(*df.columns, (F.col("_before") + at + 1).alias(name))
+
+
 def remainder(id_col: str | Column, parts: int) -> Column:
     """crc32 of the id written as text, modulo ``parts``: a fixed split of the rows."""
     col = F.col(id_col) if isinstance(id_col, str) else id_col
