@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def text_slices(texts: pa.Array) -> Iterator[list[str]]:
         yield [t or "" for t in texts.slice(start, SLICE_ROWS).to_pylist()]
 
 
+def sized_slices(texts: pa.Array, max_bytes: int) -> Iterator[list[str]]:
+    """The texts of an Arrow array in lists of at most ``max_bytes``, or of one longer text."""
+    ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64), 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")))
+        yield [t or "" for t in texts.slice(start, stop - start).to_pylist()]
+        start = stop
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder the session names in ``spark.checkpoint.dir``, which all machines share;
     where none is named (a local session), one in the warehouse."""

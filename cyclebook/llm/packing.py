@@ -16,75 +16,22 @@ with the same id are packed as documents of their own.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from .common import Remembered, stored, text_slices
+from .common import sized_slices, stored
+from .word_encoder import WordEncoder
 
-CACHED_WORDS = 400_000
 END_ID = 1
-# Byte-level vocabularies write bytes that aren't visible in Latin-1 as the code points from 256 on.
-BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-
-
-class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space and lower-cases.
-
-    The tokenizer cuts texts into letters, single digits and runs of other signs before it
-    looks up tokens, so no token spans white space. Words are encoded one by one, in lower
-    case and without the comma or full stop behind them, and repeated ones are remembered.
-    """
-
-    # Words of letters, digits and plain signs, and their parts. The library cuts others, also
-    # those with an apostrophe, for which it has rules of its own.
-    PLAIN = re.compile(r"[\w!-&(-/:-@\[-`{-~]+")
-    PARTS = re.compile(r"[^\W_]+|[\W_]+")
-    # A comma or full stop that other signs stand before, with which it is one part.
-    RUN = re.compile(r"[,.](?<=[^\w ].|_.) ")
-    # Special tokens and letters whose lower case depends on others or is longer.
-    ODD = ("<|", "Σ", "İ")
-
-    def __init__(self, definition: bytes) -> None:
-        # Spark runs a task for each core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.tokenize = self.tokenizer.model.tokenize
-        self.words = Remembered(self._word, CACHED_WORDS)
-        self.odd_words = Remembered(self._odd_word, CACHED_WORDS // 8)
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word in lower case."""
-        if word.isalpha():
-            if not word.isascii():
-                word = word.encode().decode("latin-1").translate(BYTE_SIGNS)
-            return array("I", [t.id for t in self.tokenize(word)]).tobytes()
-        parts = self.PARTS.findall(word) if self.PLAIN.fullmatch(word) else []
-        return b"".join(map(self.words.__getitem__, parts)) if len(parts) > 1 else self._odd_word(word)
-
-    def _odd_word(self, word: str) -> bytes:
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        text, words = text.replace("\n", " "), self.words
-        if any(o in text for o in self.ODD) or not is_normalized("NFC", text):
-            words = self.odd_words
-        else:
-            text = text.lower()
-            if not self.RUN.search(text):
-                text = text.replace(", ", " , ").replace(". ", " . ")
-        return np.frombuffer(b"".join(map(words.__getitem__, text.split(" "))), np.uint32)
+# Bytes of the texts that a task encodes at a time.
+SLICE_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=2)
@@ -103,9 +50,9 @@ def token_pieces(text: str | Column, definition: bytes, capacity: int = 4096) ->
         encoder = _encoder(definition)
         for batch in batches:
             counts, lengths, sums = [0], [], []
-            for texts in text_slices(batch):
-                for text in texts:
-                    ids = np.append(encoder.encode(text), np.array([END_ID], "<u4"))
+            for texts in sized_slices(batch, SLICE_BYTES):
+                for ids in encoder.encode_all(texts):
+                    ids = np.append(ids, np.array([END_ID], "<u4"))
                     for start in range(0, len(ids), capacity):
                         piece = ids[start:start + capacity]
                         lengths.append(len(piece))

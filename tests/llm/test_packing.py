@@ -8,10 +8,11 @@ from tokenizers import Tokenizer
 
 from cyclebook.llm import packing
 from cyclebook.llm.common import tokenizer_file
+from cyclebook.llm.word_encoder import WordEncoder
 
 DEFINITION = tokenizer_file("word_bpe_49k.json")
 LIBRARY = Tokenizer.from_str(DEFINITION.decode())
-ENCODER = packing.WordEncoder(DEFINITION)
+ENCODER = WordEncoder(DEFINITION)
 PARTS = ["The", "the", " ", "\n", "\t", "'s", "'", "'RE", "İ", "Σ", "ΑΣ", "é", "é", "12", "_", ".", "!?", "<|endoftext|>", "<|", "😀", "中文",
          " ", "\x1c", "\x85", "ß", "ing", "́", "​", "½", "Ⅷ"]
 
@@ -23,6 +24,15 @@ def test_ids_equal_the_library(text):
     assert ENCODER.encode(text).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=200, deadline=None)
+@example([])
+@example(["", " ", "a" * 100, "the wordings " * 3])
+@given(st.lists(st.one_of(st.text("abcdeinorst éßñжя,.", max_size=60), st.lists(st.sampled_from(PARTS), max_size=9).map("".join)), max_size=8))
+def test_texts_encoded_together_keep_their_own_ids(texts):
+    found = ENCODER.encode_all(texts)
+    assert [ids.tolist() for ids in found] == [LIBRARY.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 64), min_size=1, max_size=200), st.integers(2, 64), st.integers(64 * 64, 3 * 64 * 64))
 def test_best_fit_keeps_every_limit(lengths, max_documents, max_attention):
