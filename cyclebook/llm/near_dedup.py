@@ -20,6 +20,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,8 @@ from xxhash import xxh3_64_intdigest
 from .common import drop_by_group, stored, text_slices
 from .components import connected_components
 
-RING = 1 << 16
+# Positions of the ring for most sets, and of the one for sets of at least LARGE_SET shingles.
+RING, WIDE_RING, LARGE_SET = 1 << 16, 1 << 22, 1 << 13
 # Most shingles and documents of a block whose documents are all compared, and columns of
 # shingles looked at together.
 BLOCK_SHINGLES = 400_000
@@ -78,40 +80,50 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def _rings(params: NearDuplicates) -> tuple[np.ndarray, np.ndarray]:
-    """The first permutation, and every turn of the second as a row of a view."""
-    rng = np.random.default_rng(params.seed)
-    first, second = rng.permutation(RING), rng.permutation(RING).astype(np.uint16)
-    size = params.bands * params.rows
-    return first, np.lib.stride_tricks.sliding_window_view(np.concatenate([second, second[:size]]), size)
+@lru_cache(maxsize=4)
+def _ring(params: NearDuplicates, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first permutation of a ring, and every turn of the second as a row of a view."""
+    rng, values = np.random.default_rng(params.seed), params.bands * params.rows
+    kind = np.uint16 if size <= 1 << 16 else np.uint32
+    first, second = rng.permutation(size).astype(np.int32), rng.permutation(size).astype(kind)
+    return first, np.lib.stride_tricks.sliding_window_view(np.concatenate([second, second[:values]]), values)
 
 
 def signature(hashes: np.ndarray, first: np.ndarray, turns: np.ndarray) -> np.ndarray:
     """All coordinates of the circulant MinHash of a non-empty set."""
-    places = np.unique(first[hashes & np.uint64(RING - 1)])
+    places = np.unique(first[hashes & np.uint64(len(first) - 1)])
     low = turns[places[:1024]].min(axis=0)
     for start in range(1024, len(places), 1024):
         np.minimum(low, turns[places[start:start + 1024]].min(axis=0), out=low)
     return low
 
 
+def band_keys(hashes: np.ndarray, params: NearDuplicates) -> list[int]:
+    """A key for each band of each ring that the set is put on.
+
+    Large sets would fill a small ring and look alike there, so they go on a wide one. Sets a
+    little smaller than these go on both: whatever a set may be linked with shares a ring with it.
+    """
+    keys = []
+    for wide, size in enumerate((RING, WIDE_RING)):
+        if 100 * len(hashes) >= params.percent * LARGE_SET if wide else len(hashes) < LARGE_SET:
+            rows = signature(hashes, *_ring(params, size)).reshape(params.bands, params.rows)
+            keys += [xxh3_64_intdigest(row.tobytes(), seed=wide * params.bands + i) - (1 << 63) for i, row in enumerate(rows)]
+    return keys
+
+
 def sketch(text: str | Column, params: NearDuplicates) -> Column:
     """Size and 128-bit digest of the shingle set, and a key for each band (null if empty)."""
 
     @F.arrow_udf("struct<n_shingles:bigint,digest:binary,bands:array<bigint>>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        first, turns = _rings(params)
         for batch in batches:
             sizes, digests, bands = [], [], []
             for text in (t for texts in text_slices(batch) for t in texts):
                 found = shingles(text, params.words)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                if len(found):
-                    rows = signature(found, first, turns).reshape(params.bands, params.rows)
-                    bands.append([xxh3_64_intdigest(row.tobytes(), seed=i) - (1 << 63) for i, row in enumerate(rows)])
-                else:
-                    bands.append(None)
+                bands.append(band_keys(found, params) if len(found) else None)
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                                               pa.array(bands, pa.list_(pa.int64()))], ["n_shingles", "digest", "bands"])
 
@@ -180,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = stored(docs.select(F.col(id_col).alias("id"), sketch(text_col, params).alias("s")).select("id", "s.*"))
     classes = (rows.filter("n_shingles > 0").groupBy("digest")
-               .agg(F.min("id").alias("class"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+               .agg(F.min("id").alias("class"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
 
     keys = classes.select(F.col("class").alias("id"), "size", F.explode("bands").alias("band"))
     crowded = keys.groupBy("band").count().filter("count > 1")
@@ -214,10 +226,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tied = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = connected_components(links.unionByName(tied))
 
-    by_class = classes.select("digest", "class")
-    return (rows.select("id", "n_shingles", "digest").join(by_class, "digest", "left")
+    # Stored apart from the grouping, so that the rows of a set with very many copies can be split.
+    copied = stored(classes.filter("copies > 1").select("digest", "class"))
+    return (rows.select("id", "n_shingles", "digest").join(copied, "digest", "left")
+            .select("id", "n_shingles", F.coalesce("class", "id").alias("class"))
             .join(groups.withColumnRenamed("node", "class"), "class", "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "class", "id").alias("component_id"))
+            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "class").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 

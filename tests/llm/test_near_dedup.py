@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -90,3 +91,17 @@ def test_components_equal_union_find(spark, links):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_large_sets_share_bands_only_with_similar_ones():
+    params, rng = NearDuplicates(), np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64)) for n in (300_000, 300_000, 150_000)]
+    keys = [set(near_dedup.band_keys(s, params)) for s in sets]
+    assert not keys[0] & keys[1] and not keys[0] & keys[2] and not keys[1] & keys[2]
+    assert keys[0] & set(near_dedup.band_keys(sets[0][:270_000], params))
+
+
+@pytest.mark.parametrize("size", [8_191, 8_192, 9_000])
+def test_sets_on_both_sides_of_the_large_ones_share_bands(size):
+    hashes = np.random.default_rng(size).integers(0, 1 << 63, size).astype(np.uint64)
+    assert set(near_dedup.band_keys(hashes, NearDuplicates())) & set(near_dedup.band_keys(hashes[:size * 86 // 100], NearDuplicates()))
