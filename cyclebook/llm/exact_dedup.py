@@ -37,9 +37,11 @@ def content_hash(sha256: Column) -> Column:
 def _groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Every row with the id that stays in its group and the group's size."""
     best = F.min(F.struct((-F.col("n_chars")).alias("n"), "doc_id"))
-    groups = rows.groupBy(*keys).agg(best["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
-    return (rows.join(groups, keys)
-            .select("doc_id", "keep_id", "group_size", "text_sha256"))
+    groups = rows.groupBy(*keys).agg(best["doc_id"].alias("keep_id"), F.count("*").alias("group_size")).filter("group_size > 1")
+    # Stored apart from the grouping, so that the rows of a text with very many copies can be split.
+    return (rows.join(stored(groups), keys, "left")
+            .select("doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+                    F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256"))
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
