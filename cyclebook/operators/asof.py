@@ -5,6 +5,9 @@ the two. Instead, state rows and facts are unioned and ordered by date with stat
 first on a tie; each fact takes the last state seen so far. State and fact travel as one
 struct each, so fields always come from the same row. The window is partitioned by key
 and passes over its rows once.
+
+A key with very many facts can be cut into parts, each of which gets a copy of the key's
+states; parts are windows of their own and can run on different machines.
 """
 
 from __future__ import annotations
@@ -13,18 +16,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def asof_carry_forward(facts: DataFrame, states: DataFrame, key: str, date: str,
-                       state_cols: list[str]) -> DataFrame:
+def asof_carry_forward(facts: DataFrame, states: DataFrame, key: str, date: str, state_cols: list[str],
+                       parts: DataFrame | None = None, spread_by: str | None = None) -> DataFrame:
     """Each row of ``facts`` with the ``state_cols`` of the latest ``states`` row of the
     same key dated on or before it (NULLs when there is none).
 
-    ``states`` must hold at most one row per (key, date) and no NULL dates.
+    ``states`` must hold at most one row per (key, date) and no NULL dates. ``parts`` names the
+    keys to cut, with the number of ``parts`` of each; facts are dealt out to them by the column
+    ``spread_by``. It is sent to every machine, so it should name only keys that need it.
     """
     st = states.select(F.col(key).alias("_key"), F.col(date).alias("_date"), F.lit(0).alias("_kind"),
                        F.struct(*state_cols).alias("_state"))
     fa = facts.select(F.col(key).alias("_key"), F.col(date).alias("_date"), F.lit(1).alias("_kind"),
                       F.struct(*facts.columns).alias("_fact"))
-    w = (Window.partitionBy("_key").orderBy("_date", "_kind")
+    window_keys = ["_key"]
+    if parts is not None:
+        cut = F.broadcast(parts.select(F.col(key).alias("_key"), F.col("parts").alias("_parts")))
+        n = F.coalesce("_parts", F.lit(1))
+        st = st.join(cut, "_key", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1))).drop("_parts")
+        own = F.pmod(F.xxhash64(F.col("_fact")[spread_by]), n).cast("int")
+        fa = fa.join(cut, "_key", "left").withColumn("_part", own).drop("_parts")
+        window_keys.append("_part")
+    w = (Window.partitionBy(*window_keys).orderBy("_date", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = (fa.unionByName(st, allowMissingColumns=True)
                .withColumn("_carried", F.last("_state", ignorenulls=True).over(w)))

@@ -88,6 +88,17 @@ def usage_day_totals(stg_usage: DataFrame) -> DataFrame:
                  F.count("quantity").cast("long").alias("quantity_rows")))
 
 
+def shared_day_totals(stg_usage: DataFrame) -> DataFrame:
+    """Item-day totals for plans that need them in several places.
+
+    Observing the totals keeps Spark from trimming each place's columns and rows on its own, so
+    that all of them have the same shuffle, which then runs once.
+    """
+    totals = usage_day_totals(stg_usage)
+    return totals.observe("usage_day_totals", F.count(F.lit(1)).alias("item_days"), F.sum("quantity").alias("units"),
+                          F.sum("quantity_rows").alias("events"))
+
+
 def attach_items(day_totals: DataFrame, stg_subscription: DataFrame) -> DataFrame:
     """Item-days of known items with owner, start date and billing cycle."""
     joined = day_totals.join(stg_subscription, "subscription_item_id", "inner")

@@ -22,22 +22,32 @@ from cyclebook.sources.tables import RawTables, read_raw_tables
 class BillingModel:
     """All jobs over one set of raw exports.
 
-    With ``store_day_totals`` set, usage events are reduced to item-day totals once and
-    stored below the session's checkpoint folder before any job uses them. Jobs that
-    read usage in two branches (the balance reports, the consolidated ledger) then scan
-    the events once instead of twice; on small inputs the write costs more than it saves.
+    Jobs that need usage in one place read the events as they are. Those that need it in several
+    (the balance reports need it for usage charges and for plan charges) are better built from
+    ``one_pass``. With ``store_day_totals`` set, usage is reduced to item-day totals once and
+    stored below the session's checkpoint folder, and all jobs of the model start from that table;
+    this pays when several jobs run over large inputs.
     """
 
-    def __init__(self, raw: RawTables, params: BillingParams = BillingParams(), store_day_totals: bool = False):
+    def __init__(self, raw: RawTables, params: BillingParams = BillingParams(), store_day_totals: bool = False,
+                 share_day_totals: bool = False):
         self.raw = raw
         self.params = params
         self.store_day_totals = store_day_totals
+        self.share_day_totals = share_day_totals
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, params: BillingParams = BillingParams(),
                     store_day_totals: bool = False) -> "BillingModel":
         return cls(read_raw_tables(spark, folder), params, store_day_totals)
 
+    @cached_property
+    def one_pass(self) -> "BillingModel":
+        """The same jobs, each reading usage once for all places that need it."""
+        if self.store_day_totals or self.share_day_totals:
+            return self
+        return BillingModel(self.raw, self.params, share_day_totals=True)
+
     # staging
     @cached_property
     def stg_customer(self) -> DataFrame:
@@ -82,6 +92,8 @@ class BillingModel:
 
     @cached_property
     def usage_day_totals(self) -> DataFrame:
+        if self.share_day_totals:
+            return marts.shared_day_totals(self.stg_usage)
         totals = marts.usage_day_totals(self.stg_usage)
         if not self.store_day_totals:
             return totals
@@ -111,23 +123,35 @@ class BillingModel:
 
     @cached_property
     def usage_ledger(self) -> DataFrame:
-        return ledgers.usage_ledger(self.usage_by_day, self.dim_product, self.fct_payment, self.params)
+        return ledgers.usage_ledger(self.usage_by_day, self.dim_product, self.fct_payment, self.params,
+                                    ledgers.busy_customers(self.stg_subscription))
 
     @cached_property
     def plan_items(self) -> DataFrame:
         return ledgers.plan_items(self.fct_subscription, self.dim_product)
 
+    @cached_property
+    def plan_usage_monthly(self) -> DataFrame:
+        """The monthly usage fact of plan items. Few events are theirs, so where usage isn't
+        reduced already the others are left out before anything is added up."""
+        subscriptions = self.stg_subscription.join(self.plan_items.select(ledgers.ITEM), ledgers.ITEM, "left_semi")
+        if self.store_day_totals or self.share_day_totals:
+            totals = self.usage_day_totals
+        else:
+            totals = marts.usage_day_totals(self.stg_usage.join(subscriptions.select(ledgers.ITEM), ledgers.ITEM, "left_semi"))
+        return marts.fct_usage_monthly(marts.attach_items(totals, subscriptions))
+
     @cached_property
     def plan_ledger(self) -> DataFrame:
-        return ledgers.plan_ledger(self.plan_items, self.fct_usage_monthly, self.params)
+        return ledgers.plan_ledger(self.plan_items, self.plan_usage_monthly, self.params)
 
     # reports (built from the ledger's usage columns; payment state is not needed)
     @cached_property
     def report_metrics(self) -> DataFrame:
         """Usage metrics up to the last report date. No value of a day depends on later
-        days, so later events are left out at the scan."""
+        days, so later events are left out: at the scan, where no other place needs them."""
         last = F.lit(max(self.params.report_dates()))
-        if self.store_day_totals:
+        if self.store_day_totals or self.share_day_totals:
             totals = self.usage_day_totals.where(F.col("product_used_at") < last)
         else:
             totals = marts.usage_day_totals(self.stg_usage.where(F.col("product_used_at") < last))
@@ -139,5 +163,5 @@ class BillingModel:
 
     @cached_property
     def balance_report(self) -> DataFrame:
-        return reports.balance_report(self.report_metrics, self.plan_ledger, self.fct_payment,
-                                      self.dim_customer, self.params)
+        m = self.one_pass
+        return reports.balance_report(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer, m.params)

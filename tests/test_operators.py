@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cyclebook.operators.asof import asof_carry_forward
 from cyclebook.operators.report_dates import ReportCalendar
 from cyclebook.operators.schedule import month_schedule
+from cyclebook.plans import ledgers
 
 
 def step_month(d: dt.date) -> dt.date:
@@ -47,6 +48,31 @@ def test_asof_matches_interval_lookup(spark):
     assert len(got) == len(set(probes))
 
 
+def test_asof_cuts_busy_keys_into_parts(spark):
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    states = spark.createDataFrame([(k, day(n), n) for k in (1, 2) for n in (3, 9, 20)], "k int, d date, tag int")
+    facts = spark.createDataFrame([(k, day(n), f"{k}-{i}") for k in (1, 2, 3) for i in range(20) for n in (0, 3, 12, 30)],
+                                  "k int, d date, item string")
+    busy = spark.createDataFrame([(1, 6)], "k int, parts int")
+    whole = asof_carry_forward(facts, states, "k", "d", ["tag"])
+    cut = asof_carry_forward(facts, states, "k", "d", ["tag"], busy, "item")
+    assert sorted(cut.collect(), key=str) == sorted(whole.collect(), key=str)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = {}
+        for r in asof_carry_forward(facts, states, "k", "d", ["tag"], busy, "item").select("k", "tag", F.spark_partition_id().alias("task")).collect():
+            tasks.setdefault(r.k, set()).add(r.task)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks[1]) > 1 and len(tasks[2]) == len(tasks[3]) == 1
+
+
+def test_busy_customers_are_those_with_many_items(spark, monkeypatch):
+    monkeypatch.setattr(ledgers, "ITEMS_PER_TASK", 3)
+    items = spark.createDataFrame([(c, i) for c, n in ((1, 3), (2, 4), (3, 7)) for i in range(n)], "customer_id int, item int")
+    assert {tuple(r) for r in ledgers.busy_customers(items).collect()} == {(2, 2), (3, 3)}
+
+
 def test_report_buckets_and_expansion(spark):
     cal = ReportCalendar.of([dt.date(2024, 3, 15), dt.date(2024, 2, 15)])
     df = spark.createDataFrame([(dt.date(2024, 2, 14),), (dt.date(2024, 2, 15),), (dt.date(2024, 3, 15),), (None,)],

@@ -62,3 +62,23 @@ def test_usage_ledger_reads_usage_once(spark, sf001):
 def test_balance_report_reads_usage_up_to_the_last_report_date(spark, sf001):
     scans = usage_scans(BillingModel.from_folder(spark, sf001).report_metrics)
     assert len(scans) == 1 and "2024-05-15" in scans[0]
+
+
+def scans_when_run(df) -> list[str]:
+    """Scans of usage in the plan that was run in the end, where shuffles may be shared."""
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    return [line for line in final.split("\n") if "FileScan parquet" in line and "timestamp#" in line]
+
+
+@pytest.mark.parametrize("name", ["balance_report", "balance_report_complete", "receivable_aging", "monthly_revenue_summary"])
+def test_reports_read_usage_once(spark, sf001, name):
+    assert len(scans_when_run(getattr(jobs, name)(spark, sf001))) == 1
+
+
+@pytest.mark.parametrize("name", ["plan_usage_fanout", "plan_due_to_date", "plan_revenue_by_product"])
+def test_plan_jobs_add_up_usage_of_plan_items_only(spark, sf001, name):
+    lines = plan_text(getattr(jobs, name)(spark, sf001)).split("\n")
+    at = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "timestamp#" in line)
+    above = [line for line in reversed(lines[:at]) if "Aggregate" in line or "LeftSemi" in line]
+    assert "LeftSemi" in above[0]

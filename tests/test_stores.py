@@ -3,6 +3,7 @@ CSV round trips and streaming totals across a restart."""
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from cyclebook.plans import incremental
 from cyclebook.plans.model import BillingModel
 from cyclebook.sources import csv as csv_io
-from cyclebook.sources.store import VersionedTable
+from cyclebook.sources.store import CommitConflict, VersionedTable
 from cyclebook.sources.tables import read_raw_tables
-from cyclebook.streaming import run_to_completion, usage_cycle_totals_stream, usage_daily_totals_stream
+from cyclebook.streaming import allowance_alert_stream, run_to_completion, usage_cycle_totals_stream, usage_daily_totals_stream
+from tests.builders import raw_tables
 from tests.compare import bag
 
 
@@ -39,13 +41,103 @@ def test_uncommitted_version_is_ignored(spark):
     root = os.path.join(fresh_dir(), "t")
     t = VersionedTable(spark, root)
     t.commit(spark.range(3), {"a"})
-    # A version whose data was written but whose commit marker never was, as after a stop.
-    spark.range(100).write.parquet(os.path.join(root, "v=2-0123456789ab", "data"))
+    # Written but never published, as after a stop.
+    VersionedTable(spark, root).write(spark.range(100))
     assert t.read().count() == 3 and t.batches() == {"a"}
     t.commit(spark.range(4), {"a", "b"})
     assert t.read().count() == 4
 
 
+def data_files(root) -> dict[str, float]:
+    return {str(f): f.stat().st_mtime_ns for f in pathlib.Path(root).rglob("part-*.parquet")}
+
+
+def test_a_change_leaves_untouched_cells_where_they_are(spark):
+    root = os.path.join(fresh_dir(), "t")
+    t, rows = VersionedTable(spark, root), spark.range(40).withColumn("n", F.lit(0))
+    t.commit(rows, cell=F.col("id") % 4)
+    before = data_files(root)
+    t.commit(rows.where("id % 4 = 1 and id > 9").withColumn("n", F.lit(1)), cell=F.col("id") % 4, touched=["1", "3"])
+    assert {(r.id, r.n) for r in t.read().collect()} == {(i, int(i % 4 == 1)) for i in range(40) if i % 2 == 0 or i % 4 == 1 and i > 9}
+    after = data_files(root)
+    assert before.items() <= after.items() and all("_cell=1" in f for f in after.keys() - before.keys())
+    assert {r.id % 4 for r in t.read(cells=["0", "3"]).collect()} == {0} and t.read(cells=["3"]).columns == ["id", "n"]
+
+
+def test_a_writer_learns_that_another_was_faster(spark):
+    root = os.path.join(fresh_dir(), "t")
+    one, other = VersionedTable(spark, root), VersionedTable(spark, root)
+    one.commit(spark.range(3))
+    late = other.write(spark.range(9))
+    one.commit(spark.range(4))
+    with pytest.raises(CommitConflict):
+        other.publish(late, base=1)
+    assert one.read().count() == 4 and one.current() == 2
+    assert not one._create("versions/2.json", "taken")
+
+
+def test_two_writers_lose_no_payment(spark, monkeypatch):
+    from cyclebook.sources.schemas import RAW_SCHEMAS
+
+    root = os.path.join(fresh_dir(), "payments")
+    rows = [(f"pay_{i}", "sub_1", "cus_1", dt.date(2024, 1, 5), 100) for i in range(6)]
+    batch = lambda a, b: spark.createDataFrame(rows[a:b], RAW_SCHEMAS["payments"])
+    one, other = (incremental.PaymentFactStore(spark, root, per_cell=2) for _ in range(2))
+    one.merge("first", batch(0, 2))
+    publish, turns = VersionedTable.publish, []
+
+    def interrupted(table, *args, **named):
+        # While one writer is about to publish, the other merges a batch of its own.
+        if table is one.table and not turns:
+            turns.append(other.merge("second", batch(2, 4)))
+        return publish(table, *args, **named)
+
+    monkeypatch.setattr(VersionedTable, "publish", interrupted)
+    assert one.merge("third", batch(3, 6)) and turns == [True]
+    assert sorted(r.payment_id for r in one.read().collect()) == list(range(6))
+    assert one.table.batches() == {"first", "second", "third"}
+
+
+def test_only_the_newest_versions_stay_where_asked(spark):
+    root = os.path.join(fresh_dir(), "t")
+    VersionedTable(spark, root).commit(spark.range(1))
+    t = VersionedTable(spark, root, keep=2)
+    for n in range(10):
+        t.commit(spark.range(n))
+    # The last two, and the one of the writer before.
+    assert len({f.split("/data/")[0] for f in data_files(root)}) == 3 and t.read().count() == 9
+
+
+def test_alerts_follow_late_and_corrected_usage_in_any_order(spark):
+    day = lambda n, hour=12: dt.datetime(2024, 3, n, hour)
+    # 10 units are free. Made-up events: late ones, a repeated one, corrections, and one without units.
+    files = [[("si_1b", day(9), 6), ("si_1b", day(12), 6), ("si_2b", day(5), 10)], [("si_1b", day(3), 4), ("si_1b", day(3), None)],
+             [("si_2b", day(5), -1), ("si_3b", day(1), 7)], [("si_3b", day(1), 7), ("si_1b", day(20), -9)]]
+    raw = raw_tables(spark, items=[(f"si_{i}b", "sub_1", "prod_102") for i in (1, 2, 3)], usage=[e for f in files for e in f])
+    expected = {("1b", 2024, 3, 1, 10, dt.date(2024, 3, 9), 7), ("3b", 2024, 3, 1, 10, dt.date(2024, 3, 1), 14)}
+    m = BillingModel(raw)
+    for order in ([0, 1, 2, 3], [3, 2, 1, 0]):
+        root = fresh_dir()
+        for n, i in enumerate(order):
+            spark.createDataFrame(files[i], raw.usage_records.schema).coalesce(1).write.parquet(f"{root}/in/part{n}")
+            run_to_completion(allowance_alert_stream(spark, f"{root}/in/part*", m.stg_subscription, m.dim_product, f"{root}/out", f"{root}/progress"))
+            if order[0] == 0 and n == 0:
+                assert {(r.subscription_item_id, r.reached_on.day) for r in VersionedTable(spark, f"{root}/out").read().collect()} == {("1b", 12), ("2b", 5)}
+        assert {tuple(r) for r in VersionedTable(spark, f"{root}/out").read().collect()} == expected
+
+
+def test_a_stream_job_goes_on_where_it_stopped(spark):
+    from cyclebook import jobs
+
+    folder = fresh_dir()
+    raw = raw_tables(spark, payments=[("pay_1", "sub_1", "cus_1", dt.date(2024, 1, 5), 100)])
+    raw.payments.write.parquet(f"{folder}/payments1.parquet")
+    paid = lambda: [(r.payment_count, int(r.total_paid)) for r in jobs.payment_stream_paid_totals(spark, folder).collect()]
+    assert paid() == [(1, 1)] and paid() == [(1, 1)]
+    raw.payments.write.parquet(f"{folder}/payments2.parquet")
+    assert paid() == [(2, 2)]
+
+
 def test_payment_upsert_is_idempotent(spark, sf001):
     raw = read_raw_tables(spark, sf001)
     store = incremental.PaymentFactStore(spark, os.path.join(fresh_dir(), "fct_payment"))
