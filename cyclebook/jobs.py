@@ -8,14 +8,17 @@ incremental merges) live in ``cyclebook.plans.build``, ``cyclebook.sources.csv``
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclebook import streaming
 from cyclebook.config import ALL_MONTHS, BillingParams
 from cyclebook.functions.ids import CUSTOMER, id_to_int
 from cyclebook.plans import analytics, invoices, ledgers, quality, reports
 from cyclebook.plans.model import BillingModel
-from cyclebook.session import scratch_path, table_path
+from cyclebook.session import table_path
 from cyclebook.sources.store import VersionedTable
 from cyclebook.sources.tables import read_raw_tables
 
@@ -28,8 +31,8 @@ def _stored(name: str, result: DataFrame, order: tuple[str, ...] = ()) -> DataFr
     """Store a result as the current version of its table and return the stored rows."""
     spark = result.sparkSession
     rows = result.repartitionByRange(*order) if order else result
-    folder = VersionedTable(spark, table_path(spark, name)).commit(rows, sort_within=list(order))
-    stored = spark.read.parquet(f"{folder}/data")
+    table = VersionedTable(spark, table_path(spark, name))
+    stored = table.rows(table.commit(rows, sort_within=list(order)))
     return stored.orderBy(*order) if order else stored
 
 
@@ -109,7 +112,7 @@ def payment_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def asof_join_payments(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return ledgers.asof_join_payments(m.usage_by_day, m.fct_payment, m.params)
+    return ledgers.asof_join_payments(m.usage_by_day, m.fct_payment, m.params, ledgers.busy_customers(m.stg_subscription))
 
 
 def usage_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +144,7 @@ def monthly_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_usage_fanout(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return ledgers.plan_usage_fanout(m.plan_items, m.fct_usage_monthly)
+    return ledgers.plan_usage_fanout(m.plan_items, m.plan_usage_monthly)
 
 
 def plan_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,18 +190,18 @@ def balance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_report_cycle_close(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).one_pass
     return reports.balance_report_by_customer(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
                                               m.params, due_rule="cycle_close")
 
 
 def balance_report_complete(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).one_pass
     return reports.balance_report_complete(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer, m.params)
 
 
 def balance_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder, ALL_MONTHS)
+    m = _model(spark, folder, ALL_MONTHS).one_pass
     return reports.balance_report_by_customer(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
                                               m.params)
 
@@ -258,27 +261,27 @@ def plan_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidated_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).one_pass
     return analytics.consolidated_ledger(analytics.ledger_entries(m.plan_ledger, m.usage_metrics, m.fct_payment))
 
 
 def monthly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).one_pass
     return analytics.monthly_revenue_summary(
         analytics.ledger_entries(m.plan_ledger, m.usage_metrics, m.fct_payment))
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).one_pass
     return analytics.ledger_reconciliation(m.stg_usage, m.stg_subscription, m.fct_usage_monthly, m.usage_ledger)
 
 
 def key_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per check; the failing rows are stored as a quarantine table below the
     checkpoint folder, and the counts are read from it."""
-    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
-    quarantine.commit(quality.quarantine_rows(read_raw_tables(spark, folder)))
-    return quality.key_orphan_checks(quarantine.read())
+    quarantine = VersionedTable(spark, table_path(spark, "quarantine"))
+    found = quarantine.commit(quality.quarantine_rows(read_raw_tables(spark, folder)))
+    return quality.key_orphan_checks(quarantine.rows(found))
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +300,7 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _model(spark, folder).one_pass
     return analytics.receivable_aging(m.plan_ledger, m.report_metrics, m.fct_payment, m.params)
 
 
@@ -325,7 +328,7 @@ def plan_revenue_recognition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_balance_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder, ALL_MONTHS)
+    m = _model(spark, folder, ALL_MONTHS).one_pass
     return invoices.customer_balance_timeline(analytics.ledger_entries(m.plan_ledger, m.usage_metrics, m.fct_payment), m.params)
 
 
@@ -337,42 +340,50 @@ def paying_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_overbilling_by_product(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    once = ledgers.plan_ledger(m.plan_items, m.fct_usage_monthly.limit(0), m.params)
+    once = ledgers.plan_ledger(m.plan_items, m.plan_usage_monthly.limit(0), m.params)
     return invoices.plan_overbilling_by_product(m.plan_ledger, once, ledgers.plan_ledger_anchored(m.plan_items, m.params))
 
 
-# stored results and streams; outputs go below the session's checkpoint folder
+# stored results and streams; each has a fixed place below the session's checkpoint folder
 def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table and the report; the tables replace those of the run before, and those that
+    jobs for single tables store."""
     from cyclebook.plans.build import full_build as build
-    return build(spark, read_raw_tables(spark, folder), scratch_path(spark, "full-build"))
+    return build(spark, read_raw_tables(spark, folder), table_path(spark, ""))
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, name)
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    """Where the stream over a folder keeps its results and its progress, so that the next run
+    goes on where this one stops."""
+    root = table_path(spark, f"{name}-{zlib.crc32(folder.encode()):08x}")
     return f"{root}/totals", f"{root}/checkpoint"
 
 
 def usage_stream_cycle_totals(spark: SparkSession, folder: str) -> DataFrame:
-    from cyclebook.streaming import run_to_completion, usage_cycle_totals_stream
-
-    out, ckpt = _stream_paths(spark, "usage-cycle-totals")
+    out, progress = _stream_paths(spark, "usage_cycle_totals", folder)
     m = _model(spark, folder)
-    run_to_completion(usage_cycle_totals_stream(spark, f"{folder}/usage_records*.parquet", m.stg_subscription,
-                                                out, ckpt))
+    streaming.run_to_completion(streaming.usage_cycle_totals_stream(
+        spark, f"{folder}/usage_records*.parquet", m.stg_subscription, out, progress))
     return VersionedTable(spark, out).read()
 
 
 def usage_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    from cyclebook.streaming import run_to_completion, usage_daily_totals_stream
-
-    out, ckpt = _stream_paths(spark, "usage-daily-totals")
-    run_to_completion(usage_daily_totals_stream(spark, f"{folder}/usage_records*.parquet", out, ckpt))
+    out, progress = _stream_paths(spark, "usage_daily_totals", folder)
+    streaming.run_to_completion(streaming.usage_daily_totals_stream(spark, f"{folder}/usage_records*.parquet", out, progress))
     return VersionedTable(spark, out).read()
 
 
 def payment_stream_paid_totals(spark: SparkSession, folder: str) -> DataFrame:
-    from cyclebook.streaming import payment_paid_totals_stream, run_to_completion
+    out, progress = _stream_paths(spark, "payment_paid_totals", folder)
+    streaming.run_to_completion(streaming.payment_paid_totals_stream(spark, f"{folder}/payments*.parquet", out, progress))
+    return VersionedTable(spark, out).read()
+
 
-    out, ckpt = _stream_paths(spark, "payment-paid-totals")
-    run_to_completion(payment_paid_totals_stream(spark, f"{folder}/payments*.parquet", out, ckpt))
+def allowance_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing cycles in which an item's usage reaches its free allowance, kept current as usage
+    arrives; late events and corrections can move or withdraw an alert."""
+    out, progress = _stream_paths(spark, "allowance_alerts", folder)
+    m = _model(spark, folder)
+    streaming.run_to_completion(streaming.allowance_alert_stream(
+        spark, f"{folder}/usage_records*.parquet", m.stg_subscription, m.dim_product, out, progress))
     return VersionedTable(spark, out).read()

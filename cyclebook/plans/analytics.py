@@ -216,6 +216,14 @@ def plan_revenue_by_product(plan_ledger_df: DataFrame) -> DataFrame:
         F.sum("_a").cast(MONEY_SUM).alias("amount"))
 
 
+def allowance_alerts(metrics_year_aware: DataFrame) -> DataFrame:
+    """Billing cycles whose running units reach the free allowance, with the first day on which
+    they do. Later corrections can take a cycle's units below the allowance again."""
+    reached = F.min(F.when(F.col("rolling_sum_quantity_in_billing_period") >= F.col("free_reports"), F.col(DAY)))
+    return (metrics_year_aware.groupBy(*CYCLE, "customer_id", F.col("free_reports").cast("int").alias("allowance"))
+            .agg(reached.alias("reached_on"), _units().alias("units")).where(F.col("reached_on").isNotNull()))
+
+
 def ledger_entries(plan_ledger_df: DataFrame, metrics: DataFrame, fct_payment: DataFrame) -> DataFrame:
     """Signed entries of the three kinds per customer and day: plan charges, usage
     charges (rows with a price) and payments (dated ones)."""

@@ -32,11 +32,12 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
                check_reconciliation: bool = True) -> DataFrame:
     """Build everything and return the balance report (also published as a view)."""
 
-    written: dict[str, str] = {}
+    written: dict[str, dict] = {}
 
     def store(name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
-        written[name] = stored_table(spark, out_folder, name).write(df, sort_within)
-        return spark.read.parquet(f"{written[name]}/data")
+        table = stored_table(spark, out_folder, name)
+        written[name] = table.write(df, sort_within)
+        return table.rows(written[name])
 
     stg = {
         "stg_customer": staging.stg_customer(raw.customer_accounts),
@@ -64,7 +65,7 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
         ledgers.plan_items(fct_subscription, dim_product), fct_usage_monthly, params))
     usage_ledger = store(
         "usage_ledger",
-        ledgers.usage_ledger(by_day, dim_product, fct_payment, params)
+        ledgers.usage_ledger(by_day, dim_product, fct_payment, params, ledgers.busy_customers(fct_subscription))
         .repartitionByRange("subscription_item_id", "product_used_at"),
         sort_within=["subscription_item_id", "product_used_at"])
 
@@ -73,9 +74,10 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
         # independent pass.
         analytics.assert_reconciled(analytics.ledger_reconciliation(
             stg["stg_usage"], fct_subscription, fct_usage_monthly, usage_ledger))
-    for name, folder in written.items():
-        stored_table(spark, out_folder, name).publish(folder)
-        spark.read.parquet(f"{folder}/data").createOrReplaceTempView(name)
+    for name, content in written.items():
+        table = stored_table(spark, out_folder, name)
+        table.publish(content)
+        table.rows(content).createOrReplaceTempView(name)
 
     report = reports.balance_report(usage_ledger, plan_ledger, fct_payment, dim_customer, params)
     report.createOrReplaceTempView("balance_report")

@@ -41,13 +41,10 @@ def customer_invoices(anchored_charges: DataFrame, cycle_charges: DataFrame, par
 
 def bill_months(table: VersionedTable, lines: DataFrame, months: list[tuple[int, int]] | None = None) -> None:
     """Store the lines of the given (year, month) pairs in place of those the table holds for
-    them, and keep its other months. Without ``months``, all are billed."""
-    if months is not None:
-        chosen = F.concat_ws("-", "invoice_year", "invoice_month").isin([f"{y}-{m}" for y, m in months])
-        lines = lines.where(chosen)
-        if table.exists():
-            lines = lines.unionByName(table.read().where(~chosen))
-    table.commit(lines)
+    them, and leave its other months as they are. Without ``months``, all are billed."""
+    month = F.concat_ws("-", "invoice_year", "invoice_month")
+    chosen = None if months is None else [f"{y}-{m}" for y, m in months]
+    table.commit(lines if chosen is None else lines.where(month.isin(chosen)), sort_within=["customer_id"], cell=month, touched=chosen)
 
 
 def invoice_settlement(invoices: DataFrame, fct_payment: DataFrame) -> DataFrame:

@@ -54,5 +54,5 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
-    """The folder of a named result table, the same for every run."""
-    return f"{checkpoint_root(spark)}/cyclebook/tables/{name}"
+    """The folder of a named result table, the same for every run; without a name, that of all."""
+    return f"{checkpoint_root(spark)}/cyclebook/tables/{name}".rstrip("/")

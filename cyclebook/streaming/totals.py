@@ -21,12 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cyclebook.functions.money import MONEY_SUM, cents_to_dollars
+from cyclebook.plans.analytics import allowance_alerts
+from cyclebook.plans.incremental import DAY, ITEM, ItemResults, upsert_by_key
+from cyclebook.plans.ledgers import usage_day_metrics
 from cyclebook.plans.marts import attach_items, fct_usage_monthly, usage_day_totals
 from cyclebook.plans.staging import stg_usage
 from cyclebook.sources.schemas import RAW_SCHEMAS
 from cyclebook.sources.store import VersionedTable
 
 
+# Versions of a result that stay for those who still read them while the stream goes on.
+KEPT_VERSIONS = 3
+
+
 def _source(spark: SparkSession, name: str, path: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_batch:
@@ -36,8 +43,10 @@ def _source(spark: SparkSession, name: str, path: str, files_per_batch: int | No
 
 def _sink(totals: DataFrame, output_path: str, checkpoint_path: str, name: str,
           finish: Callable[[DataFrame], DataFrame] = lambda totals: totals) -> StreamingQuery:
+    table = VersionedTable(totals.sparkSession, output_path, keep=KEPT_VERSIONS)
+
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(batch.sparkSession, output_path).commit(finish(batch))
+        table.commit(finish(batch))
 
     return (totals.writeStream.outputMode("complete").queryName(name)
             .option("checkpointLocation", checkpoint_path)
@@ -79,6 +88,30 @@ def payment_paid_totals_stream(spark: SparkSession, payments_path: str, output_p
     return _sink(totals, output_path, checkpoint_path, "payment_paid_totals")
 
 
+def allowance_alert_stream(spark: SparkSession, usage_path: str, stg_subscription: DataFrame, dim_product: DataFrame,
+                           output_path: str, checkpoint_path: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Billing cycles in which an item's usage reaches its free allowance, as usage files arrive.
+
+    Each batch brings the new totals of the item-days that its events fall on. The alerts of their
+    items are worked out again from all their days, so an alert moves when late events come in
+    before it, and goes when corrections take the units away. Other items' alerts are left alone.
+    Totals are complete for their day, so a batch that is repeated changes nothing.
+    """
+    def alerts(days: DataFrame) -> DataFrame:
+        return allowance_alerts(usage_day_metrics(attach_items(days, stg_subscription), dim_product, year_aware=True))
+
+    results = ItemResults(VersionedTable(spark, output_path, keep=KEPT_VERSIONS), alerts)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        results.merge(batch, lambda stored, days: upsert_by_key(stored, days, [ITEM, DAY]))
+        batch.unpersist()
+
+    events = stg_usage(_source(spark, "usage_records", usage_path, files_per_batch))
+    return (usage_day_totals(events).writeStream.outputMode("update").queryName("allowance_alerts")
+            .option("checkpointLocation", checkpoint_path).foreachBatch(update).trigger(availableNow=True).start())
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait until the stream has processed every file available at its start."""
     query.awaitTermination()
