@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclebook.session import checkpoint_root
+
 # Texts turned into Python strings at a time, so that memory follows the length of a few
 # hundred texts and not that of a whole Arrow batch.
 SLICE_ROWS = 256
@@ -46,16 +48,9 @@ def sized_slices(texts: pa.Array, max_bytes: int) -> Iterator[list[str]]:
         start = stop
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """The folder the session names in ``spark.checkpoint.dir``, which all machines share;
-    where none is named (a local session), one in the warehouse."""
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
-
-
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder."""
-    return f"{_shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -65,7 +60,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(_shared_folder(df.sparkSession))
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
