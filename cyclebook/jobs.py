@@ -230,6 +230,10 @@ def usage_before_start(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.usage_before_start(m.stg_usage, m.stg_subscription)
 
 
+def usage_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.usage_anomalies(_model(spark, folder).usage_by_day)
+
+
 def usage_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.usage_duplicates(read_raw_tables(spark, folder).usage_records)
 

@@ -19,6 +19,9 @@ CYCLE = [ITEM, "billing_year", "billing_month"]
 # Weight of a billing cycle in a forecast, relative to the one after it.
 FORECAST_MEMORY = 0.85
 
+# Days with usage from which an item's history is long enough, and the deviations that stand out.
+ANOMALY_DAYS, ANOMALY_SCORE = 20, 6.0
+
 
 def _units(col: str = "quantity") -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("long")
@@ -137,6 +140,25 @@ def top_usage_items(usage_records: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("usage_rank"), ITEM, "total_units", "event_count")
 
 
+def usage_anomalies(usage_by_day: DataFrame, least_days: int = ANOMALY_DAYS, least_score: float = ANOMALY_SCORE) -> DataFrame:
+    """Item-days whose units stand out from the item's own usage, to be looked at before they are
+    billed, whether too many or too few.
+
+    An item's usual day is the median of its days with usage, and its spread the median distance
+    from that, which single odd days cannot move; a spread below one unit counts as one. ``score``
+    is the distance in such spreads, scaled to standard deviations. Items with fewer than
+    ``least_days`` days have no history to compare with.
+    """
+    item = Window.partitionBy(ITEM)
+    days = (usage_by_day.where(F.col("quantity").isNotNull())
+            .select(ITEM, "customer_id", "product_id", F.col(DAY).alias("usage_date"), F.col("quantity").alias("units"),
+                    F.count(F.lit(1)).over(item).alias("history_days"), F.median("quantity").over(item).alias("usual_units")))
+    days = days.withColumn("spread_units", F.median(F.abs(F.col("units") - F.col("usual_units"))).over(item))
+    # For normally distributed values the standard deviation is 1.4826 times the median distance.
+    score = (F.col("units") - F.col("usual_units")) / (F.greatest("spread_units", F.lit(1.0)) * 1.4826)
+    return days.withColumn("score", score).where((F.col("history_days") >= least_days) & (F.abs("score") >= least_score))
+
+
 def customer_usage_monthly(fct_usage_monthly: DataFrame, fct_subscription: DataFrame) -> DataFrame:
     """Units per customer and billing cycle label over all of the customer's items."""
     df = fct_usage_monthly.join(fct_subscription.select(ITEM, "customer_id"), ITEM, "inner")

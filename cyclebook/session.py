@@ -38,12 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). A session that names none, such as a local one, uses its warehouse folder.
+    folder). A local session that names none uses its warehouse folder; on a cluster that could
+    be a folder of each machine's own, so there one must be named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("name a folder that all machines share in spark.checkpoint.dir")
         root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     return root.rstrip("/")
 

@@ -16,7 +16,7 @@ BATCH_JOBS = [
     "plan_ledger_anchored", "usage_due_pairs", "usage_due_to_date", "billable_share_to_date", "plan_due_to_date",
     "paid_to_date", "balance_report", "balance_report_cycle_close", "balance_report_complete",
     "balance_report_all_months", "billing_cycle_bounds", "overage_by_cycle", "tier_bands",
-    "graduated_usage_charges", "usage_before_start", "usage_duplicates", "customer_usage_monthly",
+    "graduated_usage_charges", "usage_before_start", "usage_anomalies", "usage_duplicates", "customer_usage_monthly",
     "billable_usage_by_product", "plan_revenue_by_product", "consolidated_ledger", "monthly_revenue_summary",
     "ledger_reconciliation", "key_orphan_checks", "approx_active_items_by_month", "approx_cycle_usage_quantiles",
     "usage_forecast", "forecast_backtest", "receivable_aging", "invoice_settlement", "plan_revenue_recognition",
