@@ -109,11 +109,18 @@ class Books:
         used = row["product_used_at"].month
         return not row["same_month_ind"] or f"{report.month}/{report.year}" > f"{used}/{used}"
 
-    def balances(self, report: dt.date):
+    def is_closed(self, row: dict, report: dt.date) -> bool:
+        """Whether the row's billing cycle has ended before the report."""
+        year, month = (row["billing_year"] + 1, 1) if row["billing_month"] == 12 else (row["billing_year"], row["billing_month"] + 1)
+        following = dt.date(year, month, min(row["subscription_start_date"].day, calendar.monthrange(year, month)[1]))
+        return max(following - dt.timedelta(days=1), row["product_used_at"]) < report
+
+    def balances(self, report: dt.date, is_due=None):
         """customer, name, balance and billable share for customers with due usage."""
+        is_due = is_due or self.is_due
         for customer in {r["customer_id"] for r in self.usage}:
             used = [r for r in self.usage if r["customer_id"] == customer and r["product_used_at"] < report]
-            due = [r for r in used if self.is_due(r, report)]
+            due = [r for r in used if is_due(r, report)]
             if due:
                 parts = [total(r["billable_quantity"] * r["unit_cost_dollars"] for r in due if r["unit_cost_dollars"] is not None),
                          total(p[4] for p in self.plans if p[1] == customer and p[3] < report),

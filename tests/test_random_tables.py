@@ -6,13 +6,15 @@ several price bands and NULL prices. All ids, names and amounts are made up for
 import datetime as dt
 import random
 import tempfile
+from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cyclebook import jobs
 from cyclebook.sources.schemas import RAW_SCHEMAS
-from tests.books import Books, total
+from tests.books import Books, percent, total
 from tests.compare import assert_same_bag, bag, duck
 from tests.test_reference_sql import CASES
 
@@ -145,3 +147,76 @@ def test_consolidated_ledger_and_aging_agree_with_the_entries(spark, case):
 
 def test_reconciliation_holds(spark, case):
     assert jobs.ledger_reconciliation(spark, case[0]).where("not consistent").count() == 0
+
+
+def grouped(rows, *keys):
+    groups = defaultdict(list)
+    for r in rows:
+        groups[tuple(r[k] for k in keys)].append(r)
+    return groups.items()
+
+
+def test_usage_events_with_their_cycles(spark, case):
+    books = case[1]
+    events = [(i[3:], at, q) for i, at, q in generate_again(case[0], spark)["usage_records"] if i[3:] in books.items]
+    same(jobs.usage_cycles(spark, case[0]), [(i, at, q, *books.cycle(i, at.date())) for i, at, q in events],
+         "subscription_item_id", "product_used_at", "quantity", "billing_year", "billing_month")
+    early = grouped([e for e in events if e[1].date() < books.items[e[0]][2]], 0)
+    same(jobs.usage_before_start(spark, case[0]),
+         [(i, *books.items[i][1:3], len(own), total(e[2] for e in own) or 0, min(e[1] for e in own)) for (i,), own in early])
+
+
+def test_usage_and_plan_charges_by_product(spark, case):
+    usage = [(*key, len({r["subscription_item_id"] for r in own}), total(r["quantity"] for r in own) or 0,
+              sum(r["billable_quantity"] for r in own),
+              total(r["billable_quantity"] * r["unit_cost_dollars"] for r in own if r["unit_cost_dollars"] is not None))
+             for key, own in grouped(case[1].usage, "product_id", "billing_year", "billing_month")]
+    same(jobs.billable_usage_by_product(spark, case[0]), usage)
+    plans = [(product, day.year, day.month, item, price) for item, _, product, day, price in case[1].plans]
+    same(jobs.plan_revenue_by_product(spark, case[0]),
+         [(*key, len(own), len({r[3] for r in own}), total(r[4] for r in own)) for key, own in grouped(plans, 0, 1, 2)])
+
+
+def test_monthly_revenue(spark, case):
+    books = case[1]
+    entries = [(day, customer, price or 0, 0, 0) for _, customer, _, day, price in books.plans]
+    entries += [(r["product_used_at"], r["customer_id"], 0, r["billable_quantity"] * r["unit_cost_dollars"], 0)
+                for r in books.usage if r["unit_cost_dollars"] is not None]
+    entries += [(day, customer, 0, 0, amount) for _, customer, day, amount in books.payments if day is not None]
+    months = grouped([(day.year, day.month, *rest) for day, *rest in entries], 0, 1)
+    same(jobs.monthly_revenue_summary(spark, case[0]),
+         [(*key, *(Decimal(sum(r[i] for r in own)) for i in (3, 4, 5)), len({r[2] for r in own})) for key, own in months])
+
+
+def test_graduated_charges(spark, case):
+    books, raw = case[1], generate_again(case[0], spark)
+    last = lambda v: (v is None, v or 0)
+    bands, own_price = defaultdict(list), {int(p[5:]): cents for p, *_, cents in raw["products"]}
+    for product, bound, cents in sorted(set(raw["price_tiers"]), key=lambda t: (t[0], last(t[1]), last(t[2]))):
+        known = bands[int(product[5:])]
+        known.append((max((b[1] for b in known if b[1] is not None), default=0), bound, cents))
+
+    def charge(product, units):
+        if own_price[product] is not None:
+            return Decimal(units * own_price[product]) / 100
+        return Decimal(sum(max((units if top is None else min(units, top)) - low, 0) * cents for low, top, cents in bands[product] if cents is not None)) / 100
+
+    metered = [r for r in books.usage if books.products.get(r["product_id"], (None, None, "plan"))[2] != "plan"]
+    cycles = grouped(metered, "subscription_item_id", "billing_year", "billing_month", "customer_id", "product_id")
+    units = {key: total(r["quantity"] for r in own) or 0 for key, own in cycles}
+    same(jobs.graduated_usage_charges(spark, case[0]), [(*key, n, charge(key[-1], max(n, 0))) for key, n in units.items()])
+
+
+def test_balance_reports_by_closed_cycles_and_for_all_customers(spark, case):
+    books = case[1]
+    same(jobs.balance_report_cycle_close(spark, case[0]), [row for d in REPORTS for row in books.balances(d, books.is_closed)])
+    expected = []
+    for d in REPORTS:
+        for customer, name in books.names.items():
+            used = [r for r in books.usage if r["customer_id"] == customer and r["product_used_at"] < d]
+            due = sum(r["billable_quantity"] * r["unit_cost_dollars"] for r in used if books.is_due(r, d) and r["unit_cost_dollars"] is not None)
+            plans = sum(p[4] or 0 for p in books.plans if p[1] == customer and p[3] < d)
+            paid = sum(p[3] for p in books.payments if p[1] == customer and p[2] is not None and p[2] < d)
+            expected.append((d, customer, name, Decimal(due + plans - paid),
+                             percent(sum(r["billable_quantity"] for r in used), total(r["quantity"] for r in used))))
+    same(jobs.balance_report_complete(spark, case[0]), expected)
