@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import text_slices
+from .common import stored, text_slices
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -177,7 +177,8 @@ def file_licences(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     nearest = (ancestors.join(sources.withColumnRenamed("directory", "ancestor"), "ancestor")
                .groupBy("directory").agg(F.max_by("granted", "depth").alias("granted")))
     has_own = F.col("licence").isNotNull()
-    return placed.join(nearest, "directory", "left").select(
+    # Stored apart from the grouping, so that the files of a very large directory can be split.
+    return placed.join(stored(nearest), "directory", "left").select(
         "id", "path", F.coalesce("licence", "granted.licence").alias("licence"), F.coalesce("score", "granted.score").alias("score"),
         F.when(has_own, "own").when(F.col("granted").isNotNull(), "inherited").otherwise("none").alias("origin"),
         F.when(has_own, F.col("path")).otherwise(F.col("granted.path")).alias("licence_path"))
