@@ -39,6 +39,12 @@ def billing_cycle_start(year: Column, month: Column, started_on: Column | str) -
     return F.least(F.date_add(first, F.dayofmonth(_c(started_on)) - 1), F.add_months(first, 1))
 
 
+def billing_cycle_end(year: Column, month: Column, started_on: Column | str) -> Column:
+    """Last day of the billing cycle: the day before the next one starts."""
+    following = F.add_months(F.make_date(year, month, F.lit(1)), 1)
+    return F.date_sub(billing_cycle_start(F.year(following), F.month(following), started_on), 1)
+
+
 def cycle_bounds(year: Column, month: Column, started_on: Column | str) -> tuple[Column, Column]:
     """First and last calendar day of billing cycle ``month/year`` of a subscription.
 

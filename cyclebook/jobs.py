@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cyclebook import streaming
 from cyclebook.config import ALL_MONTHS, BillingParams
 from cyclebook.functions.ids import CUSTOMER, id_to_int
-from cyclebook.plans import analytics, invoices, ledgers, quality, reports
+from cyclebook.plans import accounting, analytics, corrections, invoices, ledgers, quality, reports
 from cyclebook.plans.model import BillingModel
 from cyclebook.session import table_path
 from cyclebook.sources.store import VersionedTable
@@ -348,6 +348,36 @@ def plan_overbilling_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.plan_overbilling_by_product(m.plan_ledger, once, ledgers.plan_ledger_anchored(m.plan_items, m.params))
 
 
+def general_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the double-entry ledger, if it balances, and return its rows."""
+    m = _model(spark, folder, ALL_MONTHS)
+    ledger = accounting.general_ledger(_invoice_lines(m), ledgers.anchored_charges(m.plan_items, m.params), m.fct_payment)
+    return accounting.store_ledger(VersionedTable(spark, table_path(spark, "general_ledger")), ledger)
+
+
+def recurring_revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder, ALL_MONTHS)
+    return accounting.recurring_revenue_movements(m.plan_items, _invoice_lines(m), m.params)
+
+
+# corrections and price simulation
+def resent_usage_credits(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder, ALL_MONTHS)
+    return corrections.resent_usage_credits(m.raw.usage_records, m.stg_subscription, m.dim_product, m.params)
+
+
+def usage_misbilling_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder).one_pass
+    return corrections.usage_misbilling_by_product(
+        m.usage_metrics, analytics.cycle_charges(m.usage_by_day, m.dim_product),
+        analytics.graduated_usage_charges(m.usage_by_day, m.stg_product, m.dim_product, m.raw.price_tiers))
+
+
+def metered_repricing(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return corrections.metered_repricing(analytics.cycle_charges(m.usage_by_day, m.dim_product), m.dim_product)
+
+
 # stored results and streams; each has a fixed place below the session's checkpoint folder
 def full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Every table and the report; the tables replace those of the run before, and those that

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
-from cyclebook.functions.dates import billing_cycle_date, billing_cycle_start, overage_quantity
+from cyclebook.functions.dates import billing_cycle_date, billing_cycle_end, billing_cycle_start, overage_quantity
 from cyclebook.functions.ids import PRODUCT, id_to_int
 from cyclebook.functions.money import MONEY, MONEY_SUM, cents_to_dollars
 from cyclebook.plans.reports import report_calendar
@@ -34,9 +34,7 @@ def billing_cycle_bounds(usage_by_day: DataFrame) -> DataFrame:
     cyc = usage_by_day.groupBy(*CYCLE, "subscription_start_date").agg(
         F.count(F.lit(1)).alias("usage_days"))
     year, month, started_on = F.col("billing_year"), F.col("billing_month"), F.col("subscription_start_date")
-    following = F.add_months(F.make_date(year, month, F.lit(1)), 1)
-    start = billing_cycle_start(year, month, started_on)
-    end = F.date_sub(billing_cycle_start(F.year(following), F.month(following), started_on), 1)
+    start, end = billing_cycle_start(year, month, started_on), billing_cycle_end(year, month, started_on)
     return cyc.select(*CYCLE, "subscription_start_date", start.alias("cycle_start"), end.alias("cycle_end"),
                       F.col("usage_days").cast("long"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
-from cyclebook.functions.dates import billing_cycle_start
+from cyclebook.functions.dates import billing_cycle_end, billing_cycle_start
 from cyclebook.functions.money import MONEY_SUM, exact_int_div, rounded_percent
 from cyclebook.sources.store import VersionedTable
 
@@ -21,11 +21,10 @@ def customer_invoices(anchored_charges: DataFrame, cycle_charges: DataFrame, par
     """One row per invoice line: plan charges by their date, and usage cycles by their last
     day once that is before the horizon. Lines without an amount are left out."""
     year, month = F.col("billing_year"), F.col("billing_month")
-    following = F.add_months(F.make_date(year, month, F.lit(1)), 1)
     start = F.col("subscription_start_date")
     usage = (cycle_charges
              .withColumn("service_start", billing_cycle_start(year, month, start))
-             .withColumn("service_end", F.date_sub(billing_cycle_start(F.year(following), F.month(following), start), 1))
+             .withColumn("service_end", billing_cycle_end(year, month, start))
              .where(F.col("service_end") < F.lit(params.plan_horizon))
              .withColumns({"line_type": F.lit("usage"), "billed_on": F.col("service_end"), "units": F.col("billable_units"),
                            "amount": F.col("usage_charge")}))
@@ -77,14 +76,14 @@ def invoice_settlement(invoices: DataFrame, fct_payment: DataFrame) -> DataFrame
                     settled.alias("settled_on"), F.datediff(settled, "invoice_date").alias("days_to_pay")))
 
 
-def plan_revenue_recognition(anchored_charges: DataFrame) -> DataFrame:
-    """Billed, earned and deferred plan revenue per product and month; a charge is earned
-    evenly over the days it covers, in whole cents."""
+def revenue_by_charge(anchored_charges: DataFrame) -> DataFrame:
+    """Every priced plan charge in each month that it covers, with what is ``billed`` and
+    ``earned`` there; a charge is earned evenly over its days, in whole cents."""
     days = F.datediff("next_billing_date", "billing_date")
     first = F.trunc("billing_date", "month")
     months = F.sequence(first, F.trunc(F.date_sub("next_billing_date", 1), "month"), F.expr("interval 1 month"))
     charges = (anchored_charges.where(F.col("unit_cost_dollars").isNotNull())
-               .select("product_id", "billing_date", "unit_cost_dollars", days.alias("days"), first.alias("first"),
+               .select("customer_id", "product_id", "billing_date", "unit_cost_dollars", days.alias("days"), first.alias("first"),
                        F.explode(months).alias("month")))
 
     def earned_by(day: F.Column) -> F.Column:
@@ -95,8 +94,13 @@ def plan_revenue_recognition(anchored_charges: DataFrame) -> DataFrame:
 
     earned = earned_by(F.last_day("month")) - earned_by(F.date_sub("month", 1))
     billed = F.when(F.col("month") == F.col("first"), F.col("unit_cost_dollars")).otherwise(0)
-    by_month = charges.groupBy("product_id", "month").agg(F.sum(billed).cast(MONEY_SUM).alias("billed"),
-                                                          (F.sum(earned).cast("decimal(36,0)") / 100).cast(MONEY_SUM).alias("earned"))
+    return charges.select("customer_id", "product_id", "month", billed.alias("billed"), (earned.cast("decimal(36,0)") / 100).cast(MONEY_SUM).alias("earned"))
+
+
+def plan_revenue_recognition(anchored_charges: DataFrame) -> DataFrame:
+    """Billed, earned and deferred plan revenue per product and month."""
+    by_month = (revenue_by_charge(anchored_charges).groupBy("product_id", "month")
+                .agg(F.sum("billed").cast(MONEY_SUM).alias("billed"), F.sum("earned").cast(MONEY_SUM).alias("earned")))
     so_far = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return by_month.select("product_id", F.year("month").alias("revenue_year"), F.month("month").alias("revenue_month"), "billed",
                            "earned", F.sum(F.col("billed") - F.col("earned")).over(so_far).cast(MONEY_SUM).alias("deferred"))

@@ -218,15 +218,19 @@ def plan_ledger(plan_items_df: DataFrame, fct_usage_monthly: DataFrame,
         F.month("billing_date").alias("billing_month"), F.year("billing_date").alias("billing_year"))
 
 
+def period_months() -> F.Column:
+    """Months between two charges of a plan item: ``interval_count`` (1 when not above 1),
+    times 12 for 'year' plans."""
+    c = F.col("interval_count")
+    return (F.when(c > 1, c).otherwise(F.lit(1)) * F.when(F.col("interval_type") == "year", F.lit(12)).otherwise(F.lit(1))).cast("int")
+
+
 def anchored_charges(plan_items_df: DataFrame, params: BillingParams = BillingParams()) -> DataFrame:
     """Plan charges anchored on the start date: charge k falls k periods after the
     start (clamped to month end, computed from the start, not the previous charge).
-    A period is interval_count months (1 when not above 1), times 12 for 'year'
-    plans. Each item is charged once per period, without usage duplication.
+    Each item is charged once per period, without usage duplication.
     ``next_billing_date`` is the following charge's date, whatever the horizon."""
-    c = F.col("interval_count")
-    step = (F.when(c > 1, c).otherwise(F.lit(1))
-            * F.when(F.col("interval_type") == "year", F.lit(12)).otherwise(F.lit(1))).cast("int")
+    step = period_months()
     start = F.col("subscription_start_date")
     months = F.months_between(F.trunc(F.lit(params.plan_horizon), "month"), F.trunc(start, "month")).cast("int")
     last_k = F.greatest(F.floor(months / step), F.lit(0)).cast("int")
