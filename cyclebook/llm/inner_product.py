@@ -9,8 +9,9 @@ axes plus the product of the remaining lengths discard most vectors, and the res
 their exact product.
 
 Vectors are arrays of whole numbers; missing trailing components count as 0. Null vectors
-and those with null or non-finite components take no part. Equal scores go to the smaller
-id. Without vectors or queries there are no rows.
+and those with null or non-finite components take no part. Equal vectors are results of their
+own, and equal scores go to the smaller id. Ids must not repeat. Without vectors or queries
+there are no rows.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import numbered, stored
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
 # Vectors looked at between two updates of the floors.
 STRIDE = 1_024
+# Steps to each doubling of length by which queries find the blocks to visit.
+LEVELS = 32
 HITS = "query_id long, vec_id long, score long"
 
 
@@ -63,6 +66,24 @@ def _axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(total)[1][:, ::-1]
 
 
+def _level(length: Column) -> Column:
+    """Lengths on a scale of ``LEVELS`` steps to each doubling; below 1, where only 0 lies, it is 0."""
+    return F.floor(F.log2(F.greatest(length, F.lit(1.0))) * LEVELS)
+
+
+def _blocks_by_level(rows: DataFrame) -> list[int]:
+    """For each level of length, the last block that reaches it. However many vectors there are,
+    the list has at most a few thousand entries."""
+    longest = rows.groupBy("block").agg(F.max("norm").alias("norm"))
+    last = {r.level: r.block for r in longest.groupBy(_level(F.col("norm")).alias("level")).agg(F.max("block").alias("block")).collect()}
+    # A level that no block has ends where the next higher one does.
+    found, block = [], 0
+    for level in range(max(last), -1, -1):
+        block = max(block, last.get(level, 0))
+        found.append(block)
+    return found[::-1]
+
+
 def _search(block: pd.DataFrame, queries: pd.DataFrame, axes: np.ndarray, k: int) -> pd.DataFrame:
     """The k best vectors of one block for each query, if they reach its floor."""
     width = len(axes)
@@ -112,21 +133,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     size = rows.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"), F.count_if("asks").alias("queries")).first()
     if not size.queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    number = F.monotonically_increasing_id()
-    block = F.shiftright(number, 33) * (1 << 20) + F.floor((number % (1 << 33)) / BLOCK_ROWS)
-    ranged = rows.repartitionByRange(size.rows // BLOCK_ROWS + 1, F.desc("norm"), "id").sortWithinPartitions(F.desc("norm"), "id")
-    rows = stored(ranged.withColumn("block", block))
+    # Block 0 holds the longest vectors.
+    rows = numbered(rows, "place", F.desc("norm"), F.col("id")).withColumn("block", F.floor((F.col("place") - 1) / BLOCK_ROWS))
     width = max(1, size.width)
     axes = _axes(rows, width)
 
-    # One number and one length for each block is all that the driver sees of them.
-    blocks = sorted((r.block, r.norm) for r in rows.groupBy("block").agg(F.max("norm").alias("norm")).collect())
     shares = size.queries // QUERY_ROWS + 1
     # New names for the columns, as these rows meet the others again below.
     own = [F.col(c).alias(c) for c in ("id", "vector", "norm")]
     queries = rows.filter("asks").select(*own, F.pmod(F.xxhash64("id"), F.lit(shares)).alias("share"))
-    candidates = (rows.select("id", "vector", "norm", "block")
-                  .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long")))))
 
     def searched(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if block.empty or asked.empty:
@@ -136,17 +151,20 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     def visit(asked: DataFrame, among: DataFrame) -> DataFrame:
         return among.groupBy("block", "share").cogroup(asked.groupBy("block", "share")).applyInPandas(searched, HITS)
 
-    first = blocks[0][0]
     nothing = F.lit(float("-inf"))
-    opening = stored(visit(queries.withColumns({"block": F.lit(first), "floor": nothing}), candidates.filter(F.col("block") == first)))
+    every_share = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long")))
+    longest = rows.filter("block = 0").repartition(shares).withColumn("share", every_share)
+    opening = stored(visit(queries.withColumns({"block": F.lit(0).cast("long"), "floor": nothing}), longest))
     floors = opening.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("floor"))
-    others = F.array(*[F.struct(F.lit(b).alias("block"), F.lit(float(n)).alias("longest")) for b, n in blocks[1:]])
-    hits = opening
-    if len(blocks) > 1:
-        asked = (queries.join(floors.withColumnRenamed("query_id", "id"), "id", "left")
-                 .withColumn("floor", F.coalesce("floor", nothing))
-                 .withColumn("other", F.explode(F.filter(others, lambda b: b["longest"] * F.col("norm") + 1 >= F.col("floor"))))
-                 .select("id", "vector", "norm", "share", "floor", "other.block"))
-        hits = hits.unionByName(visit(asked, candidates.filter(F.col("block") != first)))
+    # The length that a block must have for the query's floor, one level lower against rounding.
+    # No length lies between 0 and 1, and a query of length 0 visits all blocks.
+    needed = F.greatest(_level((F.col("floor") - 1) / F.greatest("norm", F.lit(1.0))) - 1, F.lit(0))
+    last = F.get(F.lit(_blocks_by_level(rows)), needed.cast("int"))
+    asked = (queries.join(floors.withColumnRenamed("query_id", "id"), "id", "left").withColumn("floor", F.coalesce("floor", nothing))
+             .withColumn("last", last).filter("last > 0")
+             .select("id", "vector", "norm", "share", "floor", F.explode(F.sequence(F.lit(1).cast("long"), F.col("last").cast("long"))).alias("block")))
+    # Vectors go only where a query visits their block.
+    visited = asked.select("block", F.col("share").alias("share")).distinct()
+    hits = opening.unionByName(visit(asked, rows.select("id", "vector", "norm", "block").join(visited, "block")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
