@@ -40,9 +40,11 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd H
                 "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _tag(df: DataFrame, check: str, table: str) -> DataFrame:
-    return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("row_json"))
+def _tag(df: DataFrame, check: str | F.Column, table: str) -> DataFrame:
+    """Failing rows as JSON with the check's name, which a column ``check`` can give."""
+    name = F.lit(check) if isinstance(check, str) else check
+    return df.select(name.alias("check_name"), F.lit(table).alias("table_name"),
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "check"]), JSON_OPTIONS).alias("row_json"))
 
 
 def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -53,6 +55,34 @@ def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) ->
     return child.join(keys, child[key] == keys["_k"], "left_anti")
 
 
+def _bad_format(table: str) -> F.Column:
+    """Whether any id of the table's row is NULL or not in its format."""
+    return F.greatest(*[F.col(c).isNull() | ~F.col(c).rlike(pattern) for (t, c), pattern in ID_FORMATS.items() if t == table], F.lit(False))
+
+
+def _usage_checks(usage: DataFrame, items: DataFrame) -> DataFrame:
+    """The three checks of usage rows. Identical rows are counted once for all of them, so usage
+    is read and shuffled by row only once."""
+    columns = usage.columns
+    groups = usage.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    unknown = _orphans(groups, "subscription_item_id", items, "subscription_item_id")
+    times = F.array(F.struct(F.lit("usage_repeated_row").alias("check"), (F.col("_n") - 1).alias("n")),
+                    F.struct(F.lit("id_bad_format").alias("check"), F.when(_bad_format("usage_records"), F.col("_n")).otherwise(0).alias("n")))
+    failed = (groups.select(*columns, F.inline(times))
+              .unionByName(unknown.select(*columns, F.lit("usage_no_item").alias("check"), F.col("_n").alias("n"))).where(F.col("n") > 0))
+    each = failed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
+    return _tag(each.select(*columns, "check"), F.col("check"), "usage_records")
+
+
+def _payment_subscription_checks(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Payments whose subscription isn't on file or belongs to another customer."""
+    owners = subscriptions.select(F.col("subscription_id").alias("_s"), F.col("customer_id").alias("_owner"))
+    check = (F.when(F.col("_s").isNull(), "payment_no_subscription")
+             .when(~F.col("_owner").eqNullSafe(F.col("customer_id")), "payment_other_customer"))
+    joined = payments.join(owners, payments["subscription_id"] == owners["_s"], "left").withColumn("check", check)
+    return _tag(joined.where(F.col("check").isNotNull()).select(*payments.columns, "check"), F.col("check"), "payments")
+
+
 def quarantine_rows(raw: RawTables) -> DataFrame:
     """All rows failing a check, tagged with the check and source table."""
     ca, sb, it = raw.customer_accounts, raw.subscriptions, raw.subscription_items
@@ -66,27 +96,10 @@ def quarantine_rows(raw: RawTables) -> DataFrame:
                       "subscription_items"))
     parts.append(_tag(_orphans(it, "product_id", pr, "product_id"), "item_no_product", "subscription_items"))
     parts.append(_tag(_orphans(ti, "product_id", pr, "product_id"), "tier_no_product", "price_tiers"))
-    parts.append(_tag(_orphans(us, "subscription_item_id", it, "subscription_item_id"), "usage_no_item",
-                      "usage_records"))
-    parts.append(_tag(_orphans(pa, "subscription_id", sb, "subscription_id"), "payment_no_subscription",
-                      "payments"))
+    parts.append(_usage_checks(us, it))
+    parts.append(_payment_subscription_checks(pa, sb))
     parts.append(_tag(_orphans(pa, "customer_id", ca, "customer_id"), "payment_no_customer", "payments"))
-    owners = sb.select(F.col("subscription_id").alias("_s"), F.col("customer_id").alias("_owner"))
-    other = pa.join(owners, pa["subscription_id"] == owners["_s"], "inner").where(
-        ~F.col("_owner").eqNullSafe(F.col("customer_id"))).select(*pa.columns)
-    parts.append(_tag(other, "payment_other_customer", "payments"))
-    groups = us.groupBy(*us.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    extra = groups.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n")))).select(*us.columns)
-    parts.append(_tag(extra, "usage_repeated_row", "usage_records"))
-    for name, df in raw.items():
-        cols = [c for (t, c) in ID_FORMATS if t == name]
-        if not cols:
-            continue
-        bad = None
-        for c in cols:
-            cond = F.col(c).isNull() | ~F.col(c).rlike(ID_FORMATS[(name, c)])
-            bad = cond if bad is None else (bad | cond)
-        parts.append(_tag(df.where(bad), "id_bad_format", name))
+    parts += [_tag(df.where(_bad_format(name)), "id_bad_format", name) for name, df in raw.items() if name != "usage_records"]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

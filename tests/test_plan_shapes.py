@@ -21,6 +21,7 @@ BATCH_JOBS = [
     "ledger_reconciliation", "key_orphan_checks", "approx_active_items_by_month", "approx_cycle_usage_quantiles",
     "usage_forecast", "forecast_backtest", "receivable_aging", "invoice_settlement", "plan_revenue_recognition",
     "customer_balance_timeline", "plan_overbilling_by_product", "paying_customer_cohorts",
+    "general_ledger", "resent_usage_credits", "usage_misbilling_by_product",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -71,7 +72,8 @@ def scans_when_run(df) -> list[str]:
     return [line for line in final.split("\n") if "FileScan parquet" in line and "timestamp#" in line]
 
 
-@pytest.mark.parametrize("name", ["balance_report", "balance_report_complete", "receivable_aging", "monthly_revenue_summary"])
+@pytest.mark.parametrize("name", ["balance_report", "balance_report_complete", "receivable_aging", "monthly_revenue_summary",
+                                  "quarantine_rows", "usage_misbilling_by_product"])
 def test_reports_read_usage_once(spark, sf001, name):
     assert len(scans_when_run(getattr(jobs, name)(spark, sf001))) == 1
 
