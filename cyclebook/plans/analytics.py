@@ -325,12 +325,22 @@ def _cycle_index(day, start):
     return F.year(cycle) * 12 + F.month(cycle) - 1
 
 
+def data_end(usage_by_day: DataFrame, least_share: float = 0.1) -> dt.date | None:
+    """The last day with ordinary usage: at least ``least_share`` of the items that report on a
+    median day. Single events with a date in the future don't move it."""
+    counts = usage_by_day.groupBy(DAY).agg(F.count(F.lit(1)).alias("items"))
+    # One entry for each calendar day with usage.
+    days = counts.agg(F.median("items").alias("usual"), F.collect_list(F.struct(DAY, "items")).alias("days"))
+    busy = F.filter("days", lambda d: d["items"] >= F.col("usual") * least_share)
+    return days.select(F.array_max(F.transform(busy, lambda d: d[DAY]))).first()[0]
+
+
 def metered_cycles(usage_by_day: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Units per metered item and complete billing cycle with usage, as cycle number ``_x``,
     with the first cycle ``_open`` that isn't complete when the data ends and the first
     one ``_next`` that begins after that."""
     metered = dim_product.where(F.lower(F.trim("product_type")) == "reports").select("product_id")
-    end = usage_by_day.agg(F.max(DAY)).first()[0]
+    end = data_end(usage_by_day)
     start = F.col("subscription_start_date")
     open_cycle = _cycle_index(F.date_add(F.lit(end).cast("date"), 1), start)
     return (usage_by_day.join(metered, "product_id", "inner")
