@@ -11,6 +11,7 @@ of its length score at least tells it from a text that is in one.
 
 Null texts and texts without a letter have no language (``und``, score 0). Without any
 known text all texts are ``und``. Of equally close languages the first by name is taken.
+Equal texts get the same language; a known text that is repeated counts as often as it occurs.
 """
 
 from __future__ import annotations

@@ -10,7 +10,8 @@ directory's ancestors with the directories of licence files.
 
 Null paths count as the top directory, null and empty texts have no notice. Of equal
 matches the longest template is taken, then the first licence by name; of several licence
-files in a directory the first by name. An empty table gives no rows.
+files in a directory the first by name. Repeated rows are files of
+their own. An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ isotonic regression on documents kept apart turns the ridge score into the proba
 a good document.
 
 Null and empty texts have statistics of 0 and a score like any other. If nothing is
-labelled every text scores 0.5; if all labels agree every text scores that label.
+labelled every text scores 0.5; if all labels agree every text scores that label. Equal texts
+score alike; a labelled row that is repeated counts as often as it occurs.
 """
 
 from __future__ import annotations

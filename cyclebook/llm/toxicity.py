@@ -7,7 +7,8 @@ FTRL-proximal rule: every coordinate has its own rate, and an L1 penalty keeps m
 weights at exactly zero, so the model that goes to the tasks is small.
 
 Null and empty texts have no n-grams and get the score of the intercept alone. If nothing
-is labelled every text scores 0.5.
+is labelled every text scores 0.5. Equal texts score alike; a labelled row that is repeated is
+learned from as often as it occurs.
 """
 
 from __future__ import annotations
