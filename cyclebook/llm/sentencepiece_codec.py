@@ -11,8 +11,8 @@ which no encoding can go on, so none is tried twice.
 Texts are encoded in stretches that no piece of the vocabulary can cross (a word with the
 spaces before it), and stretches seen before come from a bounded cache.
 
-Every row is encoded on its own, repeated ones too. Null and empty texts have no ids. Text outside the vocabulary becomes byte pieces, so
-decoding gives back the text.
+Every row is encoded on its own, repeated ones too. Null and empty texts have no ids. Text
+outside the vocabulary becomes byte pieces, so decoding gives back the text.
 """
 
 from __future__ import annotations
