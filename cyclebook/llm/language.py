@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import bounded_sample, text_slices
+from .common import text_slices
 
 UNKNOWN = "und"
 SYMBOLS = 64
@@ -34,6 +34,8 @@ SYMBOLS = 64
 BLOCK = 4096
 # Lengths of texts are told apart by powers of two.
 LENGTHS = 32
+# Steps between 0 and 1 in which scores are counted; bounds the memory of their quantiles.
+SCORE_STEPS = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -109,15 +111,13 @@ class LanguageModel:
         return predicted(text)
 
 
-def learn_languages(known: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    dimensions: int = 1024, seed: int = 11, max_texts: int = 20_000) -> LanguageModel:
-    """Prototypes from texts of known language.
+def learn_languages(known: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                    dimensions: int = 1024, seed: int = 11) -> LanguageModel:
+    """Prototypes from all texts of known language.
 
-    About ``max_texts`` of them at most, chosen by a hash of their id, are used. Each task
-    sums the profiles of its texts by language before anything is moved.
+    Each task sums the profiles of its texts by language before anything is moved.
     """
-    texts = (bounded_sample(known.filter(F.col(lang_col).isNotNull()), id_col, max_texts)
-             .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
+    texts = known.filter(F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -147,17 +147,16 @@ def _length_class(text: Column) -> Column:
     return F.least(F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))), F.lit(LENGTHS - 1)).cast("int")
 
 
-def least_score(model: LanguageModel, known: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                max_texts: int = 20_000) -> Column:
+def least_score(model: LanguageModel, known: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Column:
     """The score that a text of ``text_col`` needs to count as written in a known language.
 
-    It lies a tenth below the lowest score of known texts of about the same length; one in a
+    It lies a tenth below the lowest score of all known texts of about the same length; one in a
     thousand of them may score less, so that a few wrongly labelled ones don't matter. A
     length that no known text has takes the value of the next shorter one.
     """
-    texts = bounded_sample(known.filter(F.col(lang_col).isNotNull()), id_col, max_texts)
+    texts = known.filter(F.col(lang_col).isNotNull())
     scored = texts.select(_length_class(F.col(text_col)).alias("length"), model.predict(text_col).alias("found"))
-    lowest = F.expr("percentile_disc(0.001) WITHIN GROUP (ORDER BY found.score)").alias("score")
+    lowest = F.expr(f"percentile_disc(0.001) WITHIN GROUP (ORDER BY floor(found.score * {SCORE_STEPS}) / {SCORE_STEPS})").alias("score")
     found = {r.length: r.score for r in scored.filter(F.col("found.lang") != UNKNOWN).groupBy("length").agg(lowest).collect()}
     least = [0.0]
     for length in range(LENGTHS):

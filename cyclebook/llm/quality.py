@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import bounded_sample, stored, text_slices
+from .common import stored, text_slices
 from .statistics import NAMES, document_statistics
 
 # Tasks whose sums of the normal equations go to the driver.
-FIT_TASKS = 8
+FIT_TASKS = 32
+# Steps of the ridge score in which calibration documents are counted, and the scores told apart.
+SCORE_STEPS, SCORE_RANGE = 10_000, (-1.0, 2.0)
 
 
 def statistics_of(text: str | Column) -> Column:
@@ -38,12 +40,14 @@ def statistics_of(text: str | Column) -> Column:
     return rows(text)
 
 
-def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-decreasing fit of labels to scores: knots and their values, by pooling violators."""
+def isotonic(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Non-decreasing fit of labels to scores: knots and their values, by pooling violators.
+    With ``counts``, a score stands for so many documents, and ``labels`` has their sum."""
     order = np.argsort(scores, kind="stable")
+    counts = np.ones(len(scores)) if counts is None else counts
     blocks: list[list[float]] = []  # sum, count, first score, last score
-    for score, label in zip(scores[order], labels[order], strict=True):
-        blocks.append([float(label), 1, score, score])
+    for score, label, count in zip(scores[order], labels[order], counts[order], strict=True):
+        blocks.append([float(label), count, score, score])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             total, count, _, last = blocks.pop()
             blocks[-1][0] += total
@@ -85,18 +89,11 @@ class KernelModel:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  n_features: int = 384, width: float = 4.0, ridge: float = 1e-3, seed: int = 5,
-                  max_labelled: int = 20_000) -> KernelModel:
-    """A model from documents labelled 0 or 1.
-
-    About ``max_labelled`` of them at most, chosen by a hash of their id, are used; a third
-    of those only calibrates the scores.
-    """
-    chosen = bounded_sample(labels.filter(F.col(label_col).isNotNull()), id_col, max_labelled)
-    chosen = chosen.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    # The sample's size is bounded, so the documents stay where they are.
-    known = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-                   .select("id", "label", statistics_of("text").alias("x")))
+                  n_features: int = 384, width: float = 4.0, ridge: float = 1e-3, seed: int = 5) -> KernelModel:
+    """A model from all documents labelled 0 or 1; a third of them only calibrates the scores."""
+    labelled = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    # Statistics are taken where the documents lie, so that no text is moved.
+    known = stored(docs.select(F.col(id_col).alias("id"), statistics_of(text_col).alias("x")).join(labelled, "id").select("id", "label", "x"))
     columns = [F.col("x")[i] for i in range(len(NAMES))]
     summary = known.agg(F.avg("label"), *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
     mean, scale = np.array(summary[1:len(NAMES) + 1], float), np.array(summary[len(NAMES) + 1:], float)
@@ -121,8 +118,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     penalty = ridge * total[-1, -2] * np.eye(size)
     penalty[-1, -1] = 1e-9
     weights = np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
-    calibration = known.filter(apart).select("label", "x").toPandas()
-    if calibration.empty:
+
+    def raw_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = model.features(np.stack(batch.column("x").to_numpy(zero_copy_only=False))) @ weights
+            steps = np.rint(np.clip(raw, *SCORE_RANGE) * SCORE_STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), batch.column("label")], ["step", "label"])
+
+    counted = (known.filter(apart).select("label", "x").mapInArrow(raw_scores, "step long, label double")
+               .groupBy("step").agg(F.sum("label").alias("label"), F.count(F.lit(1)).alias("n")).orderBy("step").toPandas())
+    if counted.empty:
         return KernelModel(model.mean, model.scale, frequencies, phases, weights, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    raw = model.features(np.stack(calibration["x"].to_numpy())) @ weights
-    return KernelModel(model.mean, model.scale, frequencies, phases, weights, *isotonic(raw, calibration["label"].to_numpy()))
+    fit = isotonic(counted["step"].to_numpy() / SCORE_STEPS, counted["label"].to_numpy(), counted["n"].to_numpy())
+    return KernelModel(model.mean, model.scale, frequencies, phases, weights, *fit)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cyclebook.llm import language, quality, toxicity
 from cyclebook.llm.common import bounded_sample
+from cyclebook.llm.statistics import document_statistics
 
 WORDS = {"aa": "the and with this that thing would there which".split(), "bb": "der und nicht eine schön über für zwischen auch".split(),
          "cc": "это не было который тогда чтобы привет когда меня".split()}
@@ -97,3 +98,16 @@ def test_sample_is_bounded_and_repeatable(spark):
     assert 1_700 < len(first) < 2_300
     assert first == {r.doc_id for r in bounded_sample(ids.repartition(7), "doc_id", 2_000).collect()}
     assert bounded_sample(ids, "doc_id", 30_000).count() == 20_000
+
+
+def test_every_known_text_counts(spark):
+    """More texts than one would look at by hand, and a few lengths and languages that occur once."""
+    rare = [(30_000 + i, "the and with " * (1 << i), f"rare{i}", i % 2) for i in range(10)]
+    docs = (spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("which").alias("text"), F.lit("aa").alias("lang"), (F.col("id") % 2).alias("quality"))
+            .union(spark.createDataFrame(rare, "doc_id long, text string, lang string, quality long")))
+    model = language.learn_languages(docs)
+    assert set(model.languages) == {"aa", *(r[2] for r in rare)}
+    found = docs.filter("doc_id >= 30000").select(language.least_score(model, docs).alias("least"), model.predict("text").alias("p")).collect()
+    assert [r.least for r in found] == pytest.approx([0.9 * r.p.score for r in found], abs=1e-3)
+    mean = (30_000 * np.array(document_statistics("which")) + sum(np.array(document_statistics(r[1])) for r in rare)) / 30_010
+    np.testing.assert_allclose(quality.learn_quality(docs, docs.select("doc_id", "quality")).mean, mean)
