@@ -351,7 +351,7 @@ def plan_overbilling_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def general_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Store the double-entry ledger, if it balances, and return its rows."""
     m = _model(spark, folder, ALL_MONTHS)
-    ledger = accounting.general_ledger(_invoice_lines(m), ledgers.anchored_charges(m.plan_items, m.params), m.fct_payment)
+    ledger = accounting.general_ledger(_invoice_lines(m), ledgers.anchored_charges(m.plan_items, m.params), m.fct_payment, m.rows)
     return accounting.store_ledger(VersionedTable(spark, table_path(spark, "general_ledger")), ledger)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
 from cyclebook.functions.money import MONEY_SUM
+from cyclebook.operators.tasks import in_bounded_tasks
 from cyclebook.plans.invoices import revenue_by_charge
 from cyclebook.plans.ledgers import period_months
 from cyclebook.sources.store import VersionedTable
@@ -16,12 +17,12 @@ class UnbalancedLedger(RuntimeError):
     """Debits and credits of a customer's month differ."""
 
 
-def general_ledger(invoice_lines: DataFrame, anchored_charges: DataFrame, fct_payment: DataFrame) -> DataFrame:
+def general_ledger(invoice_lines: DataFrame, anchored_charges: DataFrame, fct_payment: DataFrame, rows: int = 0) -> DataFrame:
     """Debits, credits and balance per customer, month and account.
 
     Invoices raise receivables, against deferred revenue for plans and revenue for usage. Plan revenue
     is moved out of the deferred account as it is earned, and dated payments turn receivables into
-    cash. A negative amount swaps its two accounts.
+    cash. A negative amount swaps its two accounts. ``rows`` is about the number of customers' months.
     """
     is_plan = F.col("line_type") == "plan"
     invoiced = invoice_lines.select(
@@ -30,12 +31,16 @@ def general_ledger(invoice_lines: DataFrame, anchored_charges: DataFrame, fct_pa
     earned = revenue_by_charge(anchored_charges).select("customer_id", F.last_day("month"), F.lit("deferred_revenue"), F.lit("plan_revenue"), "earned")
     paid = (fct_payment.where(F.col("payment_date").isNotNull())
             .select("customer_id", F.last_day("payment_date"), F.lit("cash"), F.lit("receivables"), F.col("amount").cast(MONEY_SUM)))
-    sides = F.array(F.struct(F.col("debited").alias("account"), F.col("amount").alias("net")),
-                    F.struct(F.col("credited").alias("account"), (-F.col("amount")).alias("net")))
     zero = F.lit(0).cast(MONEY_SUM)
-    accounts = (invoiced.union(earned).union(paid).where(F.col("amount") != 0)
-                .select("customer_id", "month_end", F.inline(sides)).groupBy("customer_id", "month_end", "account")
-                .agg(F.sum(F.greatest("net", zero)).cast(MONEY_SUM).alias("debit"), F.sum(F.greatest(-F.col("net"), zero)).cast(MONEY_SUM).alias("credit")))
+    # Amounts are added up per pair of accounts first, and only the sums are entered on both sides.
+    pairs = (invoiced.union(earned).union(paid).groupBy("customer_id", "month_end", "debited", "credited")
+             .agg(F.sum(F.greatest("amount", zero)).alias("up"), F.sum(F.greatest(-F.col("amount"), zero)).alias("down"))
+             .where((F.col("up") != 0) | (F.col("down") != 0)))
+    sides = F.array(F.struct(F.col("debited").alias("account"), F.col("up").alias("debit"), F.col("down").alias("credit")),
+                    F.struct(F.col("credited").alias("account"), F.col("down").alias("debit"), F.col("up").alias("credit")))
+    accounts = (in_bounded_tasks(pairs, rows, "customer_id").select("customer_id", "month_end", F.inline(sides))
+                .groupBy("customer_id", "month_end", "account")
+                .agg(F.sum("debit").cast(MONEY_SUM).alias("debit"), F.sum("credit").cast(MONEY_SUM).alias("credit")))
     so_far = Window.partitionBy("customer_id", "account").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     return accounts.withColumn("balance", F.sum(F.col("debit") - F.col("credit")).over(so_far).cast(MONEY_SUM))
 

@@ -6,12 +6,14 @@ items and customers are already reduced to at most a row per day before a window
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
 from cyclebook.functions.dates import billing_cycle_end, billing_cycle_start
-from cyclebook.functions.money import MONEY_SUM, exact_int_div, rounded_percent
+from cyclebook.functions.money import MONEY_SUM, rounded_percent
 from cyclebook.sources.store import VersionedTable
 
 INVOICE = ["customer_id", "invoice_year", "invoice_month"]
@@ -83,18 +85,18 @@ def revenue_by_charge(anchored_charges: DataFrame) -> DataFrame:
     first = F.trunc("billing_date", "month")
     months = F.sequence(first, F.trunc(F.date_sub("next_billing_date", 1), "month"), F.expr("interval 1 month"))
     charges = (anchored_charges.where(F.col("unit_cost_dollars").isNotNull())
-               .select("customer_id", "product_id", "billing_date", "unit_cost_dollars", days.alias("days"), first.alias("first"),
-                       F.explode(months).alias("month")))
+               .select("customer_id", "product_id", "billing_date", "unit_cost_dollars", days.cast("long").alias("days"), first.alias("first"),
+                       (F.abs("unit_cost_dollars") * 100).cast("long").alias("cents"), F.explode(months).alias("month")))
 
     def earned_by(day: F.Column) -> F.Column:
         covered = F.greatest(F.least(F.datediff(day, "billing_date") + 1, F.col("days")), F.lit(0))
-        cents = (F.col("unit_cost_dollars") * 100).cast("decimal(20,0)")
-        rounded = exact_int_div(F.abs(cents) * covered * 2 + F.col("days"), F.col("days") * 2)
-        return F.when(cents < 0, -rounded).otherwise(rounded)
+        # The whole cents of a day and the rest of them apart: no product exceeds a long.
+        rest = F.col("cents") % F.col("days") * covered * 2 + F.col("days")
+        return F.call_function("div", F.col("cents"), F.col("days")) * covered + F.call_function("div", rest, F.col("days") * 2)
 
-    earned = earned_by(F.last_day("month")) - earned_by(F.date_sub("month", 1))
+    earned = (earned_by(F.last_day("month")) - earned_by(F.date_sub("month", 1))) * F.signum("unit_cost_dollars").cast("long")
     billed = F.when(F.col("month") == F.col("first"), F.col("unit_cost_dollars")).otherwise(0)
-    return charges.select("customer_id", "product_id", "month", billed.alias("billed"), (earned.cast("decimal(36,0)") / 100).cast(MONEY_SUM).alias("earned"))
+    return charges.select("customer_id", "product_id", "month", billed.alias("billed"), (earned.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY_SUM).alias("earned"))
 
 
 def plan_revenue_recognition(anchored_charges: DataFrame) -> DataFrame:

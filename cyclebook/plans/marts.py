@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclebook.config import BillingParams
 from cyclebook.functions.dates import billing_cycle_date, month_label
+from cyclebook.operators.tasks import in_bounded_tasks
 
 
 def dim_customer(stg_customer: DataFrame) -> DataFrame:
@@ -99,9 +100,10 @@ def shared_day_totals(stg_usage: DataFrame) -> DataFrame:
                           F.sum("quantity_rows").alias("events"))
 
 
-def attach_items(day_totals: DataFrame, stg_subscription: DataFrame) -> DataFrame:
-    """Item-days of known items with owner, start date and billing cycle."""
-    joined = day_totals.join(stg_subscription, "subscription_item_id", "inner")
+def attach_items(day_totals: DataFrame, stg_subscription: DataFrame, rows: int = 0) -> DataFrame:
+    """Item-days of known items with owner, start date and billing cycle. With about ``rows``
+    item-days, the join and all windows over an item run in tasks of bounded size."""
+    joined = in_bounded_tasks(day_totals, rows, "subscription_item_id").join(stg_subscription, "subscription_item_id", "inner")
     cyc = billing_cycle_date(F.col("product_used_at"), F.col("subscription_start_date"))
     return joined.select(
         "subscription_item_id", "product_used_at", "subscription_id", "customer_id", "product_id",

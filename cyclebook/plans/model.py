@@ -48,6 +48,11 @@ class BillingModel:
             return self
         return BillingModel(self.raw, self.params, share_day_totals=True)
 
+    @cached_property
+    def rows(self) -> int:
+        """Usage events and payments; their files know how many they hold."""
+        return self.raw.usage_records.count() + self.raw.payments.count()
+
     # staging
     @cached_property
     def stg_customer(self) -> DataFrame:
@@ -103,7 +108,7 @@ class BillingModel:
 
     @cached_property
     def usage_by_day(self) -> DataFrame:
-        return marts.attach_items(self.usage_day_totals, self.stg_subscription)
+        return marts.attach_items(self.usage_day_totals, self.stg_subscription, self.rows)
 
     @cached_property
     def usage_cycles(self) -> DataFrame:
@@ -139,7 +144,7 @@ class BillingModel:
             totals = self.usage_day_totals
         else:
             totals = marts.usage_day_totals(self.stg_usage.join(subscriptions.select(ledgers.ITEM), ledgers.ITEM, "left_semi"))
-        return marts.fct_usage_monthly(marts.attach_items(totals, subscriptions))
+        return marts.fct_usage_monthly(marts.attach_items(totals, subscriptions, self.rows))
 
     @cached_property
     def plan_ledger(self) -> DataFrame:
