@@ -323,7 +323,7 @@ def customer_invoices(spark: SparkSession, folder: str, months: list[tuple[int,
 
 def invoice_settlement(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder, ALL_MONTHS)
-    return invoices.invoice_settlement(_invoice_lines(m), m.fct_payment)
+    return invoices.invoice_settlement(_invoice_lines(m), m.fct_payment, m.rows)
 
 
 def plan_revenue_recognition(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cyclebook.config import BillingParams
 from cyclebook.functions.dates import billing_cycle_end, billing_cycle_start
 from cyclebook.functions.money import MONEY_SUM, rounded_percent
+from cyclebook.operators.tasks import in_bounded_tasks
 from cyclebook.sources.store import VersionedTable
 
 INVOICE = ["customer_id", "invoice_year", "invoice_month"]
@@ -48,21 +49,22 @@ def bill_months(table: VersionedTable, lines: DataFrame, months: list[tuple[int,
     table.commit(lines if chosen is None else lines.where(month.isin(chosen)), sort_within=["customer_id"], cell=month, touched=chosen)
 
 
-def invoice_settlement(invoices: DataFrame, fct_payment: DataFrame) -> DataFrame:
+def invoice_settlement(invoices: DataFrame, fct_payment: DataFrame, rows: int = 0) -> DataFrame:
     """What is open of every invoice and when it was paid; payments settle the oldest first.
 
     An invoice is settled from the day on which the customer's payments reach all that was
-    invoiced up to it and never fall below that again.
+    invoiced up to it and never fall below that again. ``rows`` is about the number of invoices
+    and payments.
     """
     totals = invoices.groupBy(*INVOICE).agg(F.sum("amount").cast(MONEY_SUM).alias("invoice_total"))
-    totals = totals.withColumn("invoice_date", F.last_day(F.make_date("invoice_year", "invoice_month", F.lit(1))))
+    totals = in_bounded_tasks(totals, rows, "customer_id").withColumn("invoice_date", F.last_day(F.make_date("invoice_year", "invoice_month", F.lit(1))))
     oldest_first = Window.partitionBy("customer_id").orderBy("invoice_date").rowsBetween(Window.unboundedPreceding, 0)
     totals = totals.withColumn("invoiced", F.sum("invoice_total").over(oldest_first))
 
     days = (fct_payment.where(F.col("payment_date").isNotNull()).groupBy("customer_id", "payment_date")
             .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")))
     by_day = Window.partitionBy("customer_id").orderBy("payment_date")
-    days = days.withColumn("paid", F.sum("amount").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    days = in_bounded_tasks(days, rows, "customer_id").withColumn("paid", F.sum("amount").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
     # The least that is paid on this or any later day.
     days = days.withColumn("lasting", F.min("paid").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
     paid = days.groupBy("customer_id").agg(F.sum("amount").alias("all_paid"), F.min("paid").alias("least"),
