@@ -112,7 +112,7 @@ def payment_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def asof_join_payments(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return ledgers.asof_join_payments(m.usage_by_day, m.fct_payment, m.params, ledgers.busy_customers(m.stg_subscription))
+    return ledgers.asof_join_payments(m.usage_by_day, m.fct_payment, m.params, ledgers.busy_customers(m.stg_subscription), m.rows)
 
 
 def usage_ledger(spark: SparkSession, folder: str) -> DataFrame:

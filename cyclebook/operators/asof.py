@@ -15,15 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclebook.operators.tasks import in_bounded_tasks
+
 
 def asof_carry_forward(facts: DataFrame, states: DataFrame, key: str, date: str, state_cols: list[str],
-                       parts: DataFrame | None = None, spread_by: str | None = None) -> DataFrame:
+                       parts: DataFrame | None = None, spread_by: str | None = None, rows: int = 0) -> DataFrame:
     """Each row of ``facts`` with the ``state_cols`` of the latest ``states`` row of the
     same key dated on or before it (NULLs when there is none).
 
     ``states`` must hold at most one row per (key, date) and no NULL dates. ``parts`` names the
     keys to cut, with the number of ``parts`` of each; facts are dealt out to them by the column
     ``spread_by``. It is sent to every machine, so it should name only keys that need it.
+    ``rows`` says about how many facts and states there are, so that tasks stay bounded.
     """
     st = states.select(F.col(key).alias("_key"), F.col(date).alias("_date"), F.lit(0).alias("_kind"),
                        F.struct(*state_cols).alias("_state"))
@@ -39,6 +42,6 @@ def asof_carry_forward(facts: DataFrame, states: DataFrame, key: str, date: str,
         window_keys.append("_part")
     w = (Window.partitionBy(*window_keys).orderBy("_date", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (fa.unionByName(st, allowMissingColumns=True)
+    carried = (in_bounded_tasks(fa.unionByName(st, allowMissingColumns=True), rows, *window_keys)
                .withColumn("_carried", F.last("_state", ignorenulls=True).over(w)))
     return carried.where(F.col("_kind") == 1).select("_fact.*", *[F.col(f"_carried.{c}").alias(c) for c in state_cols])

@@ -126,37 +126,38 @@ def busy_customers(stg_subscription: DataFrame) -> DataFrame:
 
 
 def with_payment_state(usage_days: DataFrame, fct_payment: DataFrame, params: BillingParams = BillingParams(),
-                       busy: DataFrame | None = None) -> DataFrame:
+                       busy: DataFrame | None = None, rows: int = 0) -> DataFrame:
     """``usage_days`` with the customer's payment state on each day: their latest payment
     on or before it, the running total through it and the next payment date. Payments are
     matched by customer only; of same-day payments only the day's last matches, carrying
     the day's full total. A last payment stays current until the open interval end. Customers in
-    ``busy`` (see ``busy_customers``) are cut into parts by item."""
+    ``busy`` (see ``busy_customers``) are cut into parts by item. ``rows`` is about the number of
+    usage days and payments."""
     values = ["last_payment_date", "next_payment_date", "rolling_sum_payment"]
     days = payment_day_state(fct_payment).where(F.col("payment_date").isNotNull()).select(
         "customer_id", F.col("payment_date").alias(DAY),
         F.col("payment_date").alias("last_payment_date"),
         F.col("_next_day").alias("next_payment_date"),
         F.col("_through_day").cast(MONEY_SUM).alias("rolling_sum_payment"))
-    state = asof_carry_forward(usage_days, days, "customer_id", DAY, values, busy, ITEM)
+    state = asof_carry_forward(usage_days, days, "customer_id", DAY, values, busy, ITEM, rows)
     in_force = F.col("last_payment_date").isNotNull() & (
         F.col(DAY) <= F.coalesce(F.date_sub("next_payment_date", 1), F.lit(params.open_interval_end)))
     return state.select(*usage_days.columns, *[F.when(in_force, F.col(c)).alias(c) for c in values])
 
 
 def asof_join_payments(usage_by_day: DataFrame, fct_payment: DataFrame, params: BillingParams = BillingParams(),
-                       busy: DataFrame | None = None) -> DataFrame:
+                       busy: DataFrame | None = None, rows: int = 0) -> DataFrame:
     """Each usage item-day with its customer's payment state on that day."""
-    return with_payment_state(usage_by_day.select(ITEM, DAY, "customer_id"), fct_payment, params, busy)
+    return with_payment_state(usage_by_day.select(ITEM, DAY, "customer_id"), fct_payment, params, busy, rows)
 
 
 def usage_ledger(usage_by_day: DataFrame, dim_product: DataFrame, fct_payment: DataFrame,
-                 params: BillingParams = BillingParams(), busy: DataFrame | None = None) -> DataFrame:
+                 params: BillingParams = BillingParams(), busy: DataFrame | None = None, rows: int = 0) -> DataFrame:
     """The daily usage ledger: one row per item and usage day with cycle, running
     totals, period number, billable units, price and payment state. The payment state is
     carried along the rows themselves, so usage is read once."""
     metrics = usage_day_metrics(usage_by_day, dim_product)
-    return with_payment_state(metrics, fct_payment, params, busy).select(*USAGE_LEDGER_COLUMNS)
+    return with_payment_state(metrics, fct_payment, params, busy, rows).select(*USAGE_LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------- plans

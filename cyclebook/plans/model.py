@@ -129,7 +129,7 @@ class BillingModel:
     @cached_property
     def usage_ledger(self) -> DataFrame:
         return ledgers.usage_ledger(self.usage_by_day, self.dim_product, self.fct_payment, self.params,
-                                    ledgers.busy_customers(self.stg_subscription))
+                                    ledgers.busy_customers(self.stg_subscription), self.rows)
 
     @cached_property
     def plan_items(self) -> DataFrame:
