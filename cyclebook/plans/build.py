@@ -58,14 +58,15 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
     # Usage events are read once: their item-day totals are stored, and the monthly fact
     # and the ledger both start from that much smaller table.
     day_totals = store("usage_day_totals", marts.usage_day_totals(stg["stg_usage"]))
-    by_day = marts.attach_items(day_totals, fct_subscription)
+    rows = day_totals.count() + fct_payment.count()
+    by_day = marts.attach_items(day_totals, fct_subscription, rows)
     fct_usage_monthly = store("fct_usage_monthly", marts.fct_usage_monthly(by_day))
 
     plan_ledger = store("plan_ledger", ledgers.plan_ledger(
         ledgers.plan_items(fct_subscription, dim_product), fct_usage_monthly, params))
     usage_ledger = store(
         "usage_ledger",
-        ledgers.usage_ledger(by_day, dim_product, fct_payment, params, ledgers.busy_customers(fct_subscription))
+        ledgers.usage_ledger(by_day, dim_product, fct_payment, params, ledgers.busy_customers(fct_subscription), rows)
         .repartitionByRange("subscription_item_id", "product_used_at"),
         sort_within=["subscription_item_id", "product_used_at"])
 
