@@ -97,7 +97,7 @@ def allowance_alert_stream(spark: SparkSession, usage_path: str, stg_subscriptio
     before it, and goes when corrections take the units away. Other items' alerts are left alone.
     Totals are complete for their day, so a batch that is repeated changes nothing.
     """
-    def alerts(days: DataFrame) -> DataFrame:
+    def alerts(days: DataFrame, rows: int) -> DataFrame:
         return allowance_alerts(usage_day_metrics(attach_items(days, stg_subscription), dim_product, year_aware=True))
 
     results = ItemResults(VersionedTable(spark, output_path, keep=KEPT_VERSIONS), alerts)
