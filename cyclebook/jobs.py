@@ -266,7 +266,7 @@ def plan_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder).one_pass
-    return analytics.consolidated_ledger(analytics.ledger_entries(m.plan_ledger, m.usage_metrics, m.fct_payment))
+    return analytics.consolidated_ledger(analytics.ledger_entries(m.plan_ledger, m.usage_metrics, m.fct_payment), m.rows)
 
 
 def monthly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from cyclebook.config import BillingParams
 from cyclebook.functions.dates import billing_cycle_date, billing_cycle_end, billing_cycle_start, overage_quantity
 from cyclebook.functions.ids import PRODUCT, id_to_int
 from cyclebook.functions.money import MONEY, MONEY_SUM, cents_to_dollars
+from cyclebook.operators.tasks import in_bounded_tasks
 from cyclebook.plans.reports import report_calendar
 
 ITEM = "subscription_item_id"
@@ -261,14 +262,15 @@ def ledger_entries(plan_ledger_df: DataFrame, metrics: DataFrame, fct_payment: D
     return plan.unionByName(usage).unionByName(paid)
 
 
-def consolidated_ledger(entries: DataFrame) -> DataFrame:
-    """One row per customer and day with entries, and the running balance."""
+def consolidated_ledger(entries: DataFrame, rows: int = 0) -> DataFrame:
+    """One row per customer and day with entries, and the running balance. ``rows`` is about the
+    number of customers' days."""
     days = entries.groupBy("customer_id", "entry_date").agg(
         *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ["plan_charges", "usage_charges", "payments"]])
     w = (Window.partitionBy("customer_id").orderBy("entry_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     net = F.col("plan_charges") + F.col("usage_charges") - F.col("payments")
-    return days.withColumn("balance", F.sum(net).over(w).cast(MONEY_SUM))
+    return in_bounded_tasks(days, rows, "customer_id").withColumn("balance", F.sum(net).over(w).cast(MONEY_SUM))
 
 
 def monthly_revenue_summary(entries: DataFrame) -> DataFrame:
