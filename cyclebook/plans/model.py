@@ -160,7 +160,7 @@ class BillingModel:
             totals = self.usage_day_totals.where(F.col("product_used_at") < last)
         else:
             totals = marts.usage_day_totals(self.stg_usage.where(F.col("product_used_at") < last))
-        return ledgers.usage_day_metrics(marts.attach_items(totals, self.stg_subscription), self.dim_product)
+        return ledgers.usage_day_metrics(marts.attach_items(totals, self.stg_subscription, self.rows), self.dim_product)
 
     @cached_property
     def report_usage_parts(self) -> DataFrame:
