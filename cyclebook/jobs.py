@@ -305,7 +305,7 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder).one_pass
-    return analytics.receivable_aging(m.plan_ledger, m.report_metrics, m.fct_payment, m.params)
+    return analytics.receivable_aging(m.plan_ledger, m.report_metrics, m.fct_payment, m.params, m.rows)
 
 
 # invoices, revenue and balances, with plan charges scheduled to the start of 2025

@@ -399,14 +399,14 @@ AGE_BUCKETS = [("current_0_30", 0, 30), ("days_31_60", 31, 60), ("days_61_90", 6
 
 
 def receivable_aging(plan_ledger_df: DataFrame, metrics: DataFrame, fct_payment: DataFrame,
-                     params: BillingParams = BillingParams()) -> DataFrame:
+                     params: BillingParams = BillingParams(), rows: int = 0) -> DataFrame:
     """Split each customer's unpaid charges at each report date into age buckets.
 
     What a customer owes are plan charges, priced usage charges and payment reversals
     dated before the report date; payments and negative usage charges settle the oldest of
     them first. What stays unpaid is aged by the days from its date to the report date.
     ``credit`` is what was paid beyond all that, so ``total_unpaid`` less ``credit`` is the
-    customer's balance.
+    customer's balance. ``rows`` is about the number of customers' days with entries.
     """
     cal = report_calendar(params)
     zero = F.lit(0).cast(MONEY_SUM)
@@ -416,7 +416,7 @@ def receivable_aging(plan_ledger_df: DataFrame, metrics: DataFrame, fct_payment:
             .agg(F.sum(F.greatest(amount, zero)).cast(MONEY_SUM).alias("_owed"),
                  F.sum(F.greatest(-amount, zero)).cast(MONEY_SUM).alias("_settled")))
     w = Window.partitionBy("customer_id").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = days.withColumn("_cum", F.sum("_owed").over(w).cast(MONEY_SUM)).withColumn("_b", cal.bucket(F.col("_d")))
+    days = in_bounded_tasks(days, rows, "customer_id").withColumn("_cum", F.sum("_owed").over(w).cast(MONEY_SUM)).withColumn("_b", cal.bucket(F.col("_d")))
     at = cal.expand(days, "_b")
     settled = F.sum("_settled").over(Window.partitionBy("report_date", "customer_id")).cast(MONEY_SUM)
     at = at.withColumn("_paid", settled)
