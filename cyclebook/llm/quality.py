@@ -26,7 +26,7 @@ from .statistics import NAMES, document_statistics
 # Tasks whose sums of the normal equations go to the driver.
 FIT_TASKS = 32
 # Steps of the ridge score in which calibration documents are counted, and the scores told apart.
-SCORE_STEPS, SCORE_RANGE = 10_000, (-1.0, 2.0)
+SCORE_STEPS, SCORE_RANGE = 100_000, (-1.0, 2.0)
 
 
 def statistics_of(text: str | Column) -> Column:

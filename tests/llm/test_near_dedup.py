@@ -72,7 +72,7 @@ def test_pairs_at_the_threshold_share_a_band(percent, rows):
 
 
 def test_signature_coordinates_agree_as_often_as_sets_overlap():
-    first, turns = near_dedup._rings(NearDuplicates())
+    first, turns = near_dedup._ring(NearDuplicates(), near_dedup.RING)
     a, b = (near_dedup.shingles(" ".join(f"w{i}" for i in range(s, s + 2_000)), 3) for s in (0, 500))
     agree = (near_dedup.signature(a, first, turns) == near_dedup.signature(b, first, turns)).mean()
     assert abs(agree - 1498 / 2498) < 0.1
