@@ -57,7 +57,7 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
     fct_subscription = store("fct_subscription", marts.fct_subscription(stg["stg_subscription"]))
     # Usage events are read once: their item-day totals are stored, and the monthly fact
     # and the ledger both start from that much smaller table.
-    day_totals = store("usage_day_totals", marts.usage_day_totals(stg["stg_usage"]))
+    day_totals = store("usage_day_totals", marts.usage_day_totals(stg["stg_usage"], stg["stg_usage"].count()))
     rows = day_totals.count() + fct_payment.count()
     by_day = marts.attach_items(day_totals, fct_subscription, rows)
     fct_usage_monthly = store("fct_usage_monthly", marts.fct_usage_monthly(by_day))
