@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -33,19 +34,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def return_memory() -> None:
+    """Gives memory that is free, but still held for later use, back to the machine.
+
+    Spark's Python workers live on after a task, several for each core, and would together keep
+    what the largest batch of each took, while other tasks need it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # Linux with glibc has it
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts of an Arrow array in lists of bounded size; a null counts as empty."""
+    """The texts of an Arrow array in lists of bounded size; a null counts as empty. After the
+    last one, free memory is returned."""
     for start in range(0, len(texts), SLICE_ROWS):
         yield [t or "" for t in texts.slice(start, SLICE_ROWS).to_pylist()]
+    return_memory()
 
 
 def sized_slices(texts: pa.Array, max_bytes: int) -> Iterator[list[str]]:
-    """The texts of an Arrow array in lists of at most ``max_bytes``, or of one longer text."""
+    """The texts of an Arrow array in lists of at most ``max_bytes``, or of one longer text.
+    After the last one, free memory is returned."""
     ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64), 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")))
         yield [t or "" for t in texts.slice(start, stop - start).to_pylist()]
         start = stop
+    return_memory()
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
