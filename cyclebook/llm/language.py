@@ -156,8 +156,11 @@ def least_score(model: LanguageModel, known: DataFrame, text_col: str = "text",
     """
     texts = known.filter(F.col(lang_col).isNotNull())
     scored = texts.select(_length_class(F.col(text_col)).alias("length"), model.predict(text_col).alias("found"))
-    lowest = F.expr(f"percentile_disc(0.001) WITHIN GROUP (ORDER BY floor(found.score * {SCORE_STEPS}) / {SCORE_STEPS})").alias("score")
-    found = {r.length: r.score for r in scored.filter(F.col("found.lang") != UNKNOWN).groupBy("length").agg(lowest).collect()}
+    # The aggregate leaves texts without a language out. A filter before it would have Spark predict
+    # each text twice, once for the filter.
+    lowest = F.expr(f"percentile_disc(0.001) WITHIN GROUP (ORDER BY floor(found.score * {SCORE_STEPS}) / {SCORE_STEPS}) "
+                    f"FILTER (WHERE found.lang <> '{UNKNOWN}')").alias("score")
+    found = {r.length: r.score for r in scored.groupBy("length").agg(lowest).collect() if r.score is not None}
     least = [0.0]
     for length in range(LENGTHS):
         least.append(0.9 * found[length] if length in found else least[-1])

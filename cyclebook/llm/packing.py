@@ -30,8 +30,9 @@ from .common import sized_slices, stored
 from .word_encoder import WordEncoder
 
 END_ID = 1
-# Bytes of the texts that a task encodes at a time.
-SLICE_BYTES = 8 << 20
+# Bytes of the texts that a task encodes at a time. Larger slices repeat fewer words, but take
+# about twenty times their size of memory.
+SLICE_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=2)
@@ -112,8 +113,10 @@ def pack(docs: DataFrame, definition: bytes, id_col: str = "doc_id", text_col: s
     never exceed, so that tokens alone decide; lower ones bound the documents mixed in a
     sequence and the cost of attention over it.
     """
-    pieces = stored(docs.select(F.col(id_col).alias("doc_id"), token_pieces(text_col, definition, capacity).alias("pieces"))
-                    .select("doc_id", F.posexplode("pieces").alias("piece", "p"))
+    # Exploded where they are made: of a column, Spark would first look for empty arrays, and
+    # encode each text once more for that.
+    exploded = F.posexplode(token_pieces(text_col, definition, capacity)).alias("piece", "p")
+    pieces = stored(docs.select(F.col(id_col).alias("doc_id"), exploded)
                     .select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
                             F.col("p.length").cast("long").alias("length"), "p.ids_crc32"))
     total = pieces.agg(F.sum("length")).first()[0] or 0

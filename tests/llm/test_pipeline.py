@@ -42,6 +42,19 @@ def test_sequences_mix_a_bounded_number_of_documents(spark):
     assert sum(sizes) == 200 and max(sizes) <= 64
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.documents_in_a_language, corpus_pipeline.packed_sequences])
+def test_no_step_reads_a_text_twice(spark, monkeypatch, stage):
+    frame, plans = type(spark.range(0)), []
+    for name in ("collect", "checkpoint"):
+        def noted(df, *args, run=getattr(frame, name), **options):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            return run(df, *args, **options)
+        monkeypatch.setattr(frame, name, noted)
+    docs = spark.createDataFrame([(i, " ".join(ENGLISH[i % 9:]), "en") for i in range(20)], "doc_id long, text string, lang string")
+    assert stage(spark, docs, "").count() == 20
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
 def test_all_stages_together(spark, tmp_path):
     rng = random.Random(8)
     good = {i: " ".join(rng.choices((ENGLISH, GERMAN)[i % 2], k=60)).capitalize() + "." for i in range(60)}
