@@ -43,7 +43,7 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
         "stg_customer": staging.stg_customer(raw.customer_accounts),
         "stg_payment": staging.stg_payment(raw.payments),
         "stg_product": staging.stg_product(raw.products),
-        "stg_subscription": staging.stg_subscription(raw.subscription_items, raw.subscriptions),
+        "stg_subscription": staging.stg_subscription(raw.subscription_items, raw.subscriptions, raw.subscriptions.count()),
         "stg_tier": staging.stg_tier(raw.price_tiers),
         "stg_usage": staging.stg_usage(raw.usage_records),
     }

@@ -68,7 +68,7 @@ class BillingModel:
 
     @cached_property
     def stg_subscription(self) -> DataFrame:
-        return staging.stg_subscription(self.raw.subscription_items, self.raw.subscriptions)
+        return staging.stg_subscription(self.raw.subscription_items, self.raw.subscriptions, self.raw.subscriptions.count())
 
     @cached_property
     def stg_tier(self) -> DataFrame:

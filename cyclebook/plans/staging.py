@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from cyclebook.functions.ids import CUSTOMER, ITEM, PAYMENT, PRODUCT, SUBSCRIPTION, id_to_int, strip_id_prefix
 from cyclebook.functions.money import MONEY, cents_to_dollars
 
+# Spark sends a table to every task if its files are small, but in memory a subscription takes
+# many times as much as in its file.
+SUBSCRIPTIONS_PER_TASK = 100_000
+
 
 def stg_customer(customer_accounts: DataFrame) -> DataFrame:
     """Numeric customer id; the name is kept exactly (case, spaces, Unicode, NULL)."""
@@ -44,11 +48,14 @@ def stg_product(products: DataFrame) -> DataFrame:
     )
 
 
-def stg_subscription(subscription_items: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def stg_subscription(subscription_items: DataFrame, subscriptions: DataFrame, rows: int = 0) -> DataFrame:
     """One row per subscription item whose subscription is on file, with the owner and
-    start date. Joined on the raw subscription id text."""
+    start date. Joined on the raw subscription id text. With ``rows`` subscriptions, if these
+    are many, no task gets all of them."""
     items = subscription_items.select("subscription_item_id", "subscription_id", "product_id")
     subs = subscriptions.select("subscription_id", F.col("customer_id").alias("_owner"), "subscription_date")
+    if rows > SUBSCRIPTIONS_PER_TASK:
+        subs = subs.hint("merge")
     joined = items.join(subs, "subscription_id", "inner")
     return joined.select(
         strip_id_prefix("subscription_item_id", ITEM).alias("subscription_item_id"),
