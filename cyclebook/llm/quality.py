@@ -1,9 +1,9 @@
 """Quality scores of documents by kernel ridge regression on statistics of their form.
 
 Random Fourier features approximate a Gaussian kernel over the standardised statistics.
-The ridge weights solve normal equations that every task sums over its own documents, and
-isotonic regression on documents kept apart turns the ridge score into the probability of
-a good document.
+The ridge weights solve normal equations that every task sums over its own documents; the
+sums are added up before they are collected. Isotonic regression on documents kept apart
+turns the ridge score into the probability of a good document.
 
 Null and empty texts have statistics of 0 and a score like any other. If nothing is
 labelled every text scores 0.5; if all labels agree every text scores that label. Equal texts
@@ -16,15 +16,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored, text_slices
 from .statistics import NAMES, document_statistics
 
-# Tasks whose sums of the normal equations go to the driver.
-FIT_TASKS = 32
+# Tasks that sum the normal equations, and strips of the equations in which their sums are added up.
+FIT_TASKS, STRIPS = 32, 16
 # Steps of the ridge score in which calibration documents are counted, and the scores told apart.
 SCORE_STEPS, SCORE_RANGE = 100_000, (-1.0, 2.0)
 
@@ -110,11 +112,18 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for batch in batches:
             rows = model.features(np.stack(batch.column("x").to_numpy(zero_copy_only=False)))
             total += rows.T @ np.column_stack([rows, batch.column("label").to_numpy()])
-        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+        strips = [part.tobytes() for part in np.array_split(total, STRIPS)]
+        yield pa.RecordBatch.from_pydict({"strip": list(range(STRIPS)), "task": [TaskContext.get().partitionId()] * STRIPS, "sums": strips})
+
+    def added(parts: pd.DataFrame) -> pd.DataFrame:
+        # In the order of the tasks, so that they are always rounded alike.
+        total = sum(np.frombuffer(part) for part in parts.sort_values("task")["sums"])
+        return pd.DataFrame({"strip": parts["strip"].iloc[:1], "sums": [total.tobytes()]})
 
     apart = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(3)) == 0
-    sums = known.filter(~apart).coalesce(FIT_TASKS).mapInArrow(equations, "sums binary").collect()
-    total = sum(np.frombuffer(r.sums).reshape(size, size + 1) for r in sums)
+    sums = (known.filter(~apart).coalesce(FIT_TASKS).mapInArrow(equations, "strip long, task long, sums binary")
+            .groupBy("strip").applyInPandas(added, "strip long, sums binary").collect())
+    total = np.concatenate([np.frombuffer(r.sums) for r in sorted(sums)]).reshape(size, size + 1)
     penalty = ridge * total[-1, -2] * np.eye(size)
     penalty[-1, -1] = 1e-9
     weights = np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
@@ -126,7 +135,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([pa.array(steps), batch.column("label")], ["step", "label"])
 
     counted = (known.filter(apart).select("label", "x").mapInArrow(raw_scores, "step long, label double")
-               .groupBy("step").agg(F.sum("label").alias("label"), F.count(F.lit(1)).alias("n")).orderBy("step").toPandas())
+               .groupBy("step").agg(F.sum("label").alias("label"), F.count(F.lit(1)).alias("n")).orderBy("step").toArrow().to_pandas())
     if counted.empty:
         return KernelModel(model.mean, model.scale, frequencies, phases, weights, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
     fit = isotonic(counted["step"].to_numpy() / SCORE_STEPS, counted["label"].to_numpy(), counted["n"].to_numpy())

@@ -70,6 +70,24 @@ def test_quality(docs):
     assert all(0 <= r.score <= 1 for r in scored.collect())
 
 
+def test_quality_collects_as_much_from_many_tasks_as_from_one(docs, monkeypatch):
+    frame, collected = type(docs), []
+
+    def noted(df, run=frame.collect):
+        rows = run(df)
+        collected.append(sum(len(value) for row in rows for value in row if isinstance(value, bytes | bytearray)))
+        return rows
+    monkeypatch.setattr(frame, "collect", noted)
+    stored = quality.stored
+    models = []
+    for tasks in (1, 8):
+        monkeypatch.setattr(quality, "stored", lambda df, tasks=tasks: stored(df.repartition(tasks, "id")))
+        models.append(quality.learn_quality(docs, docs.select("doc_id", "quality"), n_features=40))
+    size = 40 + len(quality.NAMES) + 1
+    assert [n for n in collected if n] == [8 * size * (size + 1)] * 2
+    np.testing.assert_allclose(models[0].weights, models[1].weights, rtol=1e-4, atol=1e-6)
+
+
 def test_toxicity(docs):
     model = toxicity.learn_toxicity(docs, docs.filter("doc_id % 4 <> 0").select("doc_id", "toxic"))
     scored = docs.select("doc_id", "toxic", model.score("text").alias("score"))
