Balance reports: bring a customer's groups together before repeating them per date

Symptom: balance_report_all_months wrote 624 MB and read 686 MB of shuffle data for 0.08 GB of input.
Evidence: about half of it were rows already repeated for every later report date, dealt out by date and customer to be added up and joined (116, 116 and 75 MB), and once more by customer for the names (36 MB).
Fix: the groups of a customer meet in one task before they are repeated, in tasks bounded in rows. Plan charges and payments become running totals that hold until the next one, and the parts are stacked and grouped where they are instead of joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3493 -> 1272 s, shuffle 7.91 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 1141 -> 317 MB; at 6 GB of input CPU 23094 -> 5739 s, shuffle 49.66 -> 20.49 GB, spill 30.05 -> 0.00 GB, read 4.98 -> 4.98 GB, longest task 196 -> 15 s, peak JVM execution memory of a task 4094 -> 772 MB; with hot keys, at 1 GB of input CPU 2513 -> 1225 s, shuffle 7.30 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.82 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 1074 -> 313 MB.

@@ -192,7 +192,7 @@ def balance_report(spark: SparkSession, folder: str) -> DataFrame:
 def balance_report_cycle_close(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder).one_pass
     return reports.balance_report_by_customer(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
-                                              m.params, due_rule="cycle_close")
+                                              m.params, due_rule="cycle_close", rows=m.rows)
 
 
 def balance_report_complete(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +203,7 @@ def balance_report_complete(spark: SparkSession, folder: str) -> DataFrame:
 def balance_report_all_months(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder, ALL_MONTHS).one_pass
     return reports.balance_report_by_customer(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer,
-                                              m.params)
+                                              m.params, rows=m.rows)
 
 
 # analyses and checks

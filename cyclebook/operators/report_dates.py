@@ -43,13 +43,15 @@ class ReportCalendar:
         return F.when(d.isNotNull(), F.size(F.filter(self._array(), lambda x: x <= d)) + 1)
 
     def expand(self, df: DataFrame, bucket_col: str, index_col: str = "_report_index",
-               date_col: str = "report_date") -> DataFrame:
+               date_col: str = "report_date", last_col: str | None = None) -> DataFrame:
         """Repeat each row once for every report date at or after its bucket, adding
-        the report date; rows whose bucket is past the last date are dropped."""
+        the report date; rows whose bucket is past the last date are dropped. ``last_col``
+        holds the index of the last date of each row, NULL for that of all."""
         n = len(self.dates)
         b = F.col(bucket_col)
         out = df.where(b.isNotNull() & (b <= n))
-        out = out.withColumn(index_col, F.explode(F.sequence(b, F.lit(n))))
+        last = F.coalesce(F.col(last_col), F.lit(n)) if last_col else F.lit(n)
+        out = out.withColumn(index_col, F.explode(F.sequence(b, last)))
         return out.withColumn(date_col, F.element_at(self._array(), F.col(index_col)))
 
     def dates_column(self) -> Column:

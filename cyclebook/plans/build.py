@@ -80,6 +80,6 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
         table.publish(content)
         table.rows(content).createOrReplaceTempView(name)
 
-    report = reports.balance_report(usage_ledger, plan_ledger, fct_payment, dim_customer, params)
+    report = reports.balance_report(usage_ledger, plan_ledger, fct_payment, dim_customer, params, rows)
     report.createOrReplaceTempView("balance_report")
     return report

@@ -169,4 +169,4 @@ class BillingModel:
     @cached_property
     def balance_report(self) -> DataFrame:
         m = self.one_pass
-        return reports.balance_report(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer, m.params)
+        return reports.balance_report(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer, m.params, m.rows)

@@ -153,6 +153,22 @@ def test_report_cutoff_is_strict(spark):
     assert got[0] == (D(2024, 3, 15), Decimal("10.00"))
 
 
+def test_totals_hold_until_the_next_one(spark):
+    paid = [("pay_1", "sub_1", "cus_1", D(2024, 1, 2), 1000), ("pay_2", "sub_1", "cus_1", D(2024, 3, 20), None),
+            ("pay_3", "sub_1", "cus_1", D(2024, 4, 20), 500), ("pay_4", "sub_2", "cus_2", D(2024, 3, 20), None)]
+    got = rows(reports.paid_to_date(metered(spark, [], payments=paid).fct_payment), "customer_id", "report_date", "total_payment_completed")
+    assert got == [(1, D(2024, 2, 15), Decimal("10.00")), (1, D(2024, 3, 15), Decimal("10.00")), (1, D(2024, 4, 15), Decimal("10.00")),
+                   (1, D(2024, 5, 15), Decimal("15.00")), (2, D(2024, 4, 15), None), (2, D(2024, 5, 15), None)]
+
+
+@pytest.mark.parametrize("customer, balance", [("cus_1", "500.00"), (None, None)])
+def test_parts_without_a_customer_make_no_balance(spark, customer, balance):
+    m = metered(spark, [("si_1b", T(2024, 1, 2), 5)], subscriptions=[("sub_1", customer, D(2024, 2, 1))],
+                payments=[("pay_1", "sub_1", customer, D(2024, 1, 3), 0)])
+    report = reports.balance_report_by_customer(m.report_metrics, m.plan_ledger, m.fct_payment, m.dim_customer)
+    assert rows(report, "report_date", "total_overdue_balance")[0] == (D(2024, 2, 15), balance and Decimal(balance))
+
+
 def test_repeated_events_add_up_in_one_day(spark):
     m = metered(spark, [("si_1b", T(2024, 1, 2), 2), ("si_1b", T(2024, 1, 2), 2)])
     assert rows(m.usage_by_day, "product_used_at", "quantity") == [(D(2024, 1, 2), 4)]

@@ -84,3 +84,9 @@ def test_plan_jobs_add_up_usage_of_plan_items_only(spark, sf001, name):
     at = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "timestamp#" in line)
     above = [line for line in reversed(lines[:at]) if "Aggregate" in line or "LeftSemi" in line]
     assert "LeftSemi" in above[0]
+
+
+@pytest.mark.parametrize("name", ["balance_report", "balance_report_all_months", "balance_report_cycle_close"])
+def test_balance_reports_deal_out_no_rows_repeated_per_date(spark, sf001, name):
+    dealt = [line for line in plan_text(getattr(jobs, name)(spark, sf001)).split("\n") if "hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "report_date" in line]
