@@ -30,8 +30,9 @@ def asof_carry_forward(facts: DataFrame, states: DataFrame, key: str, date: str,
     """
     st = states.select(F.col(key).alias("_key"), F.col(date).alias("_date"), F.lit(0).alias("_kind"),
                        F.struct(*state_cols).alias("_state"))
+    sources = {c: f"_fact.{c}" for c in facts.columns} | {key: "_key", date: "_date"}
     fa = facts.select(F.col(key).alias("_key"), F.col(date).alias("_date"), F.lit(1).alias("_kind"),
-                      F.struct(*facts.columns).alias("_fact"))
+                      F.struct(*[c for c in facts.columns if c not in (key, date)]).alias("_fact"))
     window_keys = ["_key"]
     if parts is not None:
         cut = F.broadcast(parts.select(F.col(key).alias("_key"), F.col("parts").alias("_parts")))
@@ -44,4 +45,5 @@ def asof_carry_forward(facts: DataFrame, states: DataFrame, key: str, date: str,
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = (in_bounded_tasks(fa.unionByName(st, allowMissingColumns=True), rows, *window_keys)
                .withColumn("_carried", F.last("_state", ignorenulls=True).over(w)))
-    return carried.where(F.col("_kind") == 1).select("_fact.*", *[F.col(f"_carried.{c}").alias(c) for c in state_cols])
+    return carried.where(F.col("_kind") == 1).select(*[F.col(source).alias(c) for c, source in sources.items()],
+                                                  *[F.col(f"_carried.{c}").alias(c) for c in state_cols])

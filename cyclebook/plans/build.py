@@ -34,9 +34,9 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
 
     written: dict[str, dict] = {}
 
-    def store(name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
+    def store(name: str, df: DataFrame) -> DataFrame:
         table = stored_table(spark, out_folder, name)
-        written[name] = table.write(df, sort_within)
+        written[name] = table.write(df)
         return table.rows(written[name])
 
     stg = {
@@ -64,11 +64,9 @@ def full_build(spark: SparkSession, raw: RawTables, out_folder: str, params: Bil
 
     plan_ledger = store("plan_ledger", ledgers.plan_ledger(
         ledgers.plan_items(fct_subscription, dim_product), fct_usage_monthly, params))
-    usage_ledger = store(
-        "usage_ledger",
-        ledgers.usage_ledger(by_day, dim_product, fct_payment, params, ledgers.busy_customers(fct_subscription), rows)
-        .repartitionByRange("subscription_item_id", "product_used_at"),
-        sort_within=["subscription_item_id", "product_used_at"])
+    # Stored by customer and day, as payments were carried along, so that its rows don't move again.
+    usage_ledger = store("usage_ledger", ledgers.usage_ledger(
+        by_day, dim_product, fct_payment, params, ledgers.busy_customers(fct_subscription), rows))
 
     if check_reconciliation:
         # Reads the raw events again on purpose: what is stored is checked against an

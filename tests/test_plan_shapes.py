@@ -2,10 +2,13 @@
 exchange that gathers a whole table into one partition, and scans that read only the
 columns a job needs."""
 
+import re
+
 import pytest
 
 from cyclebook import jobs
 from cyclebook.plans.model import BillingModel
+from cyclebook.sources.store import VersionedTable
 
 BATCH_JOBS = [
     "stg_customer", "stg_payment", "stg_product", "stg_subscription", "stg_tier", "stg_usage", "dim_customer",
@@ -90,3 +93,11 @@ def test_plan_jobs_add_up_usage_of_plan_items_only(spark, sf001, name):
 def test_balance_reports_deal_out_no_rows_repeated_per_date(spark, sf001, name):
     dealt = [line for line in plan_text(getattr(jobs, name)(spark, sf001)).split("\n") if "hashpartitioning" in line]
     assert dealt and not [line for line in dealt if "report_date" in line]
+
+
+def test_build_stores_the_ledger_where_it_was_worked_out(spark, sf001, monkeypatch):
+    write, stored = VersionedTable.write, {}
+    monkeypatch.setattr(VersionedTable, "write", lambda table, df, *args: stored.update({table.root.split("/")[-1]: plan_text(df)}) or write(table, df, *args))
+    jobs.full_build(spark, sf001)
+    steps = re.findall(r"Exchange|Window", stored["usage_ledger"])
+    assert steps[0] == "Window"
