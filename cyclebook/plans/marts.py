@@ -97,12 +97,12 @@ def usage_day_totals(stg_usage: DataFrame, rows: int = 0) -> DataFrame:
 def shared_day_totals(stg_usage: DataFrame, rows: int = 0) -> DataFrame:
     """Item-day totals for plans that need them in several places.
 
-    Observing the totals keeps Spark from trimming each place's columns and rows on its own, so
-    that all of them have the same shuffle, which then runs once.
+    Every place goes on per item, so many totals are dealt out by item here. Observing them keeps
+    Spark from trimming each place's columns and rows on its own, so that all of them have the
+    same shuffle, which then runs once.
     """
-    totals = usage_day_totals(stg_usage, rows)
-    return totals.observe("usage_day_totals", F.count(F.lit(1)).alias("item_days"), F.sum("quantity").alias("units"),
-                          F.sum("quantity_rows").alias("events"))
+    totals = in_bounded_tasks(usage_day_totals(stg_usage, rows).drop("quantity_rows"), rows, "subscription_item_id")
+    return totals.observe("usage_day_totals", F.count(F.lit(1)).alias("item_days"), F.sum("quantity").alias("units"))
 
 
 def attach_items(day_totals: DataFrame, stg_subscription: DataFrame, rows: int = 0) -> DataFrame:

@@ -106,9 +106,13 @@ class BillingModel:
         table.commit(totals)
         return table.read()
 
+    def _attach_items(self, totals: DataFrame, subscriptions: DataFrame) -> DataFrame:
+        """Shared totals are dealt out by item already."""
+        return marts.attach_items(totals, subscriptions, 0 if self.share_day_totals else self.rows)
+
     @cached_property
     def usage_by_day(self) -> DataFrame:
-        return marts.attach_items(self.usage_day_totals, self.stg_subscription, self.rows)
+        return self._attach_items(self.usage_day_totals, self.stg_subscription)
 
     @cached_property
     def usage_cycles(self) -> DataFrame:
@@ -144,7 +148,7 @@ class BillingModel:
             totals = self.usage_day_totals
         else:
             totals = marts.usage_day_totals(self.stg_usage.join(subscriptions.select(ledgers.ITEM), ledgers.ITEM, "left_semi"))
-        return marts.fct_usage_monthly(marts.attach_items(totals, subscriptions, self.rows))
+        return marts.fct_usage_monthly(self._attach_items(totals, subscriptions))
 
     @cached_property
     def plan_ledger(self) -> DataFrame:
@@ -160,7 +164,7 @@ class BillingModel:
             totals = self.usage_day_totals.where(F.col("product_used_at") < last)
         else:
             totals = marts.usage_day_totals(self.stg_usage.where(F.col("product_used_at") < last), self.rows)
-        return ledgers.usage_day_metrics(marts.attach_items(totals, self.stg_subscription, self.rows), self.dim_product)
+        return ledgers.usage_day_metrics(self._attach_items(totals, self.stg_subscription), self.dim_product)
 
     @cached_property
     def report_usage_parts(self) -> DataFrame:

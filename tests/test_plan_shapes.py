@@ -3,10 +3,12 @@ exchange that gathers a whole table into one partition, and scans that read only
 columns a job needs."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from cyclebook import jobs
+from cyclebook.operators import tasks
 from cyclebook.plans.model import BillingModel
 from cyclebook.sources.store import VersionedTable
 
@@ -95,6 +97,15 @@ def test_balance_reports_deal_out_no_rows_repeated_per_date(spark, sf001, name):
     assert dealt and not [line for line in dealt if "report_date" in line]
 
 
+def test_shared_totals_are_dealt_out_by_item_once(spark, sf001, monkeypatch):
+    expected = jobs.consolidated_ledger(spark, sf001).collect()
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 150)
+    result = jobs.consolidated_ledger(spark, sf001)
+    assert Counter(result.collect()) == Counter(expected)
+    final = plan_text(result).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(subscription_item_id#\d+, \d+\), REPARTITION_BY_NUM", final)) == 1
+
+
 def test_build_stores_the_ledger_where_it_was_worked_out(spark, sf001, monkeypatch):
     write, stored = VersionedTable.write, {}
     monkeypatch.setattr(VersionedTable, "write", lambda table, df, *args: stored.update({table.root.split("/")[-1]: plan_text(df)}) or write(table, df, *args))
